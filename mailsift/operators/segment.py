@@ -73,30 +73,43 @@ def lexicon_stats(lexicon: DataFrame) -> tuple[int, float, int]:
     return int(r["n"]), float(r["f"] or 0.0), int(r["m"] or 1)
 
 
+class Segmenter:
+    """A lexicon prepared for cutting: broadcast when its size allows, else joined."""
+
+    def __init__(self, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS):
+        n_terms, total, max_len = lexicon_stats(lexicon)
+        if total <= 0:
+            raise ValueError("the lexicon is empty")
+        self.lexicon, self.total, self.max_len = lexicon, total, max_len
+        self.unknown = math.log(1.0 / total)
+        self.broadcast = None
+        if n_terms <= max_broadcast_terms:
+            pdf = lexicon.select("term", "freq").toPandas()
+            logp = dict(zip(pdf["term"], (pdf["freq"].astype("float64") / total).map(math.log)))
+            self.broadcast = lexicon.sparkSession.sparkContext.broadcast((logp, max_len, self.unknown))
+
+    @classmethod
+    def from_lexicon(cls, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> "Segmenter":
+        return cls(lexicon, max_broadcast_terms)
+
+    def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id") -> DataFrame:
+        """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list)."""
+        if self.broadcast is None:
+            return _segment_join(df, self.lexicon, text, out, key, self.total, self.max_len, self.unknown)
+        bc = self.broadcast
+
+        @F.pandas_udf("array<string>")
+        def cut(texts: pd.Series) -> pd.Series:
+            lp, ml, unk = bc.value
+            return texts.map(lambda s: cut_text(s, lp, ml, unk) if isinstance(s, str) else [])
+
+        return df.withColumn(out, cut(F.col(text)))
+
+
 def segment(df: DataFrame, lexicon: DataFrame, text: str = "han_text", out: str = "tokens",
             key: str = "mail_id", max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
-    """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list)."""
-    n_terms, total, max_len = lexicon_stats(lexicon)
-    if total <= 0:
-        raise ValueError("the lexicon is empty")
-    unknown = math.log(1.0 / total)
-    if n_terms <= max_broadcast_terms:
-        return _segment_broadcast(df, lexicon, text, out, total, max_len, unknown)
-    return _segment_join(df, lexicon, text, out, key, total, max_len, unknown)
-
-
-def _segment_broadcast(df, lexicon, text, out, total, max_len, unknown):
-    spark = df.sparkSession
-    pdf = lexicon.select("term", "freq").toPandas()
-    logp = dict(zip(pdf["term"], (pdf["freq"].astype("float64") / total).map(math.log)))
-    bc = spark.sparkContext.broadcast((logp, max_len, unknown))
-
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series) -> pd.Series:
-        lp, ml, unk = bc.value
-        return texts.map(lambda s: cut_text(s, lp, ml, unk) if isinstance(s, str) else [])
-
-    return df.withColumn(out, cut(F.col(text)))
+    """Add ``out``, the best cut of column ``text`` against ``lexicon`` (``term, freq``)."""
+    return Segmenter(lexicon, max_broadcast_terms).apply(df, text, out, key)
 
 
 def _segment_join(df, lexicon, text, out, key, total, max_len, unknown):

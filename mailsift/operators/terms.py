@@ -19,19 +19,25 @@ def with_words(df: DataFrame, tokens: str = "tokens", out: str = "words") -> Dat
     return df.withColumn(out, drop_blank_tokens(tokens))
 
 
-def stopword_filter(df: DataFrame, stop_list: DataFrame, tokens: str = "tokens",
+def inline_stop_words(stop_list: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
+    """The stop words as a list when there are at most ``max_inline`` of them, else None."""
+    if stop_list.limit(max_inline + 1).count() > max_inline:
+        return None
+    return [r[0] for r in stop_list.select("word").collect()]
+
+
+def stopword_filter(df: DataFrame, stop_list: DataFrame | list[str], tokens: str = "tokens",
                     out: str = "tokens", key: str = "mail_id",
                     max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
     """Drop blank tokens and tokens equal to a stop word; order and repeats are kept.
 
-    A stop list of checked size is inlined as a hash-set test inside the row
-    (no shuffle).  A larger one is applied by exploding the tokens, an anti
-    join on the word and regrouping by message in position order.
+    A stop list of checked size (or one given as a list) is inlined as a
+    hash-set test inside the row, so no shuffle.  A larger one is applied by
+    exploding the tokens, an anti join on the word and regrouping by message
+    in position order.
     """
-    n_stop = stop_list.limit(max_inline + 1).count()
-    if n_stop <= max_inline:
-        words = [r[0] for r in stop_list.select("word").collect()]
-
+    words = stop_list if isinstance(stop_list, list) else inline_stop_words(stop_list, max_inline)
+    if words is not None:
         def keep(t):
             return ~is_blank(t) & ~t.isin(words) if words else ~is_blank(t)
 

@@ -494,3 +494,46 @@ def model_save_load(spark: SparkSession, d: str) -> DataFrame:
     naive_bayes_fit(spark, d).write.mode("errorifexists").parquet(path)
     later = spark.newSession()
     return later.read.parquet(path).select("label", "idx", "term", "pi", "theta")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _archive_log_odds_model(spark, d, out):
+    corpus = archive.segment_corpus_job(_split(spark, d), _lexicon(spark, d), out)
+    model, _ = models.log_odds(corpus, _stops(spark, d))
+    model.weights = model.weights.persist()
+    return model
+
+
+def inbox_dedupe_stream(spark: SparkSession, d: str) -> DataFrame:
+    from mailsift.streaming import inbox as stream
+    return stream.dedupe_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "inbox_dedupe_stream"))
+
+
+def qq_stream_alerts(spark: SparkSession, d: str) -> DataFrame:
+    from mailsift.streaming import inbox as stream
+    return stream.qq_alerts_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "qq_stream_alerts"))
+
+
+def inbox_stream_score(spark: SparkSession, d: str) -> DataFrame:
+    from mailsift.streaming import inbox as stream
+    out = run_dir(spark, "inbox_stream_score")
+    model = _archive_log_odds_model(spark, d, out)
+    return stream.score_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out, model,
+                            _lexicon(spark, d), _stops(spark, d))
+
+
+def spam_hourly_stream(spark: SparkSession, d: str) -> DataFrame:
+    from mailsift.streaming import inbox as stream
+    out = run_dir(spark, "spam_hourly_stream")
+    model = _archive_log_odds_model(spark, d, out)
+    return stream.hourly_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out, model,
+                             _lexicon(spark, d), _stops(spark, d))
+
+
+def reputation_stream_update(spark: SparkSession, d: str) -> DataFrame:
+    from mailsift.streaming.reputation import reputation_stream_job
+    out = run_dir(spark, "reputation_stream_update")
+    archive.corpus_split_job(_raw(spark, d), f"{out}/split")
+    return reputation_stream_job(spark, read_table(spark, d, "relay_reputation"), f"{out}/split/train", out)
