@@ -21,7 +21,7 @@ LABELED = ("train", "dev")
 
 
 def _labeled(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("split").isin(*LABELED))
+    return df.filter(F.col("split").isin(*LABELED) & F.col("label").isNotNull())
 
 
 def write_report(preds: DataFrame, path: str, model: str) -> DataFrame:

@@ -152,14 +152,18 @@ def top_spam_vocabulary(spark: SparkSession, d: str) -> DataFrame:
     return logodds.top_spam_vocabulary(model)
 
 
+def _is_labeled():
+    return F.col("split").isin("train", "dev") & F.col("label").isNotNull()
+
+
 def _labeled_scores(spark, d):
     _, scored = _seg_log_odds(spark, d)
-    return scored.filter(F.col("split").isin("train", "dev"))
+    return scored.filter(_is_labeled())
 
 
 def accuracy(spark: SparkSession, d: str) -> DataFrame:
     scored = _labeled_scores(spark, d)
-    truth = _seg(spark, d).filter(F.col("split").isin("train", "dev"))
+    truth = _seg(spark, d).filter(_is_labeled())
     return evaluate.accuracy(scored, truth)
 
 
@@ -245,7 +249,7 @@ def _three_models(spark, d):
     out = (lo.select(F.lit("log_odds").alias("model"), *cols)
            .unionByName(nb.select(F.lit("naive_bayes").alias("model"), *cols))
            .unionByName(lg.select(F.lit("logistic").alias("model"), *cols)))
-    return out.filter(F.col("split").isin("train", "dev"))
+    return out.filter(_is_labeled())
 
 
 def model_comparison(spark: SparkSession, d: str) -> DataFrame:

@@ -35,4 +35,4 @@ scores AS (
 scored AS (SELECT *, CAST(round(score, 9) > 0 AS INTEGER) AS prediction FROM scores)
 SELECT split, count(*)::BIGINT AS n, count(*) FILTER (WHERE prediction = label)::BIGINT AS correct,
        count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
-FROM scored WHERE split IN ('train', 'dev') GROUP BY split
+FROM scored WHERE split IN ('train', 'dev') AND label IS NOT NULL GROUP BY split
