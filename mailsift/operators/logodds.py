@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.operators.terms import class_doc_counts, class_term_counts, doc_term_counts
+from mailsift.operators.terms import class_doc_counts, class_term_counts
 
 DEFAULT_FLOOR = 1e-30
 
@@ -56,7 +56,7 @@ def fit_log_odds(train: DataFrame, words: str = "words", label: str = "label",
     spam_docs, ham_docs = int(docs["spam_docs"]), int(docs["ham_docs"])
     if spam_docs == 0 or ham_docs == 0:
         raise ValueError(f"training data lacks a class: {spam_docs} spam, {ham_docs} ham messages")
-    counts = class_term_counts(doc_term_counts(train, words, keep=[label]), label)
+    counts = class_term_counts(train, words, label)
     cs = F.when(F.col("spam_n") > 0, F.col("spam_n").cast("double")).otherwise(F.lit(floor))
     ch = F.when(F.col("ham_n") > 0, F.col("ham_n").cast("double")).otherwise(F.lit(floor))
     weight = F.ln(cs / F.lit(float(spam_docs))) - F.ln(ch / F.lit(float(ham_docs)))

@@ -70,21 +70,26 @@ def class_doc_counts(train: DataFrame, label: str = "label") -> DataFrame:
                      F.count_if(F.col(label) == 0).alias("ham_docs"))
 
 
-def class_term_counts(counts: DataFrame, label: str = "label") -> DataFrame:
-    """Per word, its occurrences in spam (``spam_n``) and in ham (``ham_n``) messages."""
-    return (counts.groupBy("term")
-            .agg(F.sum(F.when(F.col(label) == 1, F.col("n")).otherwise(0)).cast("long").alias("spam_n"),
-                 F.sum(F.when(F.col(label) == 0, F.col("n")).otherwise(0)).cast("long").alias("ham_n")))
+def class_term_counts(df: DataFrame, words: str = "words", label: str = "label") -> DataFrame:
+    """Per word, its occurrences in spam (``spam_n``) and in ham (``ham_n``) messages.
+
+    One partially aggregated shuffle, straight from the messages' word arrays.
+    """
+    return (df.select(label, F.explode(words).alias("term"))
+            .groupBy("term")
+            .agg(F.count_if(F.col(label) == 1).alias("spam_n"),
+                 F.count_if(F.col(label) == 0).alias("ham_n")))
 
 
-def corpus_term_counts(counts: DataFrame) -> DataFrame:
+def corpus_term_counts(df: DataFrame, words: str = "words") -> DataFrame:
     """Per word, its total number of occurrences."""
-    return counts.groupBy("term").agg(F.sum("n").cast("long").alias("n"))
+    return df.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def doc_frequency(counts: DataFrame, key: str = "mail_id") -> DataFrame:
-    """Per word, the number of messages holding it (one row per message and word in ``counts``)."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+def doc_frequency(df: DataFrame, words: str = "words") -> DataFrame:
+    """Per word, the number of messages holding it at least once."""
+    return (df.select(F.explode(F.array_distinct(words)).alias("term"))
+            .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
 
 
 def merge_term_counts(*tables: DataFrame) -> DataFrame:

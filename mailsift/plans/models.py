@@ -59,12 +59,12 @@ def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int
     dtc = doc_term_counts(words, keep=("split",))
     fit_msgs = train_rows(corpus) if fit is None else fit
     fit_ids = fit_msgs.select("mail_id", "label")
-    fit_dtc = dtc.join(fit_ids.select("mail_id"), "mail_id", "left_semi")
-    vocab = feat.vocabulary(corpus_term_counts(fit_dtc), min_count).persist()
+    fit_words = with_words(fit_msgs)
+    vocab = feat.vocabulary(corpus_term_counts(fit_words), min_count).persist()
     n_fit = fit_ids.count()
     if n_fit == 0:
         raise ValueError("no messages to fit the features on")
-    idf_t = feat.idf(vocab, doc_frequency(fit_dtc), n_fit).persist()
+    idf_t = feat.idf(vocab, doc_frequency(fit_words), n_fit).persist()
     counts = feat.count_vectors(dtc, vocab, keep=("split",))
     return TfidfFeatures(vocab, idf_t, n_fit, counts, feat.tfidf(counts, idf_t, keep=("split",)), fit_ids)
 

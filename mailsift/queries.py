@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import evaluate, features as feat, logodds, sketches, terms
 from mailsift.operators.sampling import bernoulli_sample as _bernoulli
+from mailsift.operators.split import assign_split
 from mailsift.plans import models
 from mailsift.sources.stoplist import stop_list_load as _stop_list_load
 from mailsift.sources.tables import read_table
@@ -33,9 +34,8 @@ def _stops(spark: SparkSession, d: str) -> DataFrame:
     return _stop_list_load(read_table(spark, d, "stop_words"))
 
 
-def _seg_train_counts(spark, d):
-    words = terms.with_words(_seg(spark, d).filter(F.col("split") == "train"))
-    return terms.doc_term_counts(words, keep=("label",))
+def _seg_train_words(spark, d):
+    return terms.with_words(_seg(spark, d).filter(F.col("split") == "train"))
 
 
 def stop_list_load(spark: SparkSession, d: str) -> DataFrame:
@@ -55,27 +55,26 @@ def class_doc_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def class_term_counts(spark: SparkSession, d: str) -> DataFrame:
-    return terms.class_term_counts(_seg_train_counts(spark, d))
+    return terms.class_term_counts(_seg_train_words(spark, d))
 
 
 def corpus_term_counts(spark: SparkSession, d: str) -> DataFrame:
-    return terms.corpus_term_counts(_seg_train_counts(spark, d))
+    return terms.corpus_term_counts(_seg_train_words(spark, d))
 
 
 def doc_frequency(spark: SparkSession, d: str) -> DataFrame:
-    return terms.doc_frequency(_seg_train_counts(spark, d))
+    return terms.doc_frequency(_seg_train_words(spark, d))
 
 
 def merge_term_counts(spark: SparkSession, d: str) -> DataFrame:
     words = terms.with_words(_seg(spark, d))
-    dtc = terms.doc_term_counts(words, keep=("split",))
-    train = terms.corpus_term_counts(dtc.filter(F.col("split") == "train"))
-    dev = terms.corpus_term_counts(dtc.filter(F.col("split") == "dev"))
+    train = terms.corpus_term_counts(words.filter(F.col("split") == "train"))
+    dev = terms.corpus_term_counts(words.filter(F.col("split") == "dev"))
     return terms.merge_term_counts(train, dev)
 
 
 def vocabulary(spark: SparkSession, d: str) -> DataFrame:
-    return feat.vocabulary(terms.corpus_term_counts(_seg_train_counts(spark, d)))
+    return feat.vocabulary(terms.corpus_term_counts(_seg_train_words(spark, d)))
 
 
 def _seg_features(spark, d):
@@ -286,6 +285,18 @@ def _with_rules(df):
             .withColumn("qq_strict", _rules.qq_strict("text")))
 
 
+def _rule_valid(spark, d, keep_text=False):
+    raw = _with_rules(_raw(spark, d))
+    cols = ["mail_id", "received_at", "sender", "label", "ip", "qq_loose", "qq_strict"] + (["text"] if keep_text else [])
+    return labeled.labeled_mail_scan(raw.select(*cols), extra=("ip", "qq_loose", "qq_strict"))
+
+
+def _rule_split(spark, d, keep_text=False):
+    """Valid messages with split, relay and QQ flags, extracted before the copy collapse and the
+    split so that those shuffles move narrow rows; persisted, as train and dev are both read."""
+    return assign_split(_rule_valid(spark, d, keep_text)).persist()
+
+
 def labeled_mail_scan(spark: SparkSession, d: str) -> DataFrame:
     return _valid(spark, d)
 
@@ -311,24 +322,24 @@ def han_filter(spark: SparkSession, d: str) -> DataFrame:
 
 
 def qq_flag(spark: SparkSession, d: str) -> DataFrame:
-    return _with_rules(_valid(spark, d)).select("mail_id", "qq_loose", "qq_strict")
+    return _rule_valid(spark, d).select("mail_id", "qq_loose", "qq_strict")
 
 
 def ip_extract(spark: SparkSession, d: str) -> DataFrame:
-    return reputation.with_relay(_valid(spark, d)).select("mail_id", "ip")
+    return _rule_valid(spark, d).select("mail_id", "ip")
 
 
 def relay_profile(spark: SparkSession, d: str) -> DataFrame:
-    return profiles.relay_profile(reputation.with_relay(_valid(spark, d))).select(
+    return profiles.relay_profile(_rule_valid(spark, d)).select(
         "ip", "messages", "spam", "ham", "first_seen", "last_seen")
 
 
 def sender_profile(spark: SparkSession, d: str) -> DataFrame:
-    return profiles.sender_profile(reputation.with_relay(_valid(spark, d)))
+    return profiles.sender_profile(_rule_valid(spark, d))
 
 
 def rule_coverage(spark: SparkSession, d: str) -> DataFrame:
-    m = _with_rules(_split(spark, d))
+    m = _rule_split(spark, d)
     spam = F.col("label") == 1
     return m.groupBy("split").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -341,18 +352,17 @@ def rule_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def qq_check_job(spark: SparkSession, d: str) -> DataFrame:
-    dev = _split(spark, d).filter(F.col("split") == "dev")
-    return dev.select("mail_id", _rules.qq_loose("text").alias("qq"))
+    dev = _rule_split(spark, d).filter(F.col("split") == "dev")
+    return dev.select("mail_id", F.col("qq_loose").alias("qq"))
 
 
 def qq_false_positives(spark: SparkSession, d: str) -> DataFrame:
-    m = _split(spark, d)
-    return (m.filter((F.col("label") == 0) & (_rules.qq_strict("text") == 1))
-            .select("mail_id", "split", "text"))
+    m = _rule_split(spark, d, keep_text=True)
+    return m.filter((F.col("label") == 0) & (F.col("qq_strict") == 1)).select("mail_id", "split", "text")
 
 
 def qq_report_job(spark: SparkSession, d: str) -> DataFrame:
-    dev = _split(spark, d).filter(F.col("split") == "dev").withColumn("hit", _rules.qq_strict("text"))
+    dev = _rule_split(spark, d, keep_text=True).filter(F.col("split") == "dev").withColumn("hit", F.col("qq_strict"))
     out = run_dir(spark, "qq_report_job")
     (dev.filter((F.col("hit") == 1) & (F.col("label") == 0)).select("mail_id", "text")
      .write.mode("errorifexists").parquet(f"{out}/ham_hits"))
@@ -362,7 +372,7 @@ def qq_report_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _reputation_from_train(spark, d):
-    split = reputation.with_relay(_split(spark, d))
+    split = _rule_split(spark, d)
     rep = reputation.fit_reputation(split.filter(F.col("split") == "train"))
     return split, rep
 

@@ -31,17 +31,20 @@ def label_problem(raw) -> Column:
             .when(parsed_label(c).isNull(), F.lit("label is not 0 or 1")))
 
 
-def labeled_mail_scan(raw: DataFrame) -> DataFrame:
+def labeled_mail_scan(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``mail_id`` with an accepted label.
 
     Columns ``mail_id, received_at, sender, text, label``; null text becomes ''
-    and is otherwise left exactly as stored.
+    and is otherwise left exactly as stored.  Rows without a ``text`` column
+    (features already extracted into ``extra`` columns) stay without one.
     """
+    cols = ["mail_id", "received_at", "sender"]
+    if "text" in raw.columns:
+        cols.append(F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return (raw.withColumn("label", parsed_label("label"))
             .filter(F.col("label").isNotNull())
             .dropDuplicates(["mail_id"])
-            .select("mail_id", "received_at", "sender",
-                    F.coalesce(F.col("text"), F.lit("")).alias("text"), "label"))
+            .select(*cols, "label", *extra))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
