@@ -24,6 +24,12 @@ def split_archive(raw: DataFrame, seed: int = 42, train_share: float = 0.8) -> D
     return assign_split(labeled_mail_scan(raw), seed, train_share).select(*SPLIT_COLUMNS)
 
 
+def labeled_scan_job(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write the refused rows to ``quarantine/`` (once per id, raw label and reason); return the valid ones."""
+    quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return labeled_mail_scan(raw)
+
+
 def corpus_split_job(raw: DataFrame, out_dir: str, seed: int = 42, train_share: float = 0.8) -> DataFrame:
     """Quarantine refused rows, split the valid messages and write ``train`` and ``dev``.
 

@@ -298,7 +298,7 @@ def _rule_split(spark, d, keep_text=False):
 
 
 def labeled_mail_scan(spark: SparkSession, d: str) -> DataFrame:
-    return _valid(spark, d)
+    return archive.labeled_scan_job(_raw(spark, d), run_dir(spark, "labeled_mail_scan"))
 
 
 def label_quality_report(spark: SparkSession, d: str) -> DataFrame:

@@ -140,3 +140,25 @@ def test_label_validation(spark):
                                "mail_id bigint, received_at timestamp, sender string, text string, label string")
     got = {r["mail_id"]: r["label"] for r in labeled_mail_scan(df).collect()}
     assert got == {1: 1, 2: 1, 3: 0, 9: 0}
+
+
+def test_quarantine_once_per_id_with_reason(spark):
+    import datetime as dt
+    from mailsift.sources.labeled import quarantine
+    t = dt.datetime(2026, 3, 1)
+    raw = [(1, "spam"), (1, "spam"), (2, None), (3, "  "), (4, "1")]
+    df = spark.createDataFrame([(i, t, "s", "x", lab) for i, lab in raw],
+                               "mail_id bigint, received_at timestamp, sender string, text string, label string")
+    got = {r["mail_id"]: (r["raw_label"], r["reason"]) for r in quarantine(df).collect()}
+    assert got == {1: ("spam", "label is not 0 or 1"), 2: (None, "null label"), 3: ("  ", "blank label")}
+
+
+def test_saved_naive_bayes_model_scores_the_same(spark, golden, features):
+    from mailsift.session import run_dir
+    model = models.naive_bayes_model(features)
+    path = f"{run_dir(spark, 'test_nb_model')}/model"
+    model.write.parquet(path)
+    loaded = spark.newSession().read.parquet(path)
+    a = models.naive_bayes_predictions(golden, features, model).orderBy("mail_id").collect()
+    b = models.naive_bayes_predictions(golden, features, loaded).orderBy("mail_id").collect()
+    assert [(r["mail_id"], r["prediction"]) for r in a] == [(r["mail_id"], r["prediction"]) for r in b]
