@@ -4,8 +4,8 @@ Base verdicts are 0/1, so two models give at most four feature cells.  The
 stacker is therefore fitted on the cell table (cell x label with counts as
 instance weights, at most eight rows, whatever the corpus size) and applied
 through a four-row table of cell decisions joined back to the messages.
-Fitting on in-sample base predictions is kept, as configured; the stacker's
-inputs are training predictions, not out-of-fold ones.
+The stacker's inputs are the base models' predictions on their own training
+messages, not out-of-fold ones.
 """
 
 from __future__ import annotations

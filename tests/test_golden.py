@@ -104,6 +104,7 @@ def test_han_filter(spark):
 def test_relay_reputation_last_label_wins(spark):
     import datetime as dt
     t = dt.datetime(2026, 3, 1)
+    # Made-up training messages with relay headers.
     train = spark.createDataFrame([
         (1, t, "x ([1.1.1.1])", 1), (2, t + dt.timedelta(hours=1), "([1.1.1.1]) y", 0),
         (3, t, "([999.2.2.2])", 1), (4, t, "no relay", 1)],
@@ -135,6 +136,7 @@ def test_split_is_exact(spark, n, train):
 def test_label_validation(spark):
     import datetime as dt
     t = dt.datetime(2026, 3, 1)
+    # Made-up archive rows with hand-typed labels, as an export can hold them.
     raw = [(1, " 1"), (2, "1\n"), (3, "\t0"), (4, "１"), (5, "spam"), (6, ""), (7, None), (8, "2"), (9, "0 "), (9, "0 ")]
     df = spark.createDataFrame([(i, t, "s", "text", lab) for i, lab in raw],
                                "mail_id bigint, received_at timestamp, sender string, text string, label string")
