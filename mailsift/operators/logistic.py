@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.features import sparse_rows
 
+# Fits of this application by training-row fingerprint and settings; the
+# recurrence is deterministic, so identical rows give identical weights.
+_FITTED: dict = {}
+
 
 def training_rows(features: DataFrame, labels: DataFrame, key: str = "mail_id") -> DataFrame:
     """One row per labeled message: ``key, label, indices, values``; empty messages keep empty arrays."""
@@ -77,7 +81,14 @@ def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: flo
     from mailsift.session import shared_dir
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
-    n = rows.count()
+    fingerprint = rows.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.xxhash64("label", "indices", "values").cast("decimal(38,0)")).alias("h")).first()
+    key = (spark.sparkContext.applicationId, int(fingerprint["n"]), str(fingerprint["h"]), n_features,
+           step, reg, max_iter, tol)
+    if key in _FITTED:
+        w, steps = _FITTED[key]
+        return w.copy(), steps
+    n = int(fingerprint["n"])
     if n == 0:
         raise ValueError("no training messages")
     sc = spark.sparkContext
@@ -97,6 +108,7 @@ def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: flo
         w = w_new
         if converged:
             break
+    _FITTED[key] = (w.copy(), steps)
     return w, steps
 
 

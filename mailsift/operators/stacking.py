@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 BASES = ("bayes", "logistic")
 
+# Fitted stackers of this application, by cell table and settings: the same
+# cells always give the same trees, so a second query over them reuses the fit.
+_FITTED: dict = {}
+
 
 def stack_predictions(*preds: tuple[str, DataFrame], key: str = "mail_id") -> DataFrame:
     """Join k >= 1 prediction tables ``(name, df with key, prediction)`` into one row per message.
@@ -59,13 +63,18 @@ def fit_stacker(cells: DataFrame, bases: tuple[str, ...] = BASES, max_iter: int
                 local.append(tuple(float(r[b]) for b in bases) + (label, float(n)))
     if len({row[-2] for row in local}) < 2:
         raise ValueError("stacker training cells lack a class")
+    key = (spark.sparkContext.applicationId, tuple(sorted(local)), bases, max_iter, max_depth, step, seed)
+    if key in _FITTED:
+        return _FITTED[key]
     schema = ", ".join(f"{b} double" for b in bases) + ", label double, w double"
     rows = spark.createDataFrame(local, schema).coalesce(1)
     feats = VectorAssembler(inputCols=[c for c in bases], outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", lossType="logistic",
                         maxIter=max_iter, maxDepth=max_depth, stepSize=step, maxBins=32,
                         subsamplingRate=1.0, seed=seed)
-    return gbt.fit(feats.transform(rows.select(*[F.col(b).cast("double") for b in bases], "label", "w")))
+    model = gbt.fit(feats.transform(rows.select(*[F.col(b).cast("double") for b in bases], "label", "w")))
+    _FITTED[key] = model
+    return model
 
 
 def cell_decisions(spark, model, bases: tuple[str, ...] = BASES) -> DataFrame:
