@@ -94,3 +94,28 @@ def test_naive_bayes_priors_and_thetas_normalized(spark, sf001):
     per_class = m.groupBy("label").agg(F.sum(F.exp("theta")).alias("t"), F.first("pi").alias("pi")).collect()
     assert all(r["t"] == pytest.approx(1.0) for r in per_class)
     assert sum(math.exp(r["pi"]) for r in per_class) == pytest.approx(1.0)
+
+
+def test_stream_scores_equal_batch_job(spark, sf001):
+    batch = {r["mail_id"]: (r["score"], r["prediction"])
+             for r in queries.log_odds_job(spark, sf001).filter(F.col("split") == "test").collect()}
+    streamed = queries.inbox_stream_score(spark, sf001).collect()
+    assert len(streamed) == len(batch)
+    for r in streamed:
+        score, pred = batch[r["mail_id"]]
+        assert r["score"] == pytest.approx(score, rel=1e-9, abs=1e-6)
+        assert r["prediction"] == pred
+
+
+def test_hourly_stream_equals_counts_over_whole_inbox(spark, sf001):
+    from mailsift.functions.rules import qq_loose
+    from mailsift.sources.inbox import first_arrivals
+    from mailsift.streaming.inbox import hour_start
+    scored = queries.inbox_stream_score(spark, sf001).select("mail_id", "prediction")
+    firsts = first_arrivals(spark.read.parquet(f"{sf001}/inbox_mail.parquet"))
+    want = (firsts.join(scored, "mail_id").filter(F.col("sent_at").isNotNull())
+            .groupBy(hour_start("sent_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1).alias("spam"),
+                 F.count_if(qq_loose("text") == 1).alias("qq")))
+    got = queries.spam_hourly_stream(spark, sf001)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
