@@ -53,17 +53,57 @@ def best_cut(n: int, piece_score, max_len: int, unknown: float) -> list[int]:
     return ends
 
 
-def cut_text(text: str, logp: dict, max_len: int, unknown: float) -> list[str]:
-    """Cut one text with a term -> log-probability dict."""
-    if not text:
-        return []
+_NOT_A_PREFIX = object()
+
 
-    def score(i, length):
-        return logp.get(text[i:i + length])
+def prefix_table(logp: dict) -> dict:
+    """Terms with their log-probabilities, plus every proper prefix of a term mapped to None.
 
-    ends = best_cut(len(text), score, max_len, unknown)
-    starts = [0] + ends[:-1]
-    return [text[a:b] for a, b in zip(starts, ends)]
+    A piece that is neither a term nor a prefix of one cannot grow into a
+    term, so the cut stops extending it at once.
+    """
+    table = {}
+    for term in logp:
+        for k in range(1, len(term)):
+            table.setdefault(term[:k], None)
+    table.update(logp)
+    return table
+
+
+def cut_text(text: str, table: dict, max_len: int, unknown: float) -> list[str]:
+    """Cut one text with a ``prefix_table``; same result as ``best_cut`` with a term lookup."""
+    n = len(text)
+    if not n:
+        return []
+    best = [0.0] * (n + 1)
+    step = [1] * (n + 1)
+    get = table.get
+    tie = TIE
+    missing = _NOT_A_PREFIX
+    for i in range(n - 1, -1, -1):
+        lp = get(text[i])
+        top = (unknown if lp is None else lp) + best[i + 1]
+        choose = 1
+        for length in range(2, min(max_len, n - i) + 1):
+            lp = get(text[i:i + length], missing)
+            if lp is missing:
+                break
+            if lp is None:
+                continue
+            sc = lp + best[i + length]
+            if sc > top + tie:
+                top, choose = sc, length
+            elif sc >= top - tie:
+                choose = length
+                if sc > top:
+                    top = sc
+        best[i] = top
+        step[i] = choose
+    out, i = [], 0
+    while i < n:
+        out.append(text[i:i + step[i]])
+        i += step[i]
+    return out
 
 
 def lexicon_stats(lexicon: DataFrame) -> tuple[int, float, int]:
@@ -86,7 +126,8 @@ class Segmenter:
         if n_terms <= max_broadcast_terms:
             pdf = lexicon.select("term", "freq").toPandas()
             logp = dict(zip(pdf["term"], (pdf["freq"].astype("float64") / total).map(math.log)))
-            self.broadcast = lexicon.sparkSession.sparkContext.broadcast((logp, max_len, self.unknown))
+            self.broadcast = lexicon.sparkSession.sparkContext.broadcast(
+                (prefix_table(logp), max_len, self.unknown))
 
     @classmethod
     def from_lexicon(cls, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> "Segmenter":

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mailsift.operators.segment import Segmenter, cut_text
+from mailsift.operators.segment import Segmenter, best_cut, cut_text, prefix_table
 
 
 def brute_force(text, logp, unknown):
@@ -44,13 +44,17 @@ def test_matches_brute_force():
         total = float(sum(lex.values()))
         logp = {t: math.log(f / total) for t, f in lex.items()}
         text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9)))
-        assert cut_text(text, logp, 3, math.log(1 / total)) == brute_force(text, logp, math.log(1 / total))
+        unknown = math.log(1 / total)
+        want = brute_force(text, logp, unknown)
+        assert cut_text(text, prefix_table(logp), 3, unknown) == want
+        ends = best_cut(len(text), lambda i, ln: logp.get(text[i:i + ln]), 3, unknown) if text else []
+        assert [text[a:b] for a, b in zip([0] + ends[:-1], ends)] == want
 
 
 def test_equal_totals_prefer_longer_first_piece():
     # Made-up lexicon where two cuts tie exactly: AB|C and A|BC.
     logp = {"甲乙": -1.0, "乙丙": -1.0, "甲": -2.0, "丙": -2.0}
-    assert cut_text("甲乙丙", logp, 2, -5.0) == ["甲乙", "丙"]
+    assert cut_text("甲乙丙", prefix_table(logp), 2, -5.0) == ["甲乙", "丙"]
 
 
 @pytest.mark.parametrize("limit", [10**9, 0])
