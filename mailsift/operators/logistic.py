@@ -11,10 +11,11 @@ stopping rule is part of the result; ``pyspark.ml``'s LogisticRegression runs
 to convergence and would give other weights.
 
 Each step is one distributed job: the training rows (checkpointed once to the
-shared folder) are scanned by ``mapInPandas`` with the current weights
+shared folder) are scanned by ``mapInArrow`` with the current weights
 broadcast, every task emits its partial gradient as sparse ``(idx, g)`` rows,
-and an aggregation by ``idx`` reduces them.  Only one vocabulary-sized vector
-lives on the driver, never the rows.
+and an aggregation by ``idx`` reduces them (skipped while tasks x vocabulary
+is small enough to sum on the driver directly).  Only one vocabulary-sized
+vector lives on the driver, never the rows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.features import sparse_rows
 
+# Up to this many partial-gradient entries (tasks x vocabulary) the partials
+# go straight to the driver; beyond it they are summed by a shuffle first.
+MAX_DIRECT_PARTIALS = 4_000_000
+
 # Fits of this application by training-row fingerprint and settings; the
 # recurrence is deterministic, so identical rows give identical weights.
 _FITTED: dict = {}
@@ -50,24 +55,34 @@ def _sigmoid(m: np.ndarray) -> np.ndarray:
     return out
 
 
+def _flat(col) -> tuple[np.ndarray, np.ndarray]:
+    """Values and per-row lengths of an Arrow list column, without per-row conversion."""
+    col = col.combine_chunks() if hasattr(col, "combine_chunks") else col
+    offsets = col.offsets.to_numpy()
+    values = col.flatten().to_numpy(zero_copy_only=False)
+    return values, np.diff(offsets)
+
+
 def _partial_gradient(bw, n_features: int):
     def run(batches):
+        import pyarrow as pa
+
         w = bw.value
         g = np.zeros(n_features)
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            lens = pdf["indices"].map(len).to_numpy()
+            idx, lens = _flat(batch.column("indices"))
             if lens.sum() == 0:
                 continue
-            idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["indices"]])
-            val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["values"]])
-            row = np.repeat(np.arange(len(pdf)), lens)
-            margin = np.bincount(row, weights=w[idx] * val, minlength=len(pdf))
-            resid = _sigmoid(margin) - pdf["label"].to_numpy(dtype=np.float64)
+            val, _ = _flat(batch.column("values"))
+            idx = idx.astype(np.int64)
+            row = np.repeat(np.arange(batch.num_rows), lens)
+            margin = np.bincount(row, weights=w[idx] * val, minlength=batch.num_rows)
+            resid = _sigmoid(margin) - batch.column("label").to_numpy(zero_copy_only=False)
             g += np.bincount(idx, weights=resid[row] * val, minlength=n_features)
         nz = np.flatnonzero(g)
-        yield pd.DataFrame({"idx": nz.astype(np.int32), "g": g[nz]})
+        yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(g[nz])], names=["idx", "g"])
     return run
 
 
@@ -92,15 +107,18 @@ def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: flo
     if n == 0:
         raise ValueError("no training messages")
     sc = spark.sparkContext
+    direct = rows.rdd.getNumPartitions() * max(n_features, 1) <= MAX_DIRECT_PARTIALS
     w = np.zeros(n_features)
     steps = 0
     for t in range(1, max_iter + 1):
         bw = sc.broadcast(w)
-        parts = rows.mapInPandas(_partial_gradient(bw, n_features), "idx int, g double")
-        total = parts.groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
+        parts = rows.mapInArrow(_partial_gradient(bw, n_features), "idx int, g double")
+        if not direct:
+            parts = parts.groupBy("idx").agg(F.sum("g").alias("g"))
+        total = parts.toPandas()
         bw.unpersist()
-        grad = np.zeros(n_features)
-        grad[total["idx"].to_numpy(dtype=np.int64)] = total["g"].to_numpy()
+        grad = np.bincount(total["idx"].to_numpy(dtype=np.int64), weights=total["g"].to_numpy(),
+                           minlength=n_features)
         eta = step / np.sqrt(t)
         w_new = w * (1.0 - reg * eta) - eta * (grad / n)
         steps = t

@@ -106,7 +106,9 @@ def stack(corpus: DataFrame, nb_pred: DataFrame, lg_pred: DataFrame,
           stacker_fit: DataFrame | None = None) -> Stack:
     """Stack the two base verdicts and fit the boosted-tree stacker on ``stacker_fit`` (default train)."""
     stacked = stacking.stack_predictions(("bayes", nb_pred), ("logistic", lg_pred))
-    stacked = corpus.select("mail_id", *KEEP).join(stacked, "mail_id")
+    # Narrow rows (ids, labels and two verdicts) read by the cell count and by
+    # the final join: kept so the base models score each message only once.
+    stacked = corpus.select("mail_id", *KEEP).join(stacked, "mail_id").persist()
     fit_ids = train_rows(corpus) if stacker_fit is None else stacker_fit
     cells = stacking.cell_counts(stacked.drop("label"), fit_ids.select("mail_id", "label")).persist()
     model = stacking.fit_stacker(cells)
