@@ -67,3 +67,31 @@ def text_label_conflicts(valid: DataFrame) -> DataFrame:
                  F.count_if(F.col("label") == 0).alias("n_ham"))
             .filter((F.col("n_spam") > 0) & (F.col("n_ham") > 0))
             .select("text", "messages", "n_spam", "n_ham"))
+
+
+def inbox_lateness(firsts: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of ``sent_at`` (first arrivals; null ``sent_at`` left out): messages, late ones
+    (arrived more than ``late_seconds`` after ``sent_at``), early ones (claimed send time after
+    arrival) and the largest delay in seconds."""
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    return (firsts.filter(F.col("sent_at").isNotNull())
+            .withColumn("_delay", delay)
+            .groupBy(utc_day("sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("_delay") > late_seconds).alias("late"),
+                 F.count_if(F.col("_delay") < 0).alias("early"),
+                 F.max("_delay").alias("max_delay_seconds")))
+
+
+def redelivery_report(inbox: DataFrame) -> DataFrame:
+    """Per UTC day of first arrival: distinct messages, re-delivered ones, extra copies and the
+    largest gap in seconds between a message's first and last copy."""
+    per_msg = (inbox.groupBy("mail_id")
+               .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"),
+                    F.count(F.lit(1)).alias("copies")))
+    gap = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(1_000_000.0)
+    return (per_msg.groupBy(utc_day("first").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("copies") > 1).alias("redelivered"),
+                 F.sum(F.col("copies") - 1).cast("long").alias("extra_copies"),
+                 F.max(gap).alias("max_gap_seconds")))

@@ -70,3 +70,14 @@ def rule_report(dev: DataFrame) -> DataFrame:
                    F.count_if(found).alias("found"),
                    F.count(F.lit(1)).alias("total")) \
         .withColumn("precision", F.try_divide(F.col("correct"), F.col("found")).cast("double"))
+
+
+def reputation_drift(stored: DataFrame, learned: DataFrame) -> DataFrame:
+    """Relays whose stored verdict differs from the one learned from training mail."""
+    s = stored.select("ip", F.col("label").alias("stored_label"), F.col("updated_at").alias("stored_at"))
+    n = learned.select("ip", F.col("label").alias("learned_label"), F.col("updated_at").alias("learned_at"),
+                       "n_spam", "n_ham")
+    return (s.join(n, "ip").filter(F.col("stored_label") != F.col("learned_label"))
+            .select("ip", F.col("stored_label").cast("int").alias("stored_label"),
+                    F.col("learned_label").cast("int").alias("learned_label"),
+                    "stored_at", "learned_at", "n_spam", "n_ham"))

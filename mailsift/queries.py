@@ -551,3 +551,19 @@ def reputation_stream_update(spark: SparkSession, d: str) -> DataFrame:
     out = run_dir(spark, "reputation_stream_update")
     archive.corpus_split_job(_raw(spark, d), f"{out}/split")
     return reputation_stream_job(spark, read_table(spark, d, "relay_reputation"), f"{out}/split/train", out)
+
+
+# ---------------------------------------------------------------- reviews supporting the design
+
+
+def relay_drift(spark: SparkSession, d: str) -> DataFrame:
+    _, rep = _reputation_from_train(spark, d)
+    return reputation.reputation_drift(read_table(spark, d, "relay_reputation"), rep)
+
+
+def inbox_lateness(spark: SparkSession, d: str) -> DataFrame:
+    return profiles.inbox_lateness(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
+
+
+def redelivery_report(spark: SparkSession, d: str) -> DataFrame:
+    return profiles.redelivery_report(read_table(spark, d, "inbox_mail"))
