@@ -134,10 +134,21 @@ class Segmenter:
         return cls(lexicon, max_broadcast_terms)
 
     def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id") -> DataFrame:
-        """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list)."""
+        """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list).
+
+        Cutting costs CPU per character, not per byte shuffled, so the input
+        is hash-spread on ``key`` over an explicit number of partitions (at
+        least the cluster's parallelism) that AQE will not coalesce into a
+        few large tasks.  The spread hashes a hash of the key, so it cannot be
+        merged with an earlier shuffle on the key itself.
+        """
         if self.broadcast is None:
             return _segment_join(df, self.lexicon, text, out, key, self.total, self.max_len, self.unknown)
         bc = self.broadcast
+        spark = df.sparkSession
+        parts = max(spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        df = df.repartition(parts, F.xxhash64(F.col(key)))
 
         @F.pandas_udf("array<string>")
         def cut(texts: pd.Series) -> pd.Series:
