@@ -15,12 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def time_bucket(ts, seconds: int) -> Column:
-    """Bucket number of a timestamp: whole ``seconds``-wide intervals since the epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def with_position(df: DataFrame, order: Sequence[Column], bucket: Column,
                   name: str = "position", total: str | None = None) -> DataFrame:
     """Add ``name``, the dense 0-based rank of each row in ``order``.
