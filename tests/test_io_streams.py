@@ -105,3 +105,36 @@ def test_reputation_stream_order_free(spark):
     out = run_dir(spark, f"test_rep_{uuid.uuid4().hex[:6]}")
     got = {r["ip"]: (r["label"], r["source"]) for r in reputation_stream_job(spark, stored, src, out).collect()}
     assert got == {"([1.1.1.1])": (0, "train"), "([2.2.2.2])": (1, "train"), "([7.7.7.7])": (1, "stored")}
+
+
+def test_scoring_and_hourly_streams_restart(spark, sf001):
+    from mailsift.functions.rules import qq_loose
+    from mailsift.plans import archive, models
+    from mailsift.sources.inbox import first_arrivals
+    from mailsift.sources.stoplist import stop_list_load
+    from mailsift.streaming.inbox import hour_start, hourly_job, score_job
+
+    raw = spark.read.parquet(f"{sf001}/raw_mail.parquet")
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    stops = stop_list_load(spark.read.parquet(f"{sf001}/stop_words.parquet"))
+    work = run_dir(spark, "test_stream_restart")
+    corpus = archive.segment_corpus_job(archive.split_archive(raw), lexicon, work)
+    model, _ = models.log_odds(corpus, stops)
+
+    inbox, parts = _inbox_in_files(spark, sf001, 3)
+    src = f"{work}/inbox"
+    _feed(spark, parts[:2], src)
+    score_job(spark, src, f"{work}/score", model, lexicon, stops)
+    hourly_job(spark, src, f"{work}/hourly", model, lexicon, stops)
+    _feed(spark, parts[2:], src)
+    verdicts = score_job(spark, src, f"{work}/score", model, lexicon, stops)
+    hourly = hourly_job(spark, src, f"{work}/hourly", model, lexicon, stops)
+
+    firsts = first_arrivals(inbox)
+    assert verdicts.count() == firsts.count() == verdicts.select("mail_id").distinct().count()
+    want = (firsts.join(verdicts.select("mail_id", "prediction"), "mail_id")
+            .filter(F.col("sent_at").isNotNull())
+            .groupBy(hour_start("sent_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1).alias("spam"),
+                 F.count_if(qq_loose("text") == 1).alias("qq")))
+    assert sorted(tuple(r) for r in hourly.collect()) == sorted(tuple(r) for r in want.collect())
