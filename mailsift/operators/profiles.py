@@ -95,3 +95,21 @@ def redelivery_report(inbox: DataFrame) -> DataFrame:
                  F.count_if(F.col("copies") > 1).alias("redelivered"),
                  F.sum(F.col("copies") - 1).cast("long").alias("extra_copies"),
                  F.max(gap).alias("max_gap_seconds")))
+
+
+def sender_relay_conflicts(valid: DataFrame, reputation: DataFrame) -> DataFrame:
+    """Senders (trimmed, lower-cased) whose mail comes through relays of both reputations.
+
+    ``valid`` carries ``sender, ip``; ``reputation`` one ``ip, label`` row per relay.  Relays
+    are reduced to distinct ``(sender, ip)`` pairs before the join, so a bulk sender's
+    volume never reaches it.
+    """
+    pairs = (valid.withColumn("sender", F.lower(unicode_trim("sender")))
+             .filter(F.col("sender").isNotNull() & (F.col("sender") != "") & F.col("ip").isNotNull())
+             .groupBy("sender", "ip").agg(F.count(F.lit(1)).alias("n")))
+    rated = pairs.join(reputation.select("ip", "label"), "ip")
+    return (rated.groupBy("sender")
+            .agg(F.sum("n").cast("long").alias("messages"),
+                 F.count_if(F.col("label") == 1).alias("spam_relays"),
+                 F.count_if(F.col("label") == 0).alias("ham_relays"))
+            .filter((F.col("spam_relays") > 0) & (F.col("ham_relays") > 0)))

@@ -567,3 +567,8 @@ def inbox_lateness(spark: SparkSession, d: str) -> DataFrame:
 
 def redelivery_report(spark: SparkSession, d: str) -> DataFrame:
     return profiles.redelivery_report(read_table(spark, d, "inbox_mail"))
+
+
+def sender_relay_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    split, rep = _reputation_from_train(spark, d)
+    return profiles.sender_relay_conflicts(split, rep)
