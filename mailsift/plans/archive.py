@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.text import han_only
 from mailsift.operators.segment import segment
 from mailsift.operators.split import assign_split
+from mailsift.sources.files import write_csv
 from mailsift.sources.inbox import inbox_scan
 from mailsift.sources.labeled import labeled_mail_scan, quarantine
 
@@ -30,20 +31,26 @@ def labeled_scan_job(raw: DataFrame, out_dir: str) -> DataFrame:
     return labeled_mail_scan(raw)
 
 
-def corpus_split_job(raw: DataFrame, out_dir: str, seed: int = 42, train_share: float = 0.8) -> DataFrame:
+def corpus_split_job(raw: DataFrame, out_dir: str, seed: int = 42, train_share: float = 0.8,
+                     csv_copy: bool = False) -> DataFrame:
     """Quarantine refused rows, split the valid messages and write ``train`` and ``dev``.
 
     Writes ``quarantine/`` (one row per refused id, raw label and reason) and
     ``train/``, ``dev/`` (``mail_id, text, label``; Parquet keeps multi-line
     text intact).  Returns ``mail_id, split, label`` read back from the outputs.
-    A read error propagates; nothing is swallowed.
+    A read error propagates; nothing is swallowed.  With ``csv_copy`` the two
+    sets are also written as headerless quoted CSV (``text, label``) in
+    ``train_csv/`` and ``dev_csv/``.
     """
     spark = raw.sparkSession
     quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     split = split_archive(raw, seed, train_share).persist()
     for name in ("train", "dev"):
-        (split.filter(F.col("split") == name).select("mail_id", "received_at", "sender", "text", "label")
+        part = split.filter(F.col("split") == name)
+        (part.select("mail_id", "received_at", "sender", "text", "label")
          .write.mode("errorifexists").parquet(f"{out_dir}/{name}"))
+        if csv_copy:
+            write_csv(part.select("text", "label"), f"{out_dir}/{name}_csv", header=False)
     split.unpersist()
     return read_split(spark, out_dir)
 

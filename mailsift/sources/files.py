@@ -127,3 +127,18 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
             raise FileNotFoundError(f"no committed version in {table}")
         version = done[-1]
     return spark.read.parquet(f"{table.rstrip('/')}/v={version:010d}")
+
+
+def read_unlabeled_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Messages to score from CSV: the first field as ``text`` with its 0-based ``position`` in file order.
+
+    Files are taken in name order and rows in their order within a file (a
+    multi-line CSV file is read by one task, so its row ids keep that order).
+    """
+    df = (spark.read.options(**_CSV_OPTIONS).option("header", str(header).lower())
+          .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    first = df.columns[0]
+    rows = df.select(F.coalesce(F.col(f"`{first}`"), F.lit("")).alias("text"),
+                     F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    numbered = with_position(rows, [F.col("_file"), F.col("_row")], F.col("_file"))
+    return numbered.select("position", "text")

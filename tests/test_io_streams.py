@@ -138,3 +138,28 @@ def test_scoring_and_hourly_streams_restart(spark, sf001):
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("prediction") == 1).alias("spam"),
                  F.count_if(qq_loose("text") == 1).alias("qq")))
     assert sorted(tuple(r) for r in hourly.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_unlabeled_csv_keeps_file_order(spark):
+    # Made-up messages to score, spread over two files with a header each.
+    rows = [(f"message {i}, with a comma\nand a second line" if i % 3 == 0 else f"message {i}",) for i in range(7)]
+    base = run_dir(spark, "test_unlabeled_csv")
+    files.write_csv(spark.createDataFrame(rows[:4], "text string").coalesce(1), f"{base}/a")
+    files.write_csv(spark.createDataFrame(rows[4:], "text string").coalesce(1), f"{base}/b")
+    back = files.read_unlabeled_csv(spark, f"{base}/*/*.csv").orderBy("position").collect()
+    assert [(r["position"], r["text"]) for r in back] == [(i, t) for i, (t,) in enumerate(rows)]
+
+
+def test_split_job_writes_headerless_csv_copies(spark):
+    import datetime as dt
+    from mailsift.plans.archive import corpus_split_job
+    t = dt.datetime(2026, 3, 1)
+    # Made-up archive rows.
+    raw = spark.createDataFrame([(i, t, "s", f"text {i}\nline two", "1" if i % 2 else "0") for i in range(10)],
+                                "mail_id bigint, received_at timestamp, sender string, text string, label string")
+    out = run_dir(spark, "test_split_csv")
+    split = corpus_split_job(raw, out, csv_copy=True)
+    assert split.filter(F.col("split") == "train").count() == 8
+    back = files.read_csv(spark, f"{out}/train_csv", "text string, label int", header=False)
+    assert sorted(r["text"] for r in back.collect()) == sorted(
+        f"text {r['mail_id']}\nline two" for r in split.filter(F.col("split") == "train").collect())
