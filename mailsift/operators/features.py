@@ -16,11 +16,10 @@ from mailsift.operators.ordering import with_position
 def vocabulary(corpus_counts: DataFrame, min_count: int = 3) -> DataFrame:
     """Words with at least ``min_count`` occurrences, ``idx`` dense from 0 in code-point order.
 
-    Strings compare as UTF-8 bytes, which is code-point order.  Buckets are
-    the first character, so the numbering is spread over many tasks.
+    Strings compare as UTF-8 bytes, which is code-point order.
     """
     kept = corpus_counts.filter(F.col("n") >= min_count)
-    ranked = with_position(kept, [F.col("term")], F.substring("term", 1, 1), name="idx")
+    ranked = with_position(kept, [F.col("term")], name="idx")
     return ranked.select("term", F.col("idx").cast("int").alias("idx"), "n")
 
 

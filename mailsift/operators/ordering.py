@@ -1,10 +1,14 @@
 """Dense global positions without a single-task sort.
 
 ``row_number`` over an unpartitioned window moves every row into one task.
-Instead, rows are cut into buckets by an expression that is monotone in the
-wanted order; each bucket is numbered by its own window, and a small table of
-bucket sizes gives every bucket its offset.  The bucket table is bounded by the
-number of buckets the caller's expression can produce, so it is broadcast.
+Instead the rows are sorted with ``orderBy``, whose range partitioner samples
+the full sort key (tie-breakers included), so partitions stay balanced even
+when many rows share one timestamp or one term prefix.  Each row then takes
+its partition's offset (a table with one row per partition, broadcast) plus
+its index inside the partition.  The sorted rows are checkpointed first, so
+partition ids and row ids stay fixed if tasks are re-run.
+
+Callers pass narrow rows (keys and sort columns) and join the positions back.
 """
 
 from __future__ import annotations
@@ -15,24 +19,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: Sequence[Column], bucket: Column,
-                  name: str = "position", total: str | None = None) -> DataFrame:
-    """Add ``name``, the dense 0-based rank of each row in ``order``.
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                  total: str | None = None) -> DataFrame:
+    """Add ``name``, the dense 0-based rank of each row in ``order`` (which must be a total order).
 
-    ``bucket`` must never decrease along ``order``.  When ``total`` is given,
-    a column of that name holds the number of rows.
+    When ``total`` is given, a column of that name holds the number of rows.
     """
-    b = df.withColumn("_pos_bucket", bucket)
-    sizes = b.groupBy("_pos_bucket").agg(F.count(F.lit(1)).alias("_pos_n"))
-    running = Window.orderBy("_pos_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.select(
-        "_pos_bucket",
-        (F.sum("_pos_n").over(running) - F.col("_pos_n")).alias("_pos_offset"),
-        F.sum("_pos_n").over(Window.partitionBy()).alias("_pos_total"),
-    )
-    within = Window.partitionBy("_pos_bucket").orderBy(*order)
-    out = (b.join(F.broadcast(offsets), "_pos_bucket")
-           .withColumn(name, (F.row_number().over(within) - 1 + F.col("_pos_offset")).cast("long")))
+    from mailsift.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .withColumn("_pos_part", F.spark_partition_id())
+              .withColumn("_pos_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    sizes = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"),
+                                            F.min("_pos_id").alias("_pos_first"))
+    running = Window.orderBy("_pos_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_pos_part", "_pos_first",
+                           (F.sum("_pos_n").over(running) - F.col("_pos_n")).alias("_pos_offset"),
+                           F.sum("_pos_n").over(Window.partitionBy()).alias("_pos_total"))
+    out = (tagged.join(F.broadcast(offsets), "_pos_part")
+           .withColumn(name, (F.col("_pos_offset") + F.col("_pos_id") - F.col("_pos_first")).cast("long")))
     if total:
         out = out.withColumnRenamed("_pos_total", total)
-    return out.drop("_pos_bucket", "_pos_offset", "_pos_total")
+    return out.drop("_pos_part", "_pos_id", "_pos_first", "_pos_offset", "_pos_total")

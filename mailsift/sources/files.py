@@ -64,7 +64,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.text(path)
            .select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"),
                    F.col("value")))
-    numbered = with_position(raw, [F.col("_file"), F.col("_row")], F.col("_file"), name="line")
+    numbered = with_position(raw, [F.col("_file"), F.col("_row")], name="line")
     return numbered.select("line", "value")
 
 
@@ -140,5 +140,5 @@ def read_unlabeled_csv(spark: SparkSession, path: str, header: bool = True) -> D
     first = df.columns[0]
     rows = df.select(F.coalesce(F.col(f"`{first}`"), F.lit("")).alias("text"),
                      F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
-    numbered = with_position(rows, [F.col("_file"), F.col("_row")], F.col("_file"))
+    numbered = with_position(rows, [F.col("_file"), F.col("_row")])
     return numbered.select("position", "text")

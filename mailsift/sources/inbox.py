@@ -20,24 +20,16 @@ def first_arrivals(inbox: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_f.text"), F.lit("")).alias("text")))
 
 
-def inbox_scan(inbox: DataFrame, max_buckets: int = 65_536) -> DataFrame:
+def inbox_scan(inbox: DataFrame) -> DataFrame:
     """Distinct inbox messages with their dense 0-based arrival ``position``.
 
     Ties in ``arrived_at`` go by ``mail_id``.  Positions are numbered on
-    narrow ``(mail_id, arrived_at)`` rows, per time bucket plus bucket offsets,
-    and joined back on ``mail_id``, so message texts are never sorted.  The
-    bucket width follows the observed time span, which keeps the broadcast
-    offset table at most ``max_buckets`` rows.
+    narrow ``(mail_id, arrived_at)`` rows and joined back on ``mail_id``, so
+    message texts are never sorted; a burst of mail within one second still
+    spreads over many tasks, since the sort samples the id as well.
     """
     firsts = first_arrivals(inbox)
     narrow = inbox.groupBy("mail_id").agg(F.min("arrived_at").alias("arrived_at"))
-    span = inbox.agg(F.min(F.unix_micros("arrived_at")).alias("lo"),
-                     F.max(F.unix_micros("arrived_at")).alias("hi")).first()
-    if span["lo"] is None:
-        return firsts.withColumn("position", F.lit(None).cast("long")).select(
-            "mail_id", "position", "sent_at", "arrived_at", "text")
-    width = max(1, -(-(span["hi"] - span["lo"] + 1) // max_buckets))
-    bucket = F.floor((F.unix_micros("arrived_at") - F.lit(span["lo"])) / F.lit(width)).cast("long")
-    pos = with_position(narrow, [F.col("arrived_at"), F.col("mail_id")], bucket)
+    pos = with_position(narrow, [F.col("arrived_at"), F.col("mail_id")])
     return (firsts.join(pos.select("mail_id", "position"), "mail_id")
             .select("mail_id", "position", "sent_at", "arrived_at", "text"))
