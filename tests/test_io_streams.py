@@ -163,3 +163,23 @@ def test_split_job_writes_headerless_csv_copies(spark):
     back = files.read_csv(spark, f"{out}/train_csv", "text string, label int", header=False)
     assert sorted(r["text"] for r in back.collect()) == sorted(
         f"text {r['mail_id']}\nline two" for r in split.filter(F.col("split") == "train").collect())
+
+
+def test_reputation_stream_restart_equals_batch(spark, sf001):
+    from mailsift.operators import reputation
+    from mailsift.plans.archive import corpus_split_job
+
+    raw = spark.read.parquet(f"{sf001}/raw_mail.parquet")
+    stored = spark.read.parquet(f"{sf001}/relay_reputation.parquet")
+    work = run_dir(spark, "test_rep_restart")
+    corpus_split_job(raw, f"{work}/split")
+    train = spark.read.parquet(f"{work}/split/train")
+    src = f"{work}/train_stream"
+    halves = train.randomSplit([0.5, 0.5], seed=3)
+    halves[0].coalesce(1).write.parquet(src)
+    reputation_stream_job(spark, stored, src, f"{work}/rep")
+    halves[1].coalesce(1).write.mode("append").parquet(src)
+    got = reputation_stream_job(spark, stored, src, f"{work}/rep")
+    learned = reputation.fit_reputation(reputation.with_relay(train))
+    want = reputation.merge_reputation(stored, learned)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
