@@ -39,34 +39,42 @@ def _seg_train_words(spark, d):
 
 
 def stop_list_load(spark: SparkSession, d: str) -> DataFrame:
+    """The stop list: distinct words, each line trimmed of Unicode white space, blank lines dropped."""
     return _stops(spark, d)
 
 
 def stopword_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Each segmented message's tokens without blank tokens and stop words, order and repeats kept."""
     return terms.stopword_filter(_seg(spark, d), _stops(spark, d)).select("mail_id", "split", "tokens")
 
 
 def doc_term_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Occurrences of each word in each segmented message (blank tokens dropped)."""
     return terms.doc_term_counts(terms.with_words(_seg(spark, d)))
 
 
 def class_doc_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Spam and ham training messages, empty ones included."""
     return terms.class_doc_counts(_seg(spark, d).filter(F.col("split") == "train"))
 
 
 def class_term_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Each training word's occurrences in spam and in ham messages."""
     return terms.class_term_counts(_seg_train_words(spark, d))
 
 
 def corpus_term_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Each training word's total occurrences."""
     return terms.corpus_term_counts(_seg_train_words(spark, d))
 
 
 def doc_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """Each training word's number of messages holding it."""
     return terms.doc_frequency(_seg_train_words(spark, d))
 
 
 def merge_term_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Train and dev word counts added by word, plus a null-term row with the grand total."""
     words = terms.with_words(_seg(spark, d))
     train = terms.corpus_term_counts(words.filter(F.col("split") == "train"))
     dev = terms.corpus_term_counts(words.filter(F.col("split") == "dev"))
@@ -74,6 +82,7 @@ def merge_term_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """Training words with at least three occurrences, numbered from 0 in code-point order."""
     return feat.vocabulary(terms.corpus_term_counts(_seg_train_words(spark, d)))
 
 
@@ -82,22 +91,27 @@ def _seg_features(spark, d):
 
 
 def count_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Vocabulary counts of every message, by vocabulary index."""
     return _seg_features(spark, d).counts.select("mail_id", "split", "idx", "value")
 
 
 def tf_modes(spark: SparkSession, d: str) -> DataFrame:
+    """Each message's vocabulary counts as count, rate and presence."""
     return feat.tf_modes(_seg_features(spark, d).counts)
 
 
 def idf(spark: SparkSession, d: str) -> DataFrame:
+    """Unsmoothed inverse document frequency of each vocabulary word over train."""
     return _seg_features(spark, d).idf.select("idx", "term", "df", "idf")
 
 
 def tfidf(spark: SparkSession, d: str) -> DataFrame:
+    """Count times training IDF for every message and vocabulary word, unnormalized."""
     return _seg_features(spark, d).tfidf.select("mail_id", "split", "idx", "value")
 
 
 def feature_bundle(spark: SparkSession, d: str) -> DataFrame:
+    """One row per message: words, count map and TF-IDF map, fitted on train only."""
     seg = _seg(spark, d)
     f = models.build_tfidf(seg)
     counts = feat.as_map(f.counts, value_type="bigint").withColumnRenamed("vec", "counts")
@@ -109,11 +123,13 @@ def feature_bundle(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bernoulli_sample(spark: SparkSession, d: str) -> DataFrame:
+    """Training messages kept by the reproducible 1% hash sample (seed 11)."""
     train = _seg(spark, d).filter(F.col("split") == "train")
     return _bernoulli(train, 0.01, 11).select("mail_id")
 
 
 def approx_distinct_terms(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct words per split."""
     return sketches.approx_distinct_terms(terms.with_words(_seg(spark, d)))
 
 
@@ -125,21 +141,25 @@ def _seg_log_odds(spark, d, tf_weighted=False):
 
 
 def word_log_odds(spark: SparkSession, d: str) -> DataFrame:
+    """Each training word's spam evidence: log ratio of its per-message rates in spam and ham."""
     model, _ = _seg_log_odds(spark, d)
     return model.weights.select("term", "spam_n", "ham_n", "weight")
 
 
 def log_odds_predict(spark: SparkSession, d: str) -> DataFrame:
+    """Log-odds score and verdict of every segmented message."""
     _, scored = _seg_log_odds(spark, d)
     return scored.select("mail_id", "split", "label", "score", "prediction")
 
 
 def log_odds_tf_weighted(spark: SparkSession, d: str) -> DataFrame:
+    """Log-odds score with each word weighted by its count in the message."""
     _, scored = _seg_log_odds(spark, d, tf_weighted=True)
     return scored.select("mail_id", "split", "score", "prediction")
 
 
 def top_spam_words(spark: SparkSession, d: str) -> DataFrame:
+    """The 15 most spam-indicating words of each message, for review."""
     seg = _seg(spark, d)
     model, _ = models.log_odds(seg, _stops(spark, d))
     filtered = terms.stopword_filter(seg, _stops(spark, d), out="lo_words")
@@ -147,6 +167,7 @@ def top_spam_words(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_spam_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """The 50 training words with the strongest spam evidence."""
     model, _ = _seg_log_odds(spark, d)
     return logodds.top_spam_vocabulary(model)
 
@@ -161,26 +182,31 @@ def _labeled_scores(spark, d):
 
 
 def accuracy(spark: SparkSession, d: str) -> DataFrame:
+    """Share of correct log-odds verdicts per labeled split; a missing or extra verdict fails."""
     scored = _labeled_scores(spark, d)
     truth = _seg(spark, d).filter(_is_labeled())
     return evaluate.accuracy(scored, truth)
 
 
 def error_rates(spark: SparkSession, d: str) -> DataFrame:
+    """False positives and negatives of the log-odds model per split, rates over all rows."""
     return evaluate.error_rates(_labeled_scores(spark, d))
 
 
 def misclassified(spark: SparkSession, d: str) -> DataFrame:
+    """Every wrong log-odds verdict with its kind and score."""
     return evaluate.misclassified(_labeled_scores(spark, d)).select(
         "mail_id", "split", "label", "prediction", "score", "kind")
 
 
 def close_calls(spark: SparkSession, d: str) -> DataFrame:
+    """Messages whose log-odds score lies within 0.2 of zero, in every split."""
     _, scored = _seg_log_odds(spark, d)
     return evaluate.close_calls(scored).select("mail_id", "split", "label", "prediction", "score")
 
 
 def score_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate deciles of log-odds scores per split."""
     _, scored = _seg_log_odds(spark, d)
     return sketches.score_quantiles(scored)
 
@@ -189,10 +215,12 @@ def score_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def naive_bayes_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Multinomial naive Bayes (smoothing 1) on training TF-IDF: priors and the class x vocabulary grid."""
     return models.naive_bayes_model(_seg_features(spark, d))
 
 
 def naive_bayes_predict(spark: SparkSession, d: str) -> DataFrame:
+    """Naive Bayes margin and verdict of every message."""
     seg = _seg(spark, d)
     f = models.build_tfidf(seg)
     return models.naive_bayes_predictions(seg, f, models.naive_bayes_model(f)).select(
@@ -200,10 +228,12 @@ def naive_bayes_predict(spark: SparkSession, d: str) -> DataFrame:
 
 
 def logistic_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Logistic regression weights from the early-stopping gradient recurrence, with its step count."""
     return models.logistic_model(_seg_features(spark, d)).select("idx", "term", "weight", "steps")
 
 
 def logistic_predict(spark: SparkSession, d: str) -> DataFrame:
+    """Logistic margin and verdict of every message."""
     seg = _seg(spark, d)
     f = models.build_tfidf(seg)
     return models.logistic_predictions(seg, f, models.logistic_model(f)).select(
@@ -219,6 +249,7 @@ def _seg_base_predictions(spark, d):
 
 
 def stack_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Naive Bayes and logistic verdicts of every message as one stacked feature row."""
     seg, nb, lg = _seg_base_predictions(spark, d)
     from mailsift.operators.stacking import stack_predictions as _stack
     stacked = _stack(("bayes", nb), ("logistic", lg))
@@ -227,6 +258,7 @@ def stack_predictions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def gbt_stack_fit(spark: SparkSession, d: str) -> DataFrame:
+    """The boosted-tree stacker's decision for each (bayes, logistic) cell seen in train."""
     seg, nb, lg = _seg_base_predictions(spark, d)
     st = models.stack(seg, nb, lg)
     return st.cells.join(st.decisions, ["bayes", "logistic"]).select(
@@ -234,6 +266,7 @@ def gbt_stack_fit(spark: SparkSession, d: str) -> DataFrame:
 
 
 def gbt_stack_predict(spark: SparkSession, d: str) -> DataFrame:
+    """The stacker's final verdict for every message."""
     seg, nb, lg = _seg_base_predictions(spark, d)
     return models.stack(seg, nb, lg).final.select("mail_id", "split", "prediction")
 
@@ -252,6 +285,7 @@ def _three_models(spark, d):
 
 
 def model_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """Train and dev accuracy of the log-odds, naive Bayes and logistic models."""
     return (_three_models(spark, d).groupBy("model", "split")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
@@ -259,6 +293,7 @@ def model_comparison(spark: SparkSession, d: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Label against verdict counts per model and labeled split."""
     return evaluate.confusion_counts(_three_models(spark, d), group=("model", "split")).select(
         "model", "split", "label", "prediction", "n")
 
@@ -287,7 +322,8 @@ def _with_rules(df):
 
 def _rule_valid(spark, d, keep_text=False):
     raw = _with_rules(_raw(spark, d))
-    cols = ["mail_id", "received_at", "sender", "label", "ip", "qq_loose", "qq_strict"] + (["text"] if keep_text else [])
+    cols = ["mail_id", "received_at", "sender", "label", "ip", "qq_loose", "qq_strict"]
+    cols += ["text"] if keep_text else []
     return labeled.labeled_mail_scan(raw.select(*cols), extra=("ip", "qq_loose", "qq_strict"))
 
 
@@ -298,47 +334,58 @@ def _rule_split(spark, d, keep_text=False):
 
 
 def labeled_mail_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Valid archive messages, one per id; refused rows go to a quarantine table with a reason."""
     return archive.labeled_scan_job(_raw(spark, d), run_dir(spark, "labeled_mail_scan"))
 
 
 def label_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """Raw label values with their row and message counts and whether they are accepted."""
     return labeled.label_quality_report(_raw(spark, d))
 
 
 def daily_volume(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC day: archive rows, distinct, valid, spam and rejected messages."""
     return profiles.daily_volume(_raw(spark, d))
 
 
 def text_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Identical message texts labeled both spam and ham."""
     return profiles.text_label_conflicts(_valid(spark, d))
 
 
 def corpus_split(spark: SparkSession, d: str) -> DataFrame:
+    """The exact 80/20 hash split of valid messages, written as train and dev outputs."""
     return archive.corpus_split_job(_raw(spark, d), run_dir(spark, "corpus_split"))
 
 
 def han_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Each valid message reduced to its CJK characters U+4E00..U+9FA5."""
     return _valid(spark, d).select("mail_id", _han_only("text").alias("han_text"))
 
 
 def qq_flag(spark: SparkSession, d: str) -> DataFrame:
+    """Loose and strict QQ contact-number flags of each valid message."""
     return _rule_valid(spark, d).select("mail_id", "qq_loose", "qq_strict")
 
 
 def ip_extract(spark: SparkSession, d: str) -> DataFrame:
+    """The first bracketed relay address of each valid message."""
     return _rule_valid(spark, d).select("mail_id", "ip")
 
 
 def relay_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per relay: messages, spam, ham and first and last arrival."""
     return profiles.relay_profile(_rule_valid(spark, d)).select(
         "ip", "messages", "spam", "ham", "first_seen", "last_seen")
 
 
 def sender_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per sender: messages, spam share and distinct relays used."""
     return profiles.sender_profile(_rule_valid(spark, d))
 
 
 def rule_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per split: messages each rule can speak about, and how many of those are spam."""
     m = _rule_split(spark, d)
     spam = F.col("label") == 1
     return m.groupBy("split").agg(
@@ -352,16 +399,19 @@ def rule_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def qq_check_job(spark: SparkSession, d: str) -> DataFrame:
+    """Loose QQ flag of every dev message."""
     dev = _rule_split(spark, d).filter(F.col("split") == "dev")
     return dev.select("mail_id", F.col("qq_loose").alias("qq"))
 
 
 def qq_false_positives(spark: SparkSession, d: str) -> DataFrame:
+    """Ham messages the strict QQ pattern flags, in every labeled split."""
     m = _rule_split(spark, d, keep_text=True)
     return m.filter((F.col("label") == 0) & (F.col("qq_strict") == 1)).select("mail_id", "split", "text")
 
 
 def qq_report_job(spark: SparkSession, d: str) -> DataFrame:
+    """Precision of the strict QQ pattern on dev; the ham hits are written out for review."""
     dev = _rule_split(spark, d, keep_text=True).filter(F.col("split") == "dev").withColumn("hit", F.col("qq_strict"))
     out = run_dir(spark, "qq_report_job")
     (dev.filter((F.col("hit") == 1) & (F.col("label") == 0)).select("mail_id", "text")
@@ -378,28 +428,33 @@ def _reputation_from_train(spark, d):
 
 
 def ip_reputation_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Each relay's label from its latest training message, with label counts."""
     _, rep = _reputation_from_train(spark, d)
     return rep.select("ip", "label", "last_mail_id", "n_spam", "n_ham")
 
 
 def ip_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Relays whose training messages carry both labels."""
     _, rep = _reputation_from_train(spark, d)
     return rep.filter((F.col("n_spam") >= 1) & (F.col("n_ham") >= 1)).select("ip", "n_spam", "n_ham", "label")
 
 
 def ip_reputation_predict(spark: SparkSession, d: str) -> DataFrame:
+    """Each dev message's relay verdict: 0 ham, 1 spam, -1 missing or unknown."""
     split, rep = _reputation_from_train(spark, d)
     dev = split.filter(F.col("split") == "dev")
     return reputation.reputation_verdict(dev, rep).select("mail_id", "verdict")
 
 
 def ip_vote_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each dev message's signed relay vote: +1 ham, -1 spam, 0 unknown."""
     split, rep = _reputation_from_train(spark, d)
     dev = split.filter(F.col("split") == "dev")
     return reputation.reputation_vote(dev, rep).select("mail_id", "vote")
 
 
 def ip_report_job(spark: SparkSession, d: str) -> DataFrame:
+    """How often the train relay reputation names the right label on dev."""
     split, rep = _reputation_from_train(spark, d)
     dev = reputation.reputation_verdict(split.filter(F.col("split") == "dev"), rep)
     return reputation.rule_report(dev)
@@ -412,6 +467,7 @@ def _merged_reputation(spark, d):
 
 
 def reputation_update(spark: SparkSession, d: str) -> DataFrame:
+    """Stored relay verdicts upserted with those learned from train, committed as one new version."""
     table = f"{run_dir(spark, 'reputation_update')}/relay_reputation"
     files.commit_version(read_table(spark, d, "relay_reputation"), table)
     stored = files.read_version(spark, table)
@@ -421,10 +477,12 @@ def reputation_update(spark: SparkSession, d: str) -> DataFrame:
 
 
 def inbox_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct inbox messages from their first copy, with dense arrival positions."""
     return _inbox.inbox_scan(read_table(spark, d, "inbox_mail"))
 
 
 def inbox_rule_verdicts(spark: SparkSession, d: str) -> DataFrame:
+    """QQ flag and updated relay verdict of every distinct inbox message."""
     box = reputation.with_relay(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
     merged = _merged_reputation(spark, d)
     return (reputation.reputation_verdict(box, merged, "relay_verdict")
@@ -432,6 +490,7 @@ def inbox_rule_verdicts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Valid messages written as quoted CSV and read back losslessly with a fixed schema."""
     path = f"{run_dir(spark, 'csv_roundtrip')}/labeled_csv"
     valid = _valid(spark, d).select("mail_id", "text", "label")
     files.write_csv(valid, path, partitions=4)
@@ -446,36 +505,44 @@ def _lexicon(spark, d):
 
 
 def segment_words(spark: SparkSession, d: str) -> DataFrame:
+    """Each valid message's Han-only text cut into lexicon words along the most probable path."""
     han = _valid(spark, d).select("mail_id", _han_only("text").alias("han_text"))
     from mailsift.operators.segment import segment
     return segment(han, _lexicon(spark, d), text="han_text").select("mail_id", "tokens")
 
 
 def segment_corpus(spark: SparkSession, d: str) -> DataFrame:
+    """The tokenized archive corpus with label and split, written partitioned by split."""
     return archive.segment_corpus_job(_split(spark, d), _lexicon(spark, d), run_dir(spark, "segment_corpus"))
 
 
 def log_odds_job(spark: SparkSession, d: str) -> DataFrame:
+    """Log-odds model fitted on the archive's train split; verdicts for train, dev and inbox,
+    with reports, error logs and answers."""
     return jobs.log_odds_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
                              read_table(spark, d, "stop_words"), run_dir(spark, "log_odds_job"))
 
 
 def logistic_job(spark: SparkSession, d: str) -> DataFrame:
+    """TF-IDF logistic regression on the archive; verdicts for train, dev and inbox, with report and answers."""
     return jobs.logistic_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
                              run_dir(spark, "logistic_job"))
 
 
 def stacked_job(spark: SparkSession, d: str) -> DataFrame:
+    """Naive Bayes and logistic verdicts stacked by boosted trees; reports for all three and inbox answers."""
     return jobs.stacked_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
                             run_dir(spark, "stacked_job"))
 
 
 def sampled_stacked_job(spark: SparkSession, d: str) -> DataFrame:
+    """The stacked ensemble fitted on 1% samples of train for features and base models."""
     return jobs.stacked_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
                             run_dir(spark, "sampled_stacked_job"), fraction=0.01, base_fraction=0.01)
 
 
 def answer_file(spark: SparkSession, d: str) -> DataFrame:
+    """The inbox answer file (one verdict per line, arrival order) read back with line numbers."""
     out = run_dir(spark, "answer_file")
     jobs.log_odds_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
                       read_table(spark, d, "stop_words"), out)
@@ -483,6 +550,7 @@ def answer_file(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rule_model_agreement(spark: SparkSession, d: str) -> DataFrame:
+    """Dev messages crossed by loose QQ flag, log-odds verdict and label."""
     out = run_dir(spark, "rule_model_agreement")
     raw = _raw(spark, d)
     corpus = archive.segment_corpus_job(archive.split_archive(raw), _lexicon(spark, d), out)
@@ -494,6 +562,7 @@ def rule_model_agreement(spark: SparkSession, d: str) -> DataFrame:
 
 
 def error_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Error and close-call logs written per split and kind, read back."""
     _, scored = _seg_log_odds(spark, d)
     labeled_rows = scored.filter(F.col("split").isin("train", "dev"))
     logs = (evaluate.misclassified(labeled_rows)
@@ -504,6 +573,7 @@ def error_logs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, d: str) -> DataFrame:
+    """A naive Bayes model saved and loaded back in a new session."""
     path = f"{run_dir(spark, 'model_save_load')}/naive_bayes"
     naive_bayes_fit(spark, d).write.mode("errorifexists").parquet(path)
     later = spark.newSession()
@@ -521,16 +591,19 @@ def _archive_log_odds_model(spark, d, out):
 
 
 def inbox_dedupe_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The inbox streamed once per message, re-deliveries dropped, restartable from its checkpoint."""
     from mailsift.streaming import inbox as stream
     return stream.dedupe_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "inbox_dedupe_stream"))
 
 
 def qq_stream_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """One alert per arriving inbox message carrying a QQ contact number."""
     from mailsift.streaming import inbox as stream
     return stream.qq_alerts_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "qq_stream_alerts"))
 
 
 def inbox_stream_score(spark: SparkSession, d: str) -> DataFrame:
+    """Arriving inbox mail scored once per message with the archive's fixed log-odds model."""
     from mailsift.streaming import inbox as stream
     out = run_dir(spark, "inbox_stream_score")
     model = _archive_log_odds_model(spark, d, out)
@@ -539,6 +612,7 @@ def inbox_stream_score(spark: SparkSession, d: str) -> DataFrame:
 
 
 def spam_hourly_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Messages, predicted spam and QQ hits per hour of claimed send time, late arrivals included."""
     from mailsift.streaming import inbox as stream
     out = run_dir(spark, "spam_hourly_stream")
     model = _archive_log_odds_model(spark, d, out)
@@ -547,6 +621,7 @@ def spam_hourly_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reputation_stream_update(spark: SparkSession, d: str) -> DataFrame:
+    """The relay reputation kept current as training mail streams in, from the stored verdicts."""
     from mailsift.streaming.reputation import reputation_stream_job
     out = run_dir(spark, "reputation_stream_update")
     archive.corpus_split_job(_raw(spark, d), f"{out}/split")
@@ -557,18 +632,22 @@ def reputation_stream_update(spark: SparkSession, d: str) -> DataFrame:
 
 
 def relay_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Relays whose stored verdict differs from the one learned from train."""
     _, rep = _reputation_from_train(spark, d)
     return reputation.reputation_drift(read_table(spark, d, "relay_reputation"), rep)
 
 
 def inbox_lateness(spark: SparkSession, d: str) -> DataFrame:
+    """Per day of claimed send time: inbox messages, late and early arrivals, largest delay."""
     return profiles.inbox_lateness(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
 
 
 def redelivery_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per day of first arrival: distinct inbox messages, re-deliveries and the largest gap."""
     return profiles.redelivery_report(read_table(spark, d, "inbox_mail"))
 
 
 def sender_relay_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Senders whose mail comes through relays of both reputations."""
     split, rep = _reputation_from_train(spark, d)
     return profiles.sender_relay_conflicts(split, rep)
