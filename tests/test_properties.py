@@ -119,3 +119,28 @@ def test_hourly_stream_equals_counts_over_whole_inbox(spark, sf001):
                  F.count_if(qq_loose("text") == 1).alias("qq")))
     got = queries.spam_hourly_stream(spark, sf001)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_sampled_ensemble_fails_clearly_on_tiny_samples(spark, sf001):
+    with pytest.raises(ValueError, match="sample is empty or lacks a class"):
+        queries.sampled_stacked_job(spark, sf001)
+
+
+def test_sampled_ensemble_with_larger_fractions(spark, sf001):
+    from mailsift.plans import jobs
+    from mailsift.session import run_dir
+
+    raw = spark.read.parquet(f"{sf001}/raw_mail.parquet")
+    inbox = spark.read.parquet(f"{sf001}/inbox_mail.parquet")
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    out = run_dir(spark, "test_sampled_ensemble")
+    final = jobs.stacked_job(raw, inbox, lexicon, out, fraction=0.5, base_fraction=0.5)
+    split = queries.corpus_split(spark, sf001)
+    n_inbox = inbox.select("mail_id").distinct().count()
+    assert final.count() == split.count() + n_inbox
+    assert {r[0] for r in final.select("prediction").distinct().collect()} <= {0, 1}
+    reports = spark.read.json(f"{out}/report")
+    assert {r["model"] for r in reports.collect()} == {"bayes", "logistic", "stacked"}
+    train_n = {r["n"] for r in reports.filter(F.col("split") == "train").collect()}
+    full_train = split.filter(F.col("split") == "train").count()
+    assert len(train_n) == 1 and 0 < train_n.pop() < full_train
