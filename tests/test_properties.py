@@ -144,3 +144,44 @@ def test_sampled_ensemble_with_larger_fractions(spark, sf001):
     train_n = {r["n"] for r in reports.filter(F.col("split") == "train").collect()}
     full_train = split.filter(F.col("split") == "train").count()
     assert len(train_n) == 1 and 0 < train_n.pop() < full_train
+
+
+def test_split_is_exact_disjoint_and_complete(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from mailsift.operators.split import assign_split
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=10**12), min_size=0, max_size=60, unique=True),
+           st.sampled_from([0.5, 0.8, 0.9]))
+    def check(ids, share):
+        df = spark.createDataFrame([(i,) for i in ids], "mail_id bigint")
+        rows = assign_split(df, train_share=share).collect()
+        assert sorted(r["mail_id"] for r in rows) == sorted(ids)
+        assert sum(r["split"] == "train" for r in rows) == math.floor(share * len(ids))
+
+    check()
+
+
+def test_models_ignore_dev_and_test_rows(spark, sf001):
+    seg = spark.read.parquet(f"{sf001}/seg_mail.parquet").select("mail_id", "split", "label", "tokens")
+    stops = spark.createDataFrame([("的",)], "word string")
+    # Made-up replacement text for every dev and test message.
+    other = seg.withColumn("tokens", F.when(F.col("split") == "train", F.col("tokens"))
+                           .otherwise(F.array(F.lit("免费"), F.lit("发票"))))
+    a, _ = models.log_odds(seg, stops)
+    b, _ = models.log_odds(other, stops)
+    assert (a.spam_docs, a.ham_docs) == (b.spam_docs, b.ham_docs)
+    # Equal up to the order of floating-point additions across partitions.
+    def same_rows(x, y):
+        assert len(x) == len(y)
+        for r, q in zip(x, y):
+            assert [v for v in r if not isinstance(v, float)] == [v for v in q if not isinstance(v, float)]
+            assert [v for v in r if isinstance(v, float)] == pytest.approx(
+                [v for v in q if isinstance(v, float)], rel=1e-12)
+
+    same_rows(sorted(tuple(r) for r in a.weights.collect()), sorted(tuple(r) for r in b.weights.collect()))
+    fa, fb = models.build_tfidf(seg), models.build_tfidf(other)
+    same_rows(sorted(tuple(r) for r in models.naive_bayes_model(fa).collect()),
+              sorted(tuple(r) for r in models.naive_bayes_model(fb).collect()))
