@@ -34,6 +34,8 @@ from mailsift.llm.storage import stored
 
 #: An n-gram counts as frequent when at least one document in so many holds it.
 FREQUENT = 5000
+#: Size of the bit map that names the documents to compare; if they are more, it lets others through as well.
+BITS = 1 << 26
 #: So many documents that share a frequent n-gram meet in one group at first.
 GROUP = 1000
 
@@ -123,11 +125,16 @@ def _prefixes(words: int, percent: int, frequent: np.ndarray, docs: np.ndarray):
     return run
 
 
-def _sets(words: int):
+def _sets(words: int, wanted: np.ndarray):
+    """The n-grams of documents whose place in the bit map ``wanted`` is set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).fill_null(-1).to_numpy()
+            place = ids % BITS
+            held = np.flatnonzero(batch.column(0).is_valid().to_numpy(False) & (wanted[place >> 3] >> (place & 7) & 1 > 0))
             yield _rows("doc_id long, grams binary", [
-                (i, shingles(t.as_py(), words).tobytes()) for i, t in zip(batch.column(0).to_pylist(), batch.column(1))])
+                (int(ids[i]), shingles(batch.column(1)[i].as_py(), words).tobytes()) for i in held.tolist()])
 
     return run
 
@@ -151,7 +158,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, words: int, percent: int):
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        self.percent = percent
+        self.docs, self.words, self.percent = docs, words, percent
         described = stored(docs.mapInArrow(_describe(words), SETS), "n-gram-sets")
         self.documents = described.where("gram is null").drop("gram", "docs")
         total = self.documents.count()
@@ -163,19 +170,18 @@ class _Join:
         node = self.documents.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
         self.member = self.documents.join(node, ["set_a", "set_b"], "left")
         first = docs.mapInArrow(_prefixes(words, percent, grams[order], counts[order]), PREFIX)
-        meeting = first.withColumn("_docs", F.expr("count(1) over (partition by gram, part)")).where("_docs > 1 or part > 0")
+        # The smaller of two linked sets holds their first common n-gram in an even shorter prefix.
+        early = F.expr(f"place <= n - 2 * {percent} * n / {100 + percent} + 1e-6")
+        meeting = (first.withColumn("early", early)
+                   .withColumn("_docs", F.expr("count(1) over (partition by gram, part)"))
+                   .withColumn("_shortest", F.expr("min(if(early, n, null)) over (partition by gram, part)"))
+                   .where("part > 0 or _docs > 1 and _shortest <= n").drop("_docs", "_shortest"))
         nodes = self.member.where("node is not null").select("doc_id", "node", "ranges", F.col("n").alias("_n"))
-        meeting = stored(meeting.drop("_docs").join(nodes, "doc_id").where("n = _n").drop("_n", "doc_id").distinct()
-                         # The smaller of two linked sets holds their first common n-gram in an even shorter prefix.
-                         .withColumn("early", F.expr(f"place <= n - 2 * {percent} * n / {100 + percent} + 1e-6")),
-                         "prefix-n-grams")
+        meeting = stored(meeting.join(nodes, "doc_id").where("n = _n").drop("_n", "doc_id").distinct(), "prefix-n-grams")
         common = (meeting.groupBy("gram").agg(F.min("node").alias("_least"), F.max("node").alias("_most"),
                                               F.min(F.when(F.col("early"), F.col("n"))).alias("_shortest"))
                   .where("_least < _most").drop("_least", "_most"))
         self.meeting = stored(meeting.join(common, "gram").where("_shortest <= n").drop("_shortest"), "shared-n-grams")
-        wanted = self.meeting.select(F.col("node").alias("doc_id")).distinct()
-        self.sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, grams binary"),
-                           "n-grams")
 
     def allowed(self, pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes, places and range counts still allow a link.
@@ -194,8 +200,15 @@ class _Join:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` whose whole sets are similar enough."""
-        x = self.sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("x"))
-        y = self.sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("y"))
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        maps = ids.groupBy(F.expr(f"pmod(id, {BITS}) div 32768").alias("part")).agg(
+            F.bitmap_construct_agg(F.pmod("id", F.lit(32768))).alias("bits")).collect()
+        wanted = np.zeros(BITS // 8, np.uint8)
+        for r in maps:
+            wanted[r["part"] * 4096:][:4096] = np.frombuffer(r["bits"], np.uint8)
+        sets = stored(self.docs.mapInArrow(_sets(self.words, wanted), "doc_id long, grams binary"), "n-grams")
+        x = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("x"))
+        y = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("y"))
         return pairs.join(x, "b").join(y, "a").select("a", "b", "x", "y").mapInArrow(_similar(self.percent), "a long, b long")
 
 
