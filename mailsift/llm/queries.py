@@ -6,16 +6,25 @@ or conversation with digests that make the results easy to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.llm.chat import format_conversations, loss_texts, turns_of
 from mailsift.llm.decontamination import mark_benchmark
+from mailsift.llm.hosts import UrlRule, judge_pages
 from mailsift.llm.jaccard import near_duplicates
+from mailsift.llm.language import identify, learn
 from mailsift.llm.packing import pack_documents
 from mailsift.llm.quality import quality_verdicts
 from mailsift.llm.secrets import find_secrets
+from mailsift.llm.sharding import shard_rows
+from mailsift.llm.warc_zip import read_archives, write_archives
 from mailsift.sources.tables import read_table
 
 #: Kinds of secret that the fixed rules define; others come from known token formats.
@@ -62,3 +71,62 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 24, and slot there, in a reproducible shuffle with equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_rows(rows, 24, ["doc_id", "size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn(docs.where(~held_out))
+    return identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+#: Rules for the hosts and paths of crawled pages.
+PAGE_RULES = (
+    UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rules and then by the links between hosts."""
+    return judge_pages(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: the size, digest and kind of each record."""
+    records = read_archives(write_archives(read_table(spark, data_dir, "pages")))
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of ``conversations``, read back from their formatted text and loss mask."""
+    formatted = format_conversations(conversations, tokenizer_file("byte_bpe_50k.json"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for conv_id, text, starts, ends, loss in zip(*(c for c in batch.columns)):
+                text = text.as_py()
+                turns = turns_of(text)
+                masked = "".join(loss_texts(text, *(np.array(c.values) for c in (starts, ends, loss))))
+                rows.append((conv_id.as_py(), len(turns), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
+                             len(masked), hashlib.sha256(masked.encode()).hexdigest(), len(text)))
+            types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[
+                "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    return formatted.select("conv_id", "formatted", "starts", "ends", "loss").mapInArrow(
+        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
