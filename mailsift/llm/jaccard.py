@@ -4,8 +4,8 @@ Two documents link when their sets of distinct word n-grams are similar
 enough.  A document's n-grams are ordered rarest first; two sets that link
 share an n-gram within short prefixes of that order, so only documents that
 meet on a prefix n-gram are compared, and only if their sizes, the places of
-the n-gram in both orders and the counts of their n-grams by hash range still
-allow a link.  Whole sets are compared once for each pair.
+the n-gram in both orders and, for the rest, the counts of their n-grams by
+hash range still allow a link.  Whole sets are compared once for each pair.
 
 Groups of copies are never expanded into all pairs.  Equal sets are one node.
 Documents that share a prefix n-gram are first compared with one of them;
@@ -33,7 +33,7 @@ from mailsift.llm.components import components
 from mailsift.llm.storage import stored
 
 #: An n-gram counts as frequent when at least one document in so many holds it.
-FREQUENT = 5000
+FREQUENT = 25_000
 #: Size of the bit map that names the documents to compare; if they are more, it lets others through as well.
 BITS = 1 << 26
 #: So many documents that share a frequent n-gram meet in one group at first.
@@ -66,7 +66,7 @@ def _rows(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return _batch(schema, list(zip(*rows)) if rows else [[] for _ in schema.split(",")])
 
 
-SETS = "doc_id long, n int, set_a long, set_b long, ranges long, gram long, docs long"
+SETS = "doc_id long, n int, set_a long, set_b long, ranges binary, gram long, docs long"
 
 
 def _describe(words: int):
@@ -79,9 +79,9 @@ def _describe(words: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = shingles(text.as_py(), words)
                 digest = xxhash.xxh3_128_digest(own.tobytes())
-                counts = np.minimum(np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=8), 255)
+                counts = np.minimum(np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=512), 255).astype(np.uint8)
                 a, b = np.frombuffer(digest, np.int64)
-                rows.append((doc_id, len(own), int(a), int(b), int(counts.astype(np.uint8).view(np.int64)[0]), None, None))
+                rows.append((doc_id, len(own), int(a), int(b), counts.tobytes(), None, None))
                 if digest not in seen:
                     seen.add(digest)
                     held.append(own)
@@ -139,6 +139,20 @@ def _sets(words: int, wanted: np.ndarray):
     return run
 
 
+def _near(percent: int):
+    """Pairs whose counts by hash range differ by no more than sets that link may: the suffix filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 512).astype(np.int16) for c in (3, 5))
+            total = batch.column(2).to_numpy().astype(np.int64) + batch.column(4).to_numpy()
+            least = -(-percent * total // (100 + percent))  # n-grams that both must have
+            near = np.abs(x - y).sum(1) <= total - 2 * least
+            yield pa.record_batch([c.filter(pa.array(near)) for c in batch.columns[:2]], names=["a", "b"])
+
+    return run
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +190,7 @@ class _Join:
                    .withColumn("_docs", F.expr("count(1) over (partition by gram, part)"))
                    .withColumn("_shortest", F.expr("min(if(early, n, null)) over (partition by gram, part)"))
                    .where("part > 0 or _docs > 1 and _shortest <= n").drop("_docs", "_shortest"))
-        nodes = self.member.where("node is not null").select("doc_id", "node", "ranges", F.col("n").alias("_n"))
+        nodes = self.member.where("node is not null").select("doc_id", "node", F.col("n").alias("_n"))
         meeting = stored(meeting.join(nodes, "doc_id").where("n = _n").drop("_n", "doc_id").distinct(), "prefix-n-grams")
         common = (meeting.groupBy("gram").agg(F.min("node").alias("_least"), F.max("node").alias("_most"),
                                               F.min(F.when(F.col("early"), F.col("n"))).alias("_shortest"))
@@ -184,22 +198,24 @@ class _Join:
         self.meeting = stored(meeting.join(common, "gram").where("_shortest <= n").drop("_shortest"), "shared-n-grams")
 
     def allowed(self, pairs: DataFrame) -> DataFrame:
-        """Distinct pairs whose sizes, places and range counts still allow a link.
+        """Distinct pairs whose sizes and places still allow a link.
 
-        Columns x_* and y_* hold node, n, place and ranges of each side.  The
+        Columns x_* and y_* hold node, n and place of each side.  The
         places are taken as those of the first n-gram that both have; a pair
         that links passes with that one, if not with later ones.
         """
         share = f"{self.percent} * (x_n + y_n) / {100 + self.percent}"  # least common n-grams, before rounding up
-        apart = " + ".join(f"abs((shiftright(x_ranges, {8 * i}) & 255) - (shiftright(y_ranges, {8 * i}) & 255))" for i in range(8))
         return (pairs.where("x_node <> y_node")
                 .where(f"100 * least(x_n, y_n) >= {self.percent} * greatest(x_n, y_n)")
                 .where(f"least(x_n - x_place, y_n - y_place) >= {share} - 1e-6")
-                .where(f"{apart} <= x_n + y_n - 2 * {share} + 1e-6")
                 .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct())
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` whose whole sets are similar enough."""
+        x, y = (self.documents.select(F.col("doc_id").alias(side), F.struct("n", "ranges").alias(name))
+                for side, name in (("b", "x"), ("a", "y")))
+        pairs = stored(pairs.join(x, "b").join(y, "a").select("a", "b", "x.n", "x.ranges", "y.n", "y.ranges")
+                       .toDF("a", "b", "n", "x", "m", "y").mapInArrow(_near(self.percent), "a long, b long").distinct(), "near")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
         maps = ids.groupBy(F.expr(f"pmod(id, {BITS}) div 32768").alias("part")).agg(
             F.bitmap_construct_agg(F.pmod("id", F.lit(32768))).alias("bits")).collect()
@@ -213,7 +229,7 @@ class _Join:
 
 
 def _side(df: DataFrame, side: str, *keys: str) -> DataFrame:
-    return df.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "place", "ranges")))
+    return df.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "place")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -224,11 +240,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     and component_id, the smallest doc_id that links lead to.
     """
     join = _Join(docs, words, percent)
-    least = F.expr("min(struct(node, n, place, ranges)) over (partition by gram, part)")
+    least = F.expr("min(struct(node, n, place)) over (partition by gram, part)")
     led = join.meeting.withColumn("_least", least)
     first = join.allowed(led.select(
-        *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "place", "ranges")),
-        *(F.col(f"_least.{c}").alias(f"y_{c}") for c in ("node", "n", "place", "ranges"))))
+        *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "place")),
+        *(F.col(f"_least.{c}").alias(f"y_{c}") for c in ("node", "n", "place"))))
     tried = stored(first, "compared")
     links = stored(join.links(tried), "similar")
 

@@ -31,8 +31,8 @@ from mailsift.llm.storage import stored
 from mailsift.session import run_dir
 
 ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/index.csv"
-#: Bytes of records that one row of the reading plan covers.
-RANGE_BYTES = 4 << 20
+#: Bytes of records that one row of the reading plan covers, and the rows that one task reads.
+RANGE_BYTES, RANGES_PER_TASK = 4 << 20, 8
 
 RECORDS = "record_id string, uri string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -173,4 +173,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     ranges = stored(record_ranges(archives), "record-ranges")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    tasks = ranges.count() // RANGES_PER_TASK + 1
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
