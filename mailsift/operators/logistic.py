@@ -13,8 +13,7 @@ to convergence and would give other weights.
 Each step is one distributed job: the training rows (checkpointed once to the
 shared folder) are scanned by ``mapInArrow`` with the current weights
 broadcast, every task emits its partial gradient as sparse ``(idx, g)`` rows,
-and an aggregation by ``idx`` reduces them (skipped while tasks x vocabulary
-is small enough to sum on the driver directly).  Only one vocabulary-sized
+and an aggregation by ``idx`` sums them.  Only one vocabulary-sized
 vector lives on the driver, never the rows.
 """
 
@@ -27,19 +26,11 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.features import sparse_rows
 
-# Up to this many partial-gradient entries (tasks x vocabulary) the partials
-# go straight to the driver; beyond it they are summed by a shuffle first.
-MAX_DIRECT_PARTIALS = 4_000_000
-
-# Fits of this application by training-row fingerprint and settings; the
-# recurrence is deterministic, so identical rows give identical weights.
-_FITTED: dict = {}
-
 
 def training_rows(features: DataFrame, labels: DataFrame, key: str = "mail_id") -> DataFrame:
-    """One row per labeled message: ``key, label, indices, values``; empty messages keep empty arrays."""
+    """One row per message with a label: ``key, label, indices, values``; empty messages keep empty arrays."""
     sp = sparse_rows(features, key)
-    return (labels.select(key, F.col("label").cast("double").alias("label"))
+    return (labels.filter(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"))
             .join(sp, key, "left")
             .select(key, "label",
                     F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices"),
@@ -96,29 +87,21 @@ def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: flo
     from mailsift.session import shared_dir
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
-    fingerprint = rows.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.xxhash64("label", "indices", "values").cast("decimal(38,0)")).alias("h")).first()
-    key = (spark.sparkContext.applicationId, int(fingerprint["n"]), str(fingerprint["h"]), n_features,
-           step, reg, max_iter, tol)
-    if key in _FITTED:
-        w, steps = _FITTED[key]
-        return w.copy(), steps
-    n = int(fingerprint["n"])
+    n = rows.count()
     if n == 0:
         raise ValueError("no training messages")
     sc = spark.sparkContext
-    direct = rows.rdd.getNumPartitions() * max(n_features, 1) <= MAX_DIRECT_PARTIALS
     w = np.zeros(n_features)
     steps = 0
     for t in range(1, max_iter + 1):
         bw = sc.broadcast(w)
         parts = rows.mapInArrow(_partial_gradient(bw, n_features), "idx int, g double")
-        if not direct:
-            parts = parts.groupBy("idx").agg(F.sum("g").alias("g"))
-        total = parts.toPandas()
+        total = parts.groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
         bw.unpersist()
         grad = np.bincount(total["idx"].to_numpy(dtype=np.int64), weights=total["g"].to_numpy(),
                            minlength=n_features)
+        if not np.isfinite(grad).all():
+            raise ValueError(f"the gradient of step {t} is not finite; are all labels and features numbers?")
         eta = step / np.sqrt(t)
         w_new = w * (1.0 - reg * eta) - eta * (grad / n)
         steps = t
@@ -126,7 +109,6 @@ def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: flo
         w = w_new
         if converged:
             break
-    _FITTED[key] = (w.copy(), steps)
     return w, steps
 
 

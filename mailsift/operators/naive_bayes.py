@@ -1,6 +1,6 @@
 """Multinomial naive Bayes on TF-IDF features, as aggregation and join.
 
-With ``N`` training messages, ``N(c)`` of class c, ``V`` vocabulary words and
+With ``N`` labeled training messages, ``N(c)`` of class c, ``V`` vocabulary words and
 ``S(c, j)`` the sum of feature j over class c::
 
     pi(c)       = ln((N(c) + s) / (N + 2 s))
@@ -22,7 +22,7 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
     ``features`` holds ``key, idx, value`` rows of the training messages;
     ``labels`` one ``key, label`` row per training message, empty ones too.
     """
-    docs = labels.agg(F.count(F.lit(1)).alias("n"),
+    docs = labels.agg(F.count("label").alias("n"),
                       F.count_if(F.col("label") == 0).alias("n0"),
                       F.count_if(F.col("label") == 1).alias("n1")).first()
     n, n0, n1 = int(docs["n"]), int(docs["n0"]), int(docs["n1"])

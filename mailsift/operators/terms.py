@@ -9,48 +9,24 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.text import drop_blank_tokens, is_blank
 
-# Beyond this many stop words the list is no longer inlined into the filter
-# expression; the filter then becomes a distributed anti join.
-MAX_INLINE_STOP_WORDS = 50_000
-
-
 def with_words(df: DataFrame, tokens: str = "tokens", out: str = "words") -> DataFrame:
     """Add ``out``: the tokens without empty and white-space-only ones, order kept."""
     return df.withColumn(out, drop_blank_tokens(tokens))
 
 
-def inline_stop_words(stop_list: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS) -> list[str] | None:
-    """The stop words as a list when there are at most ``max_inline`` of them, else None."""
-    if stop_list.limit(max_inline + 1).count() > max_inline:
-        return None
+def stop_word_list(stop_list: DataFrame) -> list[str]:
+    """The words of a stop list, which people keep by hand and which doesn't grow with the mail."""
     return [r[0] for r in stop_list.select("word").collect()]
 
 
 def stopword_filter(df: DataFrame, stop_list: DataFrame | list[str], tokens: str = "tokens",
-                    out: str = "tokens", key: str = "mail_id",
-                    max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
+                    out: str = "tokens") -> DataFrame:
     """Drop blank tokens and tokens equal to a stop word; order and repeats are kept.
 
-    A stop list of checked size (or one given as a list) is inlined as a
-    hash-set test inside the row, so no shuffle.  A larger one is applied by
-    exploding the tokens, an anti join on the word and regrouping by message
-    in position order.
+    The words are tested as a hash set inside each row, without a shuffle.
     """
-    words = stop_list if isinstance(stop_list, list) else inline_stop_words(stop_list, max_inline)
-    if words is not None:
-        def keep(t):
-            return ~is_blank(t) & ~t.isin(words) if words else ~is_blank(t)
-
-        return df.withColumn(out, F.filter(F.col(tokens), keep))
-    exploded = (df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
-                .filter(~is_blank("_tok")))
-    kept = exploded.join(stop_list.select(F.col("word").alias("_tok")), "_tok", "left_anti")
-    regrouped = (kept.groupBy(key)
-                 .agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_pairs"))
-                 .select(key, F.transform("_pairs", lambda p: p["_tok"]).alias("_kept")))
-    return (df.join(regrouped, key, "left")
-            .withColumn(out, F.coalesce(F.col("_kept"), F.array().cast("array<string>")))
-            .drop("_kept"))
+    words = stop_list if isinstance(stop_list, list) else stop_word_list(stop_list)
+    return df.withColumn(out, F.filter(F.col(tokens), lambda t: ~is_blank(t) & ~t.isin(words) if words else ~is_blank(t)))
 
 
 def doc_term_counts(df: DataFrame, words: str = "words", key: str = "mail_id",

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import evaluate
 from mailsift.operators.sampling import bernoulli_sample
+from mailsift.operators.split import assign_split
 from mailsift.plans import models
 from mailsift.plans.archive import scoring_corpus
 from mailsift.sources.files import write_answers, write_error_logs
+from mailsift.sources.labeled import labeled_mail_scan
 from mailsift.sources.stoplist import stop_list_load
 
 LABELED = ("train", "dev")
@@ -100,13 +102,16 @@ def stacked_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, out_dir: s
     prediction``; writes a report for each model and the final answers.
     """
     spark = raw.sparkSession
+    if fraction < 1.0 or base_fraction < 1.0:
+        # Ids and labels tell whether the samples are usable, before any text is cut.
+        labels = labeled_mail_scan(raw).select("mail_id", "label")
+        sample = bernoulli_sample(assign_split(labels).filter(F.col("split") == "train"), fraction, seeds[0])
+        _fail_if_unusable(sample, "the feature sample")
+        _fail_if_unusable(bernoulli_sample(sample, base_fraction, seeds[1]), "the base-model sample")
     corpus, box = scoring_corpus(raw, inbox, lexicon, out_dir)
     train = corpus.filter(F.col("split") == "train")
     fit = bernoulli_sample(train, fraction, seeds[0])
     base = bernoulli_sample(fit, base_fraction, seeds[1])
-    if fraction < 1.0 or base_fraction < 1.0:
-        _fail_if_unusable(fit, "the feature sample")
-        _fail_if_unusable(base, "the base-model sample")
     f = models.build_tfidf(corpus, fit=fit)
     nb = models.naive_bayes_predictions(corpus, f, models.naive_bayes_model(f, fit=base))
     lg = models.logistic_predictions(corpus, f, models.logistic_model(f, fit=base))

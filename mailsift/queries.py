@@ -60,7 +60,7 @@ def class_doc_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def class_term_counts(spark: SparkSession, d: str) -> DataFrame:
     """Each training word's occurrences in spam and in ham messages."""
-    return terms.class_term_counts(_seg_train_words(spark, d))
+    return terms.class_term_counts(_seg_train_words(spark, d).filter(F.col("label").isNotNull()))
 
 
 def corpus_term_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -190,7 +190,8 @@ def accuracy(spark: SparkSession, d: str) -> DataFrame:
 
 def error_rates(spark: SparkSession, d: str) -> DataFrame:
     """False positives and negatives of the log-odds model per split, rates over all rows."""
-    return evaluate.error_rates(_labeled_scores(spark, d))
+    _, scored = _seg_log_odds(spark, d)
+    return evaluate.error_rates(scored.filter(F.col("split").isin("train", "dev")))
 
 
 def misclassified(spark: SparkSession, d: str) -> DataFrame:
@@ -281,19 +282,19 @@ def _three_models(spark, d):
     out = (lo.select(F.lit("log_odds").alias("model"), *cols)
            .unionByName(nb.select(F.lit("naive_bayes").alias("model"), *cols))
            .unionByName(lg.select(F.lit("logistic").alias("model"), *cols)))
-    return out.filter(_is_labeled())
+    return out.filter(F.col("split").isin("train", "dev"))
 
 
 def model_comparison(spark: SparkSession, d: str) -> DataFrame:
     """Train and dev accuracy of the log-odds, naive Bayes and logistic models."""
-    return (_three_models(spark, d).groupBy("model", "split")
+    return (_three_models(spark, d).filter(_is_labeled()).groupBy("model", "split")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
             .withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
 def confusion_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Label against verdict counts per model and labeled split."""
+    """Label against verdict counts per model in train and dev; messages without a label count under null."""
     return evaluate.confusion_counts(_three_models(spark, d), group=("model", "split")).select(
         "model", "split", "label", "prediction", "n")
 
@@ -493,7 +494,7 @@ def csv_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Valid messages written as quoted CSV and read back losslessly with a fixed schema."""
     path = f"{run_dir(spark, 'csv_roundtrip')}/labeled_csv"
     valid = _valid(spark, d).select("mail_id", "text", "label")
-    files.write_csv(valid, path, partitions=4)
+    files.write_csv(valid, path)
     return files.read_csv(spark, path, files.LABELED_CSV_SCHEMA)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,11 +40,14 @@ def make_session(master: str | None = None, app: str = "mailsift",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is created and registered as the checkpoint folder.
+    A local session that names none gets a fresh local folder, registered as
+    the checkpoint folder.  On a cluster a folder that only the driver sees
+    would lose data, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="mailsift-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -6,4 +6,4 @@ WITH seg_words AS (
   WHERE NOT regexp_full_match(tok, '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')
 )
 SELECT term, count(*) FILTER (WHERE label = 1)::BIGINT AS spam_n, count(*) FILTER (WHERE label = 0)::BIGINT AS ham_n
-FROM seg_words WHERE split = 'train' GROUP BY term
+FROM seg_words WHERE split = 'train' AND label IS NOT NULL GROUP BY term

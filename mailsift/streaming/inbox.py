@@ -15,7 +15,8 @@ replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from mailsift.functions.text import han_only
 from mailsift.operators.logodds import LogOddsModel
 from mailsift.operators.logodds import score_log_odds
 from mailsift.operators.segment import Segmenter
-from mailsift.operators.terms import inline_stop_words, stopword_filter
+from mailsift.operators.terms import stop_word_list, stopword_filter
 from mailsift.sources import files
 from mailsift.streaming.sources import INBOX_SCHEMA, stream_path
 
@@ -54,7 +55,7 @@ def first_arrivals_stream(stream: DataFrame) -> DataFrame:
             .withColumn("text", F.coalesce(F.col("text"), F.lit(""))))
 
 
-def read_inbox_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_inbox_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The inbox folder (or file) as a stream, oldest files first."""
     reader = spark.readStream.schema(INBOX_SCHEMA)
     if files_per_batch:
@@ -86,10 +87,21 @@ def qq_alerts_job(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     return spark.read.schema("mail_id bigint, arrived_at timestamp").parquet(f"{out_dir}/alerts")
 
 
+@contextmanager
+def held(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch computed once, however often it is read: its stateful part must not run again."""
+    batch = batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def batch_writer(path: str, build: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``build(batch)`` to ``path/batch=<id>``, replacing a replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
+        with held(batch) as rows:
+            build(rows).write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
     return write
 
 
@@ -99,7 +111,7 @@ def scorer(model: LogOddsModel, lexicon: DataFrame, stop_list: DataFrame):
     The lexicon and the stop list are prepared once, not per micro-batch.
     """
     cutter = Segmenter.from_lexicon(lexicon)
-    stops = inline_stop_words(stop_list)
+    stops = stop_word_list(stop_list)
 
     def score(batch: DataFrame) -> DataFrame:
         cut = cutter.apply(batch.withColumn("_han", han_only("text")), text="_han")
@@ -139,13 +151,19 @@ def hourly_job(spark: SparkSession, source: str, out_dir: str, model: LogOddsMod
     table = f"{out_dir}/hourly"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        with held(batch) as rows:
+            add(rows, batch_id)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
         delta = (score(batch).filter(F.col("sent_at").isNotNull())
                  .groupBy(hour_start("sent_at").alias("window_start"))
                  .agg(F.count(F.lit(1)).alias("messages"),
                       F.count_if(F.col("prediction") == 1).alias("spam"),
                       F.count_if(qq_loose("text") == 1).alias("qq")))
-        prev_id = batch_id - 1
-        if prev_id >= 0 and prev_id in files.committed_versions(spark, table):
+        if batch_id > 0:
+            prev_id = batch_id - 1
+            if prev_id not in files.committed_versions(spark, table):
+                raise ValueError(f"{table} lacks version {prev_id}; its counts so far would be lost")
             delta = delta.unionByName(files.read_version(spark, table, prev_id))
         merged = delta.groupBy("window_start").agg(*[F.sum(c).cast("long").alias(c)
                                                       for c in ("messages", "spam", "qq")])
