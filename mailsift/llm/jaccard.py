@@ -264,4 +264,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     found = components(links)
     return (join.member.join(found, "node", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                    F.coalesce("component", "node", "doc_id").alias("component_id")))
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")))
