@@ -232,6 +232,12 @@ def _side(df: DataFrame, side: str, *keys: str) -> DataFrame:
     return df.select(*keys, *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "place")))
 
 
+def _bounds(meeting: DataFrame, side: str) -> DataFrame:
+    """For each n-gram and component, the range of its set sizes and the most n-grams from this one on."""
+    return meeting.groupBy("gram", F.col("component").alias(side)).agg(
+        F.min("n").alias(f"{side}_least"), F.max("n").alias(f"{side}_most"), F.max(F.col("n") - F.col("place")).alias(f"{side}_rest"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Group ``docs`` (doc_id, text) by chains of links.
 
@@ -253,8 +259,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     meeting = stored(join.meeting.join(labels, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")).drop("part").distinct(), "labelled-n-grams")
     early = meeting.where("early")
-    apart = (meeting.select("gram", F.col("component").alias("c")).distinct()
-             .join(early.select("gram", F.col("component").alias("d")).distinct(), "gram").where("c <> d"))
+    apart = (_bounds(meeting, "c").join(_bounds(early, "d"), "gram").where("c <> d")
+             .where(f"d_least <= c_most and 100 * d_most >= {percent} * c_least")
+             .where(f"least(c_rest, d_rest) >= {percent} * (c_least + d_least) / {100 + percent} - 1e-6")
+             .select("gram", "c", "d"))
     x = _side(meeting, "x", "gram", F.col("component").alias("c"))
     y = _side(early, "y", "gram", F.col("component").alias("d"))
     rest = join.allowed(apart.join(x, ["gram", "c"]).join(y, ["gram", "d"]).where("y_n <= x_n"))
