@@ -17,7 +17,7 @@ from mailsift import queries
 def query_names() -> list[str]:
     return sorted(name for name, f in vars(queries).items()
                   if inspect.isfunction(f) and f.__module__ == queries.__name__ and not name.startswith("_")
-                  and list(inspect.signature(f).parameters) == ["spark", "d"])
+                  and list(inspect.signature(f).parameters)[:2] == ["spark", "d"])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the query names")
+    parser.add_argument("--resume", help="folder in which a stream query keeps its output and checkpoint between runs")
     args = parser.parse_args(argv)
     names = query_names()
     if args.list:
@@ -36,10 +37,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in names or not args.data_dir:
         parser.error(f"give a query name and a data folder; queries: {', '.join(names)}")
+    kept = {"out": args.resume} if args.resume else {}
+    if kept and "out" not in inspect.signature(getattr(queries, args.query)).parameters:
+        parser.error("--resume is for stream queries")
     from mailsift.session import make_session
 
     spark = make_session(args.master)
-    df = getattr(queries, args.query)(spark, args.data_dir)
+    df = getattr(queries, args.query)(spark, args.data_dir, **kept)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,6 +55,33 @@ def close_calls(scored: DataFrame, margin: float = 0.2, score: str = "score") ->
     return scored.filter(F.abs(F.col(score)) < margin)
 
 
+def threshold_curve(scored: DataFrame, score: str = "score", places: int = 6) -> DataFrame:
+    """What each score threshold flags: one row per distinct score, rounded to ``places`` decimals.
+
+    A threshold flags the labeled messages scoring at or above it.  The running
+    counts are formed within whole score units, each holding a bounded number
+    of rounded scores, on top of the counts of all higher units.
+    """
+    counts = [F.count_if(F.col("label") == 1).alias("spam"), F.count_if(F.col("label") == 0).alias("ham")]
+    per = (scored.filter(F.col("label").isNotNull()).groupBy(F.round(score, places).alias("threshold"))
+           .agg(*counts).withColumn("_unit", F.floor("threshold")))
+    higher = Window.orderBy(F.col("_unit").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    units = per.groupBy("_unit").agg(F.sum("spam").alias("_s"), F.sum("ham").alias("_h")).select(
+        "_unit", F.coalesce(F.sum("_s").over(higher), F.lit(0)).alias("_spam_above"),
+        F.coalesce(F.sum("_h").over(higher), F.lit(0)).alias("_ham_above"),
+        F.sum("_s").over(everything).alias("_spam_all"), F.sum("_h").over(everything).alias("_ham_all"))
+    within = Window.partitionBy("_unit").orderBy(F.col("threshold").desc())
+    spam, ham = F.col("spam_flagged"), F.col("ham_flagged")
+    return (per.withColumn("_spam", F.sum("spam").over(within)).withColumn("_ham", F.sum("ham").over(within))
+            .join(units, "_unit")
+            .withColumn("spam_flagged", F.col("_spam") + F.col("_spam_above"))
+            .withColumn("ham_flagged", F.col("_ham") + F.col("_ham_above"))
+            .select("threshold", (spam + ham).alias("flagged"), "spam_flagged", "ham_flagged",
+                    F.try_divide(spam, spam + ham).alias("precision"), F.try_divide(spam, F.col("_spam_all")).alias("recall"),
+                    F.try_divide(ham, F.col("_ham_all")).alias("ham_loss")))
+
+
 def confusion_counts(pairs: DataFrame, group: tuple[str, ...] = ("split",)) -> DataFrame:
     """Rows per group, label and prediction combination that occurs."""
     return pairs.groupBy(*group, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))

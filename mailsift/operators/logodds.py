@@ -17,10 +17,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.terms import class_doc_counts, class_term_counts
+from mailsift.sources.files import commit_version, read_version
 
 DEFAULT_FLOOR = 1e-30
 
@@ -63,6 +64,21 @@ def fit_log_odds(train: DataFrame, words: str = "words", label: str = "label",
     return LogOddsModel(counts.withColumn("weight", weight), spam_docs, ham_docs, floor)
 
 
+def save_log_odds(model: LogOddsModel, table: str) -> None:
+    """Commit the model as the next version of ``table``; a row without a term keeps the class counts."""
+    constants = [F.lit(model.spam_docs).cast("long").alias("spam_n"), F.lit(model.ham_docs).cast("long").alias("ham_n"),
+                 F.lit(model.floor).cast("double").alias("weight")]
+    head = model.weights.sparkSession.range(1).select(F.lit(None).cast("string").alias("term"), *constants)
+    commit_version(model.weights.select("term", "spam_n", "ham_n", "weight").unionByName(head), table)
+
+
+def load_log_odds(spark: SparkSession, table: str) -> LogOddsModel:
+    """The newest model that ``save_log_odds`` committed to ``table``."""
+    rows = read_version(spark, table)
+    head = rows.filter(F.col("term").isNull()).first()
+    return LogOddsModel(rows.filter(F.col("term").isNotNull()), head["spam_n"], head["ham_n"], head["weight"])
+
+
 def score_log_odds(df: DataFrame, model: LogOddsModel, words: str = "words",
                    key: str = "mail_id", keep: tuple[str, ...] = (),
                    tf_weighted: bool = False) -> DataFrame:

@@ -33,32 +33,30 @@ def labeled_scan_job(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def corpus_split_job(raw: DataFrame, out_dir: str, seed: int = 42, train_share: float = 0.8,
                      csv_copy: bool = False) -> DataFrame:
-    """Quarantine refused rows, split the valid messages and write ``train`` and ``dev``.
+    """Quarantine refused rows, split the valid messages and write both sets.
 
-    Writes ``quarantine/`` (one row per refused id, raw label and reason) and
-    ``train/``, ``dev/`` (``mail_id, text, label``; Parquet keeps multi-line
-    text intact).  Returns ``mail_id, split, label`` read back from the outputs.
+    Writes ``quarantine/`` (one row per refused id, raw label and reason) and,
+    in one pass, ``mail/split=train`` and ``mail/split=dev`` (Parquet keeps
+    multi-line text intact).  Returns ``mail_id, split, label`` read back.
     A read error propagates; nothing is swallowed.  With ``csv_copy`` the two
     sets are also written as headerless quoted CSV (``text, label``) in
     ``train_csv/`` and ``dev_csv/``.
     """
     spark = raw.sparkSession
     quarantine(raw).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    split = split_archive(raw, seed, train_share).persist()
-    for name in ("train", "dev"):
-        part = split.filter(F.col("split") == name)
-        (part.select("mail_id", "received_at", "sender", "text", "label")
-         .write.mode("errorifexists").parquet(f"{out_dir}/{name}"))
-        if csv_copy:
+    (split_archive(raw, seed, train_share)
+     .write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/mail"))
+    if csv_copy:
+        for name in ("train", "dev"):
+            part = read_split(spark, out_dir, ("split", "text", "label")).filter(F.col("split") == name)
             write_csv(part.select("text", "label"), f"{out_dir}/{name}_csv", header=False)
-    split.unpersist()
     return read_split(spark, out_dir)
 
 
 def read_split(spark: SparkSession, out_dir: str, columns=("mail_id", "split", "label")) -> DataFrame:
     """The train and dev outputs of ``corpus_split_job`` as one table with ``split``."""
-    parts = [spark.read.parquet(f"{out_dir}/{n}").withColumn("split", F.lit(n)) for n in ("train", "dev")]
-    return parts[0].unionByName(parts[1]).select(*columns)
+    schema = "mail_id bigint, received_at timestamp, sender string, text string, label int, split string"
+    return spark.read.schema(schema).parquet(f"{out_dir}/mail").select(*columns)
 
 
 def tokenize(df: DataFrame, lexicon: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
@@ -80,7 +78,7 @@ def segment_inbox_job(inbox: DataFrame, lexicon: DataFrame, out_dir: str) -> Dat
     """Write the distinct inbox messages with ``position`` and tokens; return them read back."""
     spark = inbox.sparkSession
     path = f"{out_dir}/inbox"
-    (tokenize(inbox_scan(inbox), lexicon).select("mail_id", "position", "sent_at", "arrived_at", "text", "tokens")
+    (tokenize(inbox_scan(inbox), lexicon).select("mail_id", "position", "sent_at", "arrived_at", "tokens")
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 

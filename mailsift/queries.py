@@ -206,6 +206,12 @@ def close_calls(spark: SparkSession, d: str) -> DataFrame:
     return evaluate.close_calls(scored).select("mail_id", "split", "label", "prediction", "score")
 
 
+def spam_threshold_curve(spark: SparkSession, d: str) -> DataFrame:
+    """For every score threshold: the dev spam that the log-odds filter catches and the ham it loses."""
+    _, scored = _seg_log_odds(spark, d)
+    return evaluate.threshold_curve(scored.filter(F.col("split") == "dev"))
+
+
 def score_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate deciles of log-odds scores per split."""
     _, scored = _seg_log_odds(spark, d)
@@ -321,17 +327,22 @@ def _with_rules(df):
             .withColumn("qq_strict", _rules.qq_strict("text")))
 
 
-def _rule_valid(spark, d, keep_text=False):
-    raw = _with_rules(_raw(spark, d))
-    cols = ["mail_id", "received_at", "sender", "label", "ip", "qq_loose", "qq_strict"]
-    cols += ["text"] if keep_text else []
-    return labeled.labeled_mail_scan(raw.select(*cols), extra=("ip", "qq_loose", "qq_strict"))
+def _rule_valid(spark, d):
+    raw = _with_rules(_raw(spark, d)).drop("text")
+    return labeled.labeled_mail_scan(raw, extra=("ip", "qq_loose", "qq_strict"))
 
 
-def _rule_split(spark, d, keep_text=False):
+def _rule_split(spark, d):
     """Valid messages with split, relay and QQ flags, extracted before the copy collapse and the
     split so that those shuffles move narrow rows; persisted, as train and dev are both read."""
-    return assign_split(_rule_valid(spark, d, keep_text)).persist()
+    return assign_split(_rule_valid(spark, d)).persist()
+
+
+def _strict_ham_hits(spark, d, split):
+    """Ham messages of ``split`` that the strict QQ pattern flags; only their texts are fetched."""
+    hits = split.filter((F.col("label") == 0) & (F.col("qq_strict") == 1)).select("mail_id", "split")
+    texts = _raw(spark, d).filter(_rules.qq_strict("text") == 1).select("mail_id", "text")
+    return hits.join(texts, "mail_id").dropDuplicates(["mail_id"]).select("mail_id", "split", "text")
 
 
 def labeled_mail_scan(spark: SparkSession, d: str) -> DataFrame:
@@ -407,15 +418,14 @@ def qq_check_job(spark: SparkSession, d: str) -> DataFrame:
 
 def qq_false_positives(spark: SparkSession, d: str) -> DataFrame:
     """Ham messages the strict QQ pattern flags, in every labeled split."""
-    m = _rule_split(spark, d, keep_text=True)
-    return m.filter((F.col("label") == 0) & (F.col("qq_strict") == 1)).select("mail_id", "split", "text")
+    return _strict_ham_hits(spark, d, _rule_split(spark, d))
 
 
 def qq_report_job(spark: SparkSession, d: str) -> DataFrame:
     """Precision of the strict QQ pattern on dev; the ham hits are written out for review."""
-    dev = _rule_split(spark, d, keep_text=True).filter(F.col("split") == "dev").withColumn("hit", F.col("qq_strict"))
+    dev = _rule_split(spark, d).filter(F.col("split") == "dev").withColumn("hit", F.col("qq_strict"))
     out = run_dir(spark, "qq_report_job")
-    (dev.filter((F.col("hit") == 1) & (F.col("label") == 0)).select("mail_id", "text")
+    (_strict_ham_hits(spark, d, dev).select("mail_id", "text")
      .write.mode("errorifexists").parquet(f"{out}/ham_hits"))
     return (dev.agg(F.count_if(F.col("hit") == 1).alias("hits"),
                     F.count_if((F.col("hit") == 1) & (F.col("label") == 1)).alias("spam_hits"))
@@ -484,10 +494,10 @@ def inbox_scan(spark: SparkSession, d: str) -> DataFrame:
 
 def inbox_rule_verdicts(spark: SparkSession, d: str) -> DataFrame:
     """QQ flag and updated relay verdict of every distinct inbox message."""
-    box = reputation.with_relay(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
+    box = (reputation.with_relay(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
+           .select("mail_id", "ip", _rules.qq_loose("text").alias("qq")))
     merged = _merged_reputation(spark, d)
-    return (reputation.reputation_verdict(box, merged, "relay_verdict")
-            .select("mail_id", "ip", _rules.qq_loose("text").alias("qq"), "relay_verdict"))
+    return reputation.reputation_verdict(box, merged, "relay_verdict").select("mail_id", "ip", "qq", "relay_verdict")
 
 
 def csv_roundtrip(spark: SparkSession, d: str) -> DataFrame:
@@ -556,9 +566,9 @@ def rule_model_agreement(spark: SparkSession, d: str) -> DataFrame:
     raw = _raw(spark, d)
     corpus = archive.segment_corpus_job(archive.split_archive(raw), _lexicon(spark, d), out)
     _, scored = models.log_odds(corpus, _stop_list_load(read_table(spark, d, "stop_words")))
-    dev = _split(spark, d).filter(F.col("split") == "dev").select("mail_id", "label", "text")
+    dev = _rule_split(spark, d).filter(F.col("split") == "dev").select("mail_id", "label", F.col("qq_loose").alias("qq"))
     return (dev.join(scored.select("mail_id", "prediction"), "mail_id")
-            .groupBy(_rules.qq_loose("text").alias("qq"), "prediction", "label")
+            .groupBy("qq", "prediction", "label")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -584,49 +594,56 @@ def model_save_load(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+# Each takes ``out``, the folder of its output and checkpoint: run again with
+# the same folder, a stream goes on where it stopped.  Without one it starts anew.
+
+
 def _archive_log_odds_model(spark, d, out):
-    corpus = archive.segment_corpus_job(_split(spark, d), _lexicon(spark, d), out)
-    model, _ = models.log_odds(corpus, _stops(spark, d))
-    model.weights = model.weights.persist()
-    return model
+    """The log-odds model of the archive, fitted once and kept beside the checkpoint in ``out``."""
+    table = f"{out}/model"
+    if not files.committed_versions(spark, table):
+        corpus = archive.segment_corpus_job(_split(spark, d), _lexicon(spark, d), run_dir(spark, "stream_model"))
+        logodds.save_log_odds(models.log_odds(corpus, _stops(spark, d))[0], table)
+    return logodds.load_log_odds(spark, table)
 
 
-def inbox_dedupe_stream(spark: SparkSession, d: str) -> DataFrame:
+def inbox_dedupe_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """The inbox streamed once per message, re-deliveries dropped, restartable from its checkpoint."""
     from mailsift.streaming import inbox as stream
-    return stream.dedupe_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "inbox_dedupe_stream"))
+    return stream.dedupe_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out or run_dir(spark, "inbox_dedupe_stream"))
 
 
-def qq_stream_alerts(spark: SparkSession, d: str) -> DataFrame:
+def qq_stream_alerts(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """One alert per arriving inbox message carrying a QQ contact number."""
     from mailsift.streaming import inbox as stream
-    return stream.qq_alerts_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", run_dir(spark, "qq_stream_alerts"))
+    return stream.qq_alerts_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out or run_dir(spark, "qq_stream_alerts"))
 
 
-def inbox_stream_score(spark: SparkSession, d: str) -> DataFrame:
+def inbox_stream_score(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Arriving inbox mail scored once per message with the archive's fixed log-odds model."""
     from mailsift.streaming import inbox as stream
-    out = run_dir(spark, "inbox_stream_score")
+    out = out or run_dir(spark, "inbox_stream_score")
     model = _archive_log_odds_model(spark, d, out)
     return stream.score_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out, model,
                             _lexicon(spark, d), _stops(spark, d))
 
 
-def spam_hourly_stream(spark: SparkSession, d: str) -> DataFrame:
+def spam_hourly_stream(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """Messages, predicted spam and QQ hits per hour of claimed send time, late arrivals included."""
     from mailsift.streaming import inbox as stream
-    out = run_dir(spark, "spam_hourly_stream")
+    out = out or run_dir(spark, "spam_hourly_stream")
     model = _archive_log_odds_model(spark, d, out)
     return stream.hourly_job(spark, f"{d.rstrip('/')}/inbox_mail.parquet", out, model,
                              _lexicon(spark, d), _stops(spark, d))
 
 
-def reputation_stream_update(spark: SparkSession, d: str) -> DataFrame:
+def reputation_stream_update(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """The relay reputation kept current as training mail streams in, from the stored verdicts."""
     from mailsift.streaming.reputation import reputation_stream_job
-    out = run_dir(spark, "reputation_stream_update")
-    archive.corpus_split_job(_raw(spark, d), f"{out}/split")
-    return reputation_stream_job(spark, read_table(spark, d, "relay_reputation"), f"{out}/split/train", out)
+    out = out or run_dir(spark, "reputation_stream_update")
+    if not files.written(spark, f"{out}/split/mail"):
+        archive.corpus_split_job(_raw(spark, d), f"{out}/split")
+    return reputation_stream_job(spark, read_table(spark, d, "relay_reputation"), f"{out}/split/mail/split=train", out)
 
 
 # ---------------------------------------------------------------- reviews supporting the design

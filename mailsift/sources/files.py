@@ -90,6 +90,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    fs, root, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS"))
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a versioned table whose write committed (a ``_SUCCESS`` marker exists)."""
     fs, root, jvm = _fs(spark, table)

@@ -37,7 +37,7 @@ def upsert(current: DataFrame, batch_verdicts: DataFrame) -> DataFrame:
 
 
 def reputation_stream_job(spark: SparkSession, stored: DataFrame, source: str, out_dir: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Stream labeled train messages from ``source`` into the reputation table; return its final version."""
     table = f"{out_dir}/relay_reputation"
     if not files.committed_versions(spark, table):
@@ -50,8 +50,10 @@ def reputation_stream_job(spark: SparkSession, stored: DataFrame, source: str, o
         before = files.read_version(spark, table, batch_id)
         files.commit_version(upsert(before, verdicts), table, batch_id + 1)
 
-    stream = (spark.readStream.schema(LABELED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(stream_path(spark, source)))
+    reader = spark.readStream.schema(LABELED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(stream_path(spark, source))
     q = (stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{out_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()

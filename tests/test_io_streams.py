@@ -103,7 +103,7 @@ def test_reputation_stream_order_free(spark):
         spark.createDataFrame(b, "mail_id bigint, received_at timestamp, sender string, text string, label int") \
             .coalesce(1).write.mode("append").parquet(src)
     out = run_dir(spark, f"test_rep_{uuid.uuid4().hex[:6]}")
-    got = {r["ip"]: (r["label"], r["source"]) for r in reputation_stream_job(spark, stored, src, out).collect()}
+    got = {r["ip"]: (r["label"], r["source"]) for r in reputation_stream_job(spark, stored, src, out, files_per_batch=1).collect()}
     assert got == {"([1.1.1.1])": (0, "train"), "([2.2.2.2])": (1, "train"), "([7.7.7.7])": (1, "stored")}
 
 
@@ -173,7 +173,7 @@ def test_reputation_stream_restart_equals_batch(spark, sf001):
     stored = spark.read.parquet(f"{sf001}/relay_reputation.parquet")
     work = run_dir(spark, "test_rep_restart")
     corpus_split_job(raw, f"{work}/split")
-    train = spark.read.parquet(f"{work}/split/train")
+    train = spark.read.parquet(f"{work}/split/mail/split=train")
     src = f"{work}/train_stream"
     halves = train.randomSplit([0.5, 0.5], seed=3)
     halves[0].coalesce(1).write.parquet(src)
@@ -183,3 +183,24 @@ def test_reputation_stream_restart_equals_batch(spark, sf001):
     learned = reputation.fit_reputation(reputation.with_relay(train))
     want = reputation.merge_reputation(stored, learned)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_stream_queries_restart_in_their_folder(spark, sf0001):
+    from mailsift import queries
+
+    for name in ("inbox_dedupe_stream", "inbox_stream_score", "spam_hourly_stream", "reputation_stream_update"):
+        out = run_dir(spark, f"test_{name}")
+        first = sorted(map(str, getattr(queries, name)(spark, sf0001, out).collect()))
+        again = sorted(map(str, getattr(queries, name)(spark, sf0001, out).collect()))
+        assert first and again == first
+        assert files.committed_versions(spark, f"{out}/model") in ([], [0])
+
+
+def test_threshold_curve_by_hand(spark):
+    from mailsift.operators.evaluate import threshold_curve
+
+    # Made-up scores: two are equal once rounded, one row has no label.
+    rows = [(2.5, 1), (2.50000001, 0), (1.25, 1), (-0.5, 0), (-3.0, 1), (9.0, None)]
+    got = [tuple(r) for r in threshold_curve(spark.createDataFrame(rows, "score double, label int")).orderBy("flagged").collect()]
+    assert got == [(2.5, 2, 1, 1, 1 / 2, 1 / 3, 1 / 2), (1.25, 3, 2, 1, 2 / 3, 2 / 3, 1 / 2),
+                   (-0.5, 4, 2, 2, 2 / 4, 2 / 3, 1.0), (-3.0, 5, 3, 2, 3 / 5, 1.0, 1.0)]
