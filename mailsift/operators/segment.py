@@ -3,193 +3,179 @@
 With ``F`` the sum of all frequencies, a cut splits the text into pieces that
 are lexicon terms (score ``ln(freq / F)``) or single characters (``ln(1 / F)``);
 the cut with the largest total wins, and among totals equal to within 1e-12
-the one whose first differing piece is longer.  A right-to-left dynamic
-program finds it in time linear in the text.
-
-A lexicon of checked size is broadcast once to every Python worker and the
-cut runs in an Arrow-batched pandas UDF inside the scan stage.  A lexicon too
-large to broadcast is joined instead: every candidate piece of every message
-is looked up with a shuffle join, and each message's candidates are cut in
-its own group.
+the one whose first differing piece is longer.
+
+The lexicon is a dictionary that people maintain, so it doesn't grow with the
+mail.  It is packed into a few sorted arrays (about 20 bytes a term) and
+broadcast once.  Each Arrow batch is then cut as a whole: all terms at all
+places are looked up at once, places that no term reaches across split the
+texts into short stretches, and one dynamic program runs over all stretches
+side by side, from their last character to their first.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lexicons up to this many terms are broadcast (a few tens of MB as a dict).
-MAX_BROADCAST_TERMS = 2_000_000
 TIE = 1e-12
+#: Texts are cut together up to so many characters, which bounds the memory of a task.
+CHUNK_CHARACTERS = 500_000
+#: Stands between texts; larger than any character.
+GAP = (1 << 21) - 1
 
 
-def best_cut(n: int, piece_score, max_len: int, unknown: float) -> list[int]:
-    """End offsets of the best cut of a text of length ``n``.
+@dataclass
+class Lexicon:
+    """Terms as a tree of characters, one pair of arrays per depth.
 
-    ``piece_score(i, length)`` gives the score of the lexicon piece starting at
-    ``i`` or None when it is not a term; single characters fall back to ``unknown``.
+    A node is its place in its depth's sorted keys; a key joins the parent's
+    place and the character.  The second array holds the log-probability of
+    the term that ends at the node, or minus infinity.
     """
-    best = [0.0] * (n + 1)
-    step = [1] * (n + 1)
-    for i in range(n - 1, -1, -1):
-        scores = []
-        for length in range(1, min(max_len, n - i) + 1):
-            s = piece_score(i, length)
-            if s is None:
-                if length > 1:
-                    continue
-                s = unknown
-            scores.append((s + best[i + length], length))
-        top = max(s for s, _ in scores)
-        best[i] = top
-        step[i] = max(length for s, length in scores if s >= top - TIE)
-    ends, i = [], 0
-    while i < n:
-        i += step[i]
-        ends.append(i)
-    return ends
-
-
-_NOT_A_PREFIX = object()
-
-
-def prefix_table(logp: dict) -> dict:
-    """Terms with their log-probabilities, plus every proper prefix of a term mapped to None.
-
-    A piece that is neither a term nor a prefix of one cannot grow into a
-    term, so the cut stops extending it at once.
-    """
-    table = {}
-    for term in logp:
-        for k in range(1, len(term)):
-            table.setdefault(term[:k], None)
-    table.update(logp)
-    return table
-
-
-def cut_text(text: str, table: dict, max_len: int, unknown: float) -> list[str]:
-    """Cut one text with a ``prefix_table``; same result as ``best_cut`` with a term lookup."""
-    n = len(text)
-    if not n:
-        return []
-    best = [0.0] * (n + 1)
-    step = [1] * (n + 1)
-    get = table.get
-    tie = TIE
-    missing = _NOT_A_PREFIX
-    for i in range(n - 1, -1, -1):
-        lp = get(text[i])
-        top = (unknown if lp is None else lp) + best[i + 1]
-        choose = 1
-        for length in range(2, min(max_len, n - i) + 1):
-            lp = get(text[i:i + length], missing)
-            if lp is missing:
-                break
-            if lp is None:
-                continue
-            sc = lp + best[i + length]
-            if sc > top + tie:
-                top, choose = sc, length
-            elif sc >= top - tie:
-                choose = length
-                if sc > top:
-                    top = sc
-        best[i] = top
-        step[i] = choose
-    out, i = [], 0
-    while i < n:
-        out.append(text[i:i + step[i]])
-        i += step[i]
-    return out
-
-
-def lexicon_stats(lexicon: DataFrame) -> tuple[int, float, int]:
-    """Terms, total frequency and longest term of a lexicon."""
-    r = lexicon.agg(F.count(F.lit(1)).alias("n"), F.sum("freq").alias("f"),
-                    F.max(F.length("term")).alias("m")).first()
-    return int(r["n"]), float(r["f"] or 0.0), int(r["m"] or 1)
+
+    depths: list[tuple[np.ndarray, np.ndarray]]
+    unknown: float
+
+
+def pack_lexicon(terms: Sequence[str], freqs: Sequence[float]) -> Lexicon:
+    """Pack terms with their frequencies for ``cut_texts``."""
+    freqs = np.asarray(freqs, np.float64)
+    total = freqs.sum()
+    if not total > 0:
+        raise ValueError("the lexicon is empty")
+    scores = np.log(freqs / total)
+    codes = np.frombuffer("".join(terms).encode("utf-32-le"), np.uint32).astype(np.int64)
+    lengths = np.array([len(t) for t in terms], np.int64)
+    first = np.cumsum(lengths) - lengths
+    at = np.flatnonzero(lengths)
+    node = np.zeros(len(at), np.int64)
+    depths = []
+    while len(at):
+        keys, node = np.unique(node << 21 | codes[first[at] + len(depths)], return_inverse=True)
+        last = lengths[at] == len(depths) + 1
+        ending = np.full(len(keys), -np.inf)
+        ending[node[last]] = scores[at[last]]
+        depths.append((keys, ending))
+        at, node = at[~last], node[~last]
+    return Lexicon(depths, float(-np.log(total)))
+
+
+def _term_scores(codes: np.ndarray, lexicon: Lexicon) -> list[np.ndarray]:
+    """For each length from 1, the score of the piece of that length that starts at each place."""
+    n = len(codes)
+    scores = [np.full(n, lexicon.unknown)]
+    at, node = np.arange(n), np.zeros(n, np.int64)
+    for depth, (keys, ending) in enumerate(lexicon.depths):
+        inside = at + depth < n
+        at, node = at[inside], node[inside]
+        wanted = node << 21 | codes[at + depth]
+        node = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        known = keys[node] == wanted
+        at, node = at[known], node[known]
+        if not len(at):
+            break
+        if depth:
+            scores.append(np.full(n, -np.inf))
+        term = ending[node] > -np.inf
+        scores[depth][at[term]] = ending[node[term]]
+    return scores
+
+
+def _piece_starts(codes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """Where the pieces of the best cut begin."""
+    n = len(codes)
+    scores = _term_scores(codes, lexicon)
+    crossed = np.zeros(n + 1, np.int64)
+    for length, score in enumerate(scores[1:], 2):
+        at = np.flatnonzero(score > -np.inf)
+        crossed[at + 1] += 1
+        crossed[at + length] -= 1
+    starts = np.flatnonzero(np.cumsum(crossed[:n]) == 0)
+    ends = np.append(starts[1:], n)
+
+    best, step = np.zeros(n), np.ones(n, np.int64)
+    sizes = ends - starts
+    order = np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]
+    last, shrinking = ends[order] - 1, -sizes[order]
+    for back in range(int(-shrinking[0]) if len(order) else 0):
+        at = last[:np.searchsorted(shrinking, -back)] - back
+        options = [scores[k][at] + (best[at + k + 1] if k < back else 0.0) for k in range(min(len(scores), back + 1))]
+        top = np.maximum.reduce(options)
+        for k, option in enumerate(options[1:], 2):
+            step[at[option >= top - TIE]] = k
+        best[at] = top
+
+    begins, at = np.zeros(n, bool), starts
+    while len(at):
+        begins[at] = True
+        at = at + step[at]
+        going = at < ends
+        at, ends = at[going], ends[going]
+    return np.flatnonzero(begins)
+
+
+def _cut_chunk(texts: list[str], lexicon: Lexicon) -> pa.ListArray:
+    codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+    gaps = np.cumsum([len(t) + 1 for t in texts]) - 1
+    codes[gaps] = GAP
+    width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+    width[gaps] = 0
+    begins = _piece_starts(codes, lexicon)
+    begins = begins[codes[begins] != GAP]
+    byte = np.concatenate([[0], np.cumsum(width)])
+    pieces = pa.StringArray.from_buffers(
+        len(begins), pa.py_buffer(np.append(byte[begins], byte[-1]).astype(np.int32)), pa.py_buffer("".join(texts).encode()))
+    rows = np.concatenate([[0], np.searchsorted(begins, gaps)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(rows), pieces)
+
+
+def cut_texts(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """The pieces of each text; none for null and empty ones."""
+    done = [pa.array([], pa.list_(pa.string()))]
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text.as_py() or "")
+        size += len(chunk[-1])
+        if size >= CHUNK_CHARACTERS:
+            done.append(_cut_chunk(chunk, lexicon))
+            chunk, size = [], 0
+    if chunk:
+        done.append(_cut_chunk(chunk, lexicon))
+    return pa.concat_arrays(done)
 
 
 class Segmenter:
-    """A lexicon prepared for cutting: broadcast when its size allows, else joined."""
-
-    def __init__(self, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS):
-        n_terms, total, max_len = lexicon_stats(lexicon)
-        if total <= 0:
-            raise ValueError("the lexicon is empty")
-        self.lexicon, self.total, self.max_len = lexicon, total, max_len
-        self.unknown = math.log(1.0 / total)
-        self.broadcast = None
-        if n_terms <= max_broadcast_terms:
-            pdf = lexicon.select("term", "freq").toPandas()
-            logp = dict(zip(pdf["term"], (pdf["freq"].astype("float64") / total).map(math.log)))
-            self.broadcast = lexicon.sparkSession.sparkContext.broadcast(
-                (prefix_table(logp), max_len, self.unknown))
-
-    @classmethod
-    def from_lexicon(cls, lexicon: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> "Segmenter":
-        return cls(lexicon, max_broadcast_terms)
+    """A lexicon packed and broadcast once, to cut any number of tables."""
+
+    def __init__(self, lexicon: DataFrame):
+        known = lexicon.select("term", F.col("freq").cast("double").alias("freq")).where("freq > 0").toPandas()
+        packed = pack_lexicon(known["term"].tolist(), known["freq"].to_numpy())
+        self.packed = lexicon.sparkSession.sparkContext.broadcast(packed)
 
     def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id") -> DataFrame:
         """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list).
 
-        Cutting costs CPU per character, not per byte shuffled, so the input
-        is hash-spread on ``key`` over an explicit number of partitions (at
-        least the cluster's parallelism) that AQE will not coalesce into a
-        few large tasks.  The spread hashes a hash of the key, so it cannot be
-        merged with an earlier shuffle on the key itself.
+        A few input files can hold much text, so the rows are first dealt out
+        by a hash of ``key`` into partitions that adaptive execution sizes by
+        their bytes.
         """
-        if self.broadcast is None:
-            return _segment_join(df, self.lexicon, text, out, key, self.total, self.max_len, self.unknown)
-        bc = self.broadcast
-        spark = df.sparkSession
-        parts = max(spark.sparkContext.defaultParallelism,
-                    int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        df = df.repartition(parts, F.xxhash64(F.col(key)))
+        packed = self.packed
 
-        @F.pandas_udf("array<string>")
-        def cut(texts: pd.Series) -> pd.Series:
-            lp, ml, unk = bc.value
-            return texts.map(lambda s: cut_text(s, lp, ml, unk) if isinstance(s, str) else [])
+        @F.arrow_udf("array<string>")
+        def cut(texts: pa.Array) -> pa.Array:
+            return cut_texts(texts, packed.value)
 
-        return df.withColumn(out, cut(F.col(text)))
+        dealt = df.withColumn("_deal", F.xxhash64(key)).hint("rebalance", "_deal").drop("_deal")
+        return dealt.withColumn(out, cut(F.col(text)))
 
 
 def segment(df: DataFrame, lexicon: DataFrame, text: str = "han_text", out: str = "tokens",
-            key: str = "mail_id", max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+            key: str = "mail_id") -> DataFrame:
     """Add ``out``, the best cut of column ``text`` against ``lexicon`` (``term, freq``)."""
-    return Segmenter(lexicon, max_broadcast_terms).apply(df, text, out, key)
-
-
-def _segment_join(df, lexicon, text, out, key, total, max_len, unknown):
-    src = df.select(key, F.coalesce(F.col(text), F.lit("")).alias("_t"))
-    starts = (src.filter(F.length("_t") > 0)
-              .select(key, "_t", F.explode(F.sequence(F.lit(0), F.length("_t") - 1)).alias("i")))
-    pieces = (starts.select(key, "i", F.explode(F.sequence(F.lit(1), F.lit(max_len))).alias("len"), "_t")
-              .filter(F.col("i") + F.col("len") <= F.length("_t"))
-              .select(key, "i", "len", F.substring("_t", F.col("i") + 1, F.col("len")).alias("term")))
-    lex = lexicon.select("term", F.ln(F.col("freq") / F.lit(total)).alias("lp"))
-    cands = pieces.join(lex, "term").select(key, "i", "len", "lp")
-    grouped = (src.select(key, F.length("_t").alias("_n"))
-               .join(cands, key, "left"))
-
-    def cut_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = int(pdf["_n"].iloc[0])
-        found = {(int(i), int(ln)): lp for i, ln, lp in zip(pdf["i"], pdf["len"], pdf["lp"])
-                 if not pd.isna(i)}
-        ends = best_cut(n, lambda i, ln: found.get((i, ln)), max_len, unknown) if n else []
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "_ends": [ends]})
-
-    key_type = dict(df.dtypes)[key]
-    cuts = grouped.groupBy(key).applyInPandas(cut_group, f"{key} {key_type}, _ends array<int>")
-    ends = F.coalesce(F.col("_ends"), F.array().cast("array<int>"))
-
-    def piece(e, k):
-        begin = F.coalesce(F.get(ends, k - 1), F.lit(0))
-        return F.substring(F.coalesce(F.col(text), F.lit("")), begin + 1, e - begin)
-
-    return (df.join(cuts, key, "left")
-            .withColumn(out, F.transform(ends, piece)).drop("_ends"))
+    return Segmenter(lexicon).apply(df, text, out, key)

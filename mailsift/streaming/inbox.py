@@ -110,7 +110,7 @@ def scorer(model: LogOddsModel, lexicon: DataFrame, stop_list: DataFrame):
 
     The lexicon and the stop list are prepared once, not per micro-batch.
     """
-    cutter = Segmenter.from_lexicon(lexicon)
+    cutter = Segmenter(lexicon)
     stops = stop_word_list(stop_list)
 
     def score(batch: DataFrame) -> DataFrame:

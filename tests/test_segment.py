@@ -3,10 +3,11 @@
 import math
 import random
 
-import pytest
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mailsift.operators.segment import Segmenter, best_cut, cut_text, prefix_table
+from mailsift.operators.segment import Segmenter, cut_texts, pack_lexicon
 
 
 def brute_force(text, logp, unknown):
@@ -43,39 +44,38 @@ def test_matches_brute_force():
                for _ in range(rng.randint(1, 8))}
         total = float(sum(lex.values()))
         logp = {t: math.log(f / total) for t, f in lex.items()}
-        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9)))
-        unknown = math.log(1 / total)
-        want = brute_force(text, logp, unknown)
-        assert cut_text(text, prefix_table(logp), 3, unknown) == want
-        ends = best_cut(len(text), lambda i, ln: logp.get(text[i:i + ln]), 3, unknown) if text else []
-        assert [text[a:b] for a, b in zip([0] + ends[:-1], ends)] == want
+        texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(4)]
+        want = [brute_force(text, logp, math.log(1 / total)) for text in texts]
+        assert cut_texts(pa.array(texts), pack_lexicon(list(lex), list(lex.values()))).to_pylist() == want
 
 
 def test_equal_totals_prefer_longer_first_piece():
     # Made-up lexicon where two cuts tie exactly: AB|C and A|BC.
-    logp = {"甲乙": -1.0, "乙丙": -1.0, "甲": -2.0, "丙": -2.0}
-    assert cut_text("甲乙丙", prefix_table(logp), 2, -5.0) == ["甲乙", "丙"]
+    lexicon = pack_lexicon(["甲乙", "乙丙", "甲", "丙"], [5, 5, 3, 3])
+    assert cut_texts(pa.array(["甲乙丙"]), lexicon).to_pylist() == [["甲乙", "丙"]]
 
 
-@pytest.mark.parametrize("limit", [10**9, 0])
-def test_laws_on_archive_text(spark, sf0001, limit):
+def test_odd_texts():
+    # Made-up texts: null, empty, zero bytes, several widths of UTF-8, and one that all terms reach across.
+    lexicon = pack_lexicon(["aa", "é甲", "😀b"], [2, 2, 2])
+    texts = [None, "", "\0a", "xé甲😀b", "", "a" * 5000]
+    assert cut_texts(pa.array(texts), lexicon).to_pylist() == [
+        [], [], ["\0", "a"], ["x", "é甲", "😀b"], [], ["aa"] * 2500]
+
+
+def test_large_lexicon_stays_small():
+    terms = [chr(0x4E00 + i % 20000) + chr(0x4E00 + i // 20000) + "甲" for i in range(400_000)]
+    packed = pack_lexicon(terms, np.ones(len(terms)))
+    assert sum(keys.nbytes + ends.nbytes for keys, ends in packed.depths) < 50 * len(terms)
+
+
+def test_laws_on_archive_text(spark, sf0001):
     lexicon = spark.read.parquet(f"{sf0001}/lexicon.parquet")
     raw = spark.read.parquet(f"{sf0001}/raw_mail.parquet").select(
         "mail_id", F.regexp_replace(F.coalesce("text", F.lit("")), "[^一-龥]", "").alias("han_text"))
-    raw = raw.dropDuplicates(["mail_id"])
-    seg = Segmenter(lexicon, max_broadcast_terms=limit).apply(raw, text="han_text")
+    rows = Segmenter(lexicon).apply(raw.dropDuplicates(["mail_id"])).collect()
     terms = {r[0] for r in lexicon.select("term").collect()}
-    rows = seg.collect()
     assert rows
     for r in rows:
         assert "".join(r["tokens"]) == r["han_text"]
         assert all(t in terms or len(t) == 1 for t in r["tokens"])
-
-
-def test_broadcast_and_join_paths_agree(spark, sf0001):
-    lexicon = spark.read.parquet(f"{sf0001}/lexicon.parquet")
-    raw = spark.read.parquet(f"{sf0001}/raw_mail.parquet").dropDuplicates(["mail_id"]).select(
-        "mail_id", F.regexp_replace(F.coalesce("text", F.lit("")), "[^一-龥]", "").alias("han_text"))
-    a = {r[0]: r[1] for r in Segmenter(lexicon).apply(raw).select("mail_id", "tokens").collect()}
-    b = {r[0]: r[1] for r in Segmenter(lexicon, max_broadcast_terms=0).apply(raw).select("mail_id", "tokens").collect()}
-    assert a == b
