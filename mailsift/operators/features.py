@@ -14,20 +14,13 @@ from mailsift.operators.ordering import with_position
 
 
 def vocabulary(corpus_counts: DataFrame, min_count: int = 3) -> DataFrame:
-    """Words with at least ``min_count`` occurrences, ``idx`` dense from 0 in code-point order.
+    """Words with at least ``min_count`` occurrences ``n``: ``term, idx``, then the other columns given.
 
-    Strings compare as UTF-8 bytes, which is code-point order.
+    ``idx`` is dense from 0 in code-point order; strings compare as UTF-8 bytes, which is that order.
     """
     kept = corpus_counts.filter(F.col("n") >= min_count)
     ranked = with_position(kept, [F.col("term")], name="idx")
-    return ranked.select("term", F.col("idx").cast("int").alias("idx"), "n")
-
-
-def count_vectors(counts: DataFrame, vocab: DataFrame, key: str = "mail_id",
-                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Counts of vocabulary words per message: ``key, *keep, idx, value``; others dropped."""
-    return (counts.join(vocab.select("term", "idx"), "term")
-            .select(key, *keep, "idx", F.col("n").cast("long").alias("value")))
+    return ranked.select("term", F.col("idx").cast("int").alias("idx"), *[c for c in kept.columns if c != "term"])
 
 
 def tf_modes(vectors: DataFrame, key: str = "mail_id") -> DataFrame:
@@ -40,29 +33,12 @@ def tf_modes(vectors: DataFrame, key: str = "mail_id") -> DataFrame:
         F.lit(1.0).alias("presence"))
 
 
-def idf(vocab: DataFrame, doc_freq: DataFrame, n_docs: int) -> DataFrame:
-    """``idx, term, df, idf = ln(n_docs / df)``, unsmoothed; a word in every message gets 0."""
-    return (vocab.select("idx", "term").join(doc_freq.select("term", "df"), "term")
-            .select("idx", "term", F.col("df").cast("long").alias("df"),
-                    F.ln(F.lit(float(n_docs)) / F.col("df")).alias("idf")))
-
-
-def tfidf(vectors: DataFrame, idf_table: DataFrame, key: str = "mail_id",
-          keep: tuple[str, ...] = ()) -> DataFrame:
-    """``value = count * idf`` per message and idx, no normalization; zero values kept."""
-    return (vectors.join(idf_table.select("idx", "idf"), "idx")
-            .select(key, *keep, "idx", (F.col("value") * F.col("idf")).alias("value")))
-
-
-def as_map(rows: DataFrame, key: str = "mail_id", value_type: str = "double") -> DataFrame:
-    """Collapse ``(key, idx, value)`` rows into one ``map<int, value_type>`` per message."""
-    return (rows.groupBy(key)
-            .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col("value").cast(value_type))))
-                 .alias("vec")))
+def idf(vocab: DataFrame, n_docs: int) -> DataFrame:
+    """Add ``idf = ln(n_docs / df)`` to a vocabulary with ``df``, unsmoothed; a word in every message gets 0."""
+    return vocab.withColumn("idf", F.ln(F.lit(float(n_docs)) / F.col("df")))
 
 
-def sparse_rows(rows: DataFrame, key: str = "mail_id") -> DataFrame:
-    """Collapse ``(key, idx, value)`` rows into index and value arrays sorted by idx."""
-    pairs = F.array_sort(F.collect_list(F.struct("idx", F.col("value").cast("double").alias("value"))))
-    return (rows.groupBy(key).agg(pairs.alias("_p"))
-            .select(key, F.col("_p.idx").alias("indices"), F.col("_p.value").alias("values")))
+def vectors(counts: DataFrame, idf_table: DataFrame, key: str = "mail_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Vocabulary words of each message: ``key, *keep, idx, n, tfidf``, with ``tfidf = n * idf`` not normalized."""
+    return (counts.join(idf_table.select("term", "idx", "idf"), "term")
+            .select(key, *keep, "idx", F.col("n").cast("long").alias("n"), (F.col("n") * F.col("idf")).alias("tfidf")))

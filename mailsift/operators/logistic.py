@@ -10,117 +10,58 @@ with no intercept.  The recurrence stops early, far from the optimum, so the
 stopping rule is part of the result; ``pyspark.ml``'s LogisticRegression runs
 to convergence and would give other weights.
 
-Each step is one distributed job: the training rows (checkpointed once to the
-shared folder) are scanned by ``mapInArrow`` with the current weights
-broadcast, every task emits its partial gradient as sparse ``(idx, g)`` rows,
-and an aggregation by ``idx`` sums them.  Only one vocabulary-sized
-vector lives on the driver, never the rows.
+Messages, features and weights stay in tables.  A step joins the weights to
+the features, sums them over each message for its error, and sums the errors
+by word.  The features are dealt out and sorted by message once, so as long
+as Spark finds the weights small enough to broadcast, a step shuffles only
+the partial sums by word.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from mailsift.operators.features import sparse_rows
-
-
-def training_rows(features: DataFrame, labels: DataFrame, key: str = "mail_id") -> DataFrame:
-    """One row per message with a label: ``key, label, indices, values``; empty messages keep empty arrays."""
-    sp = sparse_rows(features, key)
-    return (labels.filter(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"))
-            .join(sp, key, "left")
-            .select(key, "label",
-                    F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices"),
-                    F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values")))
-
-
-def _sigmoid(m: np.ndarray) -> np.ndarray:
-    out = np.empty_like(m)
-    pos = m >= 0
-    out[pos] = 1.0 / (1.0 + np.exp(-m[pos]))
-    e = np.exp(m[~pos])
-    out[~pos] = e / (1.0 + e)
-    return out
-
+import math
 
-def _flat(col) -> tuple[np.ndarray, np.ndarray]:
-    """Values and per-row lengths of an Arrow list column, without per-row conversion."""
-    col = col.combine_chunks() if hasattr(col, "combine_chunks") else col
-    offsets = col.offsets.to_numpy()
-    values = col.flatten().to_numpy(zero_copy_only=False)
-    return values, np.diff(offsets)
-
-
-def _partial_gradient(bw, n_features: int):
-    def run(batches):
-        import pyarrow as pa
-
-        w = bw.value
-        g = np.zeros(n_features)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            idx, lens = _flat(batch.column("indices"))
-            if lens.sum() == 0:
-                continue
-            val, _ = _flat(batch.column("values"))
-            idx = idx.astype(np.int64)
-            row = np.repeat(np.arange(batch.num_rows), lens)
-            margin = np.bincount(row, weights=w[idx] * val, minlength=batch.num_rows)
-            resid = _sigmoid(margin) - batch.column("label").to_numpy(zero_copy_only=False)
-            g += np.bincount(idx, weights=resid[row] * val, minlength=n_features)
-        nz = np.flatnonzero(g)
-        yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(g[nz])], names=["idx", "g"])
-    return run
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: float = 0.01,
-                 max_iter: int = 100, tol: float = 1e-3) -> tuple[np.ndarray, int]:
-    """Run the recurrence on ``training_rows`` output; returns the weights and the steps taken.
+def fit_logistic(features: DataFrame, labels: DataFrame, work_dir: str, key: str = "mail_id", step: float = 0.005,
+                 reg: float = 0.01, max_iter: int = 100, tol: float = 1e-3) -> tuple[DataFrame, int]:
+    """Run the recurrence over ``key, idx, value`` features; returns ``idx, weight`` and the steps taken.
 
-    Messages without features count in the mean (they add no gradient).
+    Messages without a label are left out.  Those without features count in
+    the mean (they add no gradient).  A word that isn't returned weighs 0.
+    Each step's weights are written to a folder of ``work_dir``.
     """
-    spark = rows.sparkSession
-    from mailsift.session import shared_dir
-    shared_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    n = rows.count()
+    spark = features.sparkSession
+    labels = labels.where("label is not null").select(key, F.col("label").cast("double").alias("label"))
+    n = labels.count()
     if n == 0:
         raise ValueError("no training messages")
-    sc = spark.sparkContext
-    w = np.zeros(n_features)
-    steps = 0
-    for t in range(1, max_iter + 1):
-        bw = sc.broadcast(w)
-        parts = rows.mapInArrow(_partial_gradient(bw, n_features), "idx int, g double")
-        total = parts.groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
-        bw.unpersist()
-        grad = np.bincount(total["idx"].to_numpy(dtype=np.int64), weights=total["g"].to_numpy(),
-                           minlength=n_features)
-        if not np.isfinite(grad).all():
-            raise ValueError(f"the gradient of step {t} is not finite; are all labels and features numbers?")
-        eta = step / np.sqrt(t)
-        w_new = w * (1.0 - reg * eta) - eta * (grad / n)
-        steps = t
-        converged = t > 1 and np.linalg.norm(w_new - w) < tol * max(np.linalg.norm(w_new), 1.0)
-        w = w_new
-        if converged:
-            break
-    return w, steps
-
-
-def weights_table(spark, w: np.ndarray, vocab: DataFrame | None = None, steps: int | None = None) -> DataFrame:
-    """The weight vector as rows ``idx, weight`` (with ``term`` and ``steps`` when given)."""
-    pdf = pd.DataFrame({"idx": np.arange(len(w), dtype=np.int32), "weight": w.astype(np.float64)})
-    df = spark.createDataFrame(pdf, "idx int, weight double")
-    if vocab is not None:
-        df = vocab.select("idx", "term").join(df, "idx")
-    if steps is not None:
-        df = df.withColumn("steps", F.lit(int(steps)))
-    return df
+    rows = (features.join(labels, key).select(key, "label", "idx", "value")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key).sortWithinPartitions(key).persist())
+    margin = F.sum(F.col("value") * F.col("weight")).over(Window.partitionBy(key))
+    weights = spark.createDataFrame([], "idx int, weight double")
+    try:
+        for t in range(1, max_iter + 1):
+            eta = step / math.sqrt(t)
+            weighted = rows.join(weights, "idx", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+            error = 1 / (1 + F.exp(-margin)) - F.col("label")
+            change = -eta * (reg * F.first("weight") + F.sum(F.col("value") * F.col("error")) / n)
+            (weighted.withColumn("error", error).groupBy("idx")
+             .agg((F.first("weight") + change).alias("weight"), change.alias("change"))
+             .write.mode("errorifexists").parquet(f"{work_dir}/step={t}"))
+            moved = spark.read.schema("idx int, weight double, change double").parquet(f"{work_dir}/step={t}")
+            size, distance = moved.agg(*[F.sqrt(F.coalesce(F.sum(F.col(c) * F.col(c)), F.lit(0.0)))
+                                         for c in ("weight", "change")]).first()
+            if not math.isfinite(size):
+                raise ValueError(f"the weights of step {t} are not finite; are all labels and features numbers?")
+            weights = moved.select("idx", "weight")
+            if t > 1 and distance < tol * max(size, 1.0):
+                break
+        return weights, t
+    finally:
+        rows.unpersist()
 
 
 def predict_logistic(features: DataFrame, messages: DataFrame, weights: DataFrame,

@@ -68,6 +68,15 @@ def doc_frequency(df: DataFrame, words: str = "words") -> DataFrame:
             .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
 
 
+def term_statistics(df: DataFrame, words: str = "words") -> DataFrame:
+    """Per word, its occurrences ``n`` and the messages that hold it, ``df``, from one pass and one shuffle."""
+    def marked(bag, n: int, df: int):
+        return F.transform(bag, lambda w: F.struct(w.alias("term"), F.lit(n).alias("n"), F.lit(df).alias("df")))
+
+    both = F.concat(marked(F.col(words), 1, 0), marked(F.array_distinct(words), 0, 1))
+    return df.select(F.inline(both)).groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+
+
 def merge_term_counts(*tables: DataFrame) -> DataFrame:
     """Add ``(term, n)`` tables by word, plus one row with null term holding the grand total."""
     if not tables:

@@ -7,15 +7,15 @@ inbox answers one per line in arrival order.  Outputs go under ``out_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import evaluate
 from mailsift.operators.sampling import bernoulli_sample
 from mailsift.operators.split import assign_split
 from mailsift.plans import models
-from mailsift.plans.archive import scoring_corpus
-from mailsift.sources.files import write_answers, write_error_logs
+from mailsift.plans.archive import scoring_corpus, segment_corpus_job
+from mailsift.sources.files import read_labeled_csv, read_unlabeled_csv, write_answers, write_error_logs
 from mailsift.sources.labeled import labeled_mail_scan
 from mailsift.sources.stoplist import stop_list_load
 
@@ -68,11 +68,35 @@ def log_odds_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, stop_word
     return scored.select("mail_id", "split", "score", "prediction")
 
 
+def csv_files_job(spark: SparkSession, train: str, dev: str, test: str, stop_list: str, lexicon: DataFrame,
+                  out_dir: str) -> DataFrame:
+    """Word log-odds over plain files: ``split, line, label, score, prediction`` of every message.
+
+    ``train`` and ``dev`` are CSV files of text and label without a header,
+    ``test`` has a header line and the text first, ``stop_list`` one word a
+    line.  Writes ``report/`` and, in the order of ``test``, ``answers/``.
+    """
+    parts = [read_labeled_csv(spark, train), read_labeled_csv(spark, dev),
+             read_unlabeled_csv(spark, test).select(F.col("position").alias("line"), "text", F.lit(None).cast("int").alias("label"))]
+    mail = None
+    for i, (name, part) in enumerate(zip((*LABELED, "test"), parts)):
+        part = part.select((F.col("line") * len(parts) + i).alias("mail_id"), F.lit(name).alias("split"), "label", "text")
+        mail = part if mail is None else mail.unionByName(part)
+    corpus = segment_corpus_job(mail, lexicon, out_dir)
+    stops = stop_list_load(spark.read.option("lineSep", "\n").text(stop_list), "value")
+    models.log_odds(corpus, stops)[1].write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    scored = (spark.read.parquet(f"{out_dir}/scores").withColumn("line", F.floor(F.col("mail_id") / len(parts)))
+              .select("split", "line", "label", "score", "prediction"))
+    write_report(scored, f"{out_dir}/report", "log_odds")
+    write_answers(scored.filter(F.col("split") == "test"), f"{out_dir}/answers", position="line")
+    return scored
+
+
 def logistic_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
     """TF-IDF logistic regression: ``mail_id, split, margin, prediction``; writes report and answers."""
     spark = raw.sparkSession
     corpus, box = scoring_corpus(raw, inbox, lexicon, out_dir)
-    f = models.build_tfidf(corpus)
+    f = models.build_tfidf(corpus, out_dir=out_dir)
     weights = models.logistic_model(f)
     weights.write.mode("errorifexists").parquet(f"{out_dir}/model/logistic")
     preds = models.logistic_predictions(corpus, f, spark.read.parquet(f"{out_dir}/model/logistic"))
@@ -112,7 +136,7 @@ def stacked_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, out_dir: s
     train = corpus.filter(F.col("split") == "train")
     fit = bernoulli_sample(train, fraction, seeds[0])
     base = bernoulli_sample(fit, base_fraction, seeds[1])
-    f = models.build_tfidf(corpus, fit=fit)
+    f = models.build_tfidf(corpus, fit=fit, out_dir=out_dir)
     nb = models.naive_bayes_predictions(corpus, f, models.naive_bayes_model(f, fit=base))
     lg = models.logistic_predictions(corpus, f, models.logistic_model(f, fit=base))
     st = models.stack(corpus, nb, lg, stacker_fit=fit)

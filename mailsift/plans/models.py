@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from mailsift.operators import features as feat
 from mailsift.operators import logistic, naive_bayes, stacking
 from mailsift.operators.logodds import LogOddsModel, fit_log_odds, score_log_odds
-from mailsift.operators.terms import (corpus_term_counts, doc_frequency, doc_term_counts,
-                                      stopword_filter, with_words)
+from mailsift.operators.terms import doc_term_counts, stopword_filter, term_statistics, with_words
+from mailsift.session import run_dir
 
 KEEP = ("split", "label")
 
@@ -39,43 +39,50 @@ def log_odds(corpus: DataFrame, stop_list: DataFrame, fit: DataFrame | None = No
 
 @dataclass
 class TfidfFeatures:
-    """Vocabulary, IDF and the sparse count and TF-IDF rows of every message."""
+    """Vocabulary with IDF, and the sparse rows of every message."""
 
-    vocab: DataFrame      # term, idx, n
-    idf: DataFrame        # idx, term, df, idf
-    n_fit: int            # messages the IDF was fitted on, empty ones included
-    counts: DataFrame     # mail_id, split, idx, value (bigint)
-    tfidf: DataFrame      # mail_id, split, idx, value (double)
-    fit_ids: DataFrame    # mail_id, label of the messages features were fitted on
+    vocab: DataFrame      # term, idx, n, df, idf
+    rows: DataFrame       # mail_id, split, idx, n (count), tfidf
+    fit_ids: DataFrame    # mail_id, label of the messages that the vocabulary and the IDF were fitted on
 
     @property
-    def size(self) -> int:
-        return self.vocab.count()
+    def counts(self) -> DataFrame:
+        return self.rows.select("mail_id", "split", "idx", F.col("n").alias("value"))
+
+    @property
+    def tfidf(self) -> DataFrame:
+        return self.rows.select("mail_id", "split", "idx", F.col("tfidf").alias("value"))
 
 
-def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int = 3) -> TfidfFeatures:
-    """Count vectors and TF-IDF of every message, vocabulary and IDF fitted on ``fit`` (default: train)."""
-    words = with_words(corpus)
-    dtc = doc_term_counts(words, keep=("split",))
+def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int = 3,
+                out_dir: str | None = None) -> TfidfFeatures:
+    """Counts and TF-IDF of every message, vocabulary and IDF fitted on ``fit`` (default: train; a part of it).
+
+    With ``out_dir`` both tables are written there, the rows by split, and
+    read back: models that read them several times don't count words again.
+    """
     fit_msgs = train_rows(corpus) if fit is None else fit
     fit_ids = fit_msgs.select("mail_id", "label")
-    fit_words = with_words(fit_msgs)
-    vocab = feat.vocabulary(corpus_term_counts(fit_words), min_count).persist()
     n_fit = fit_ids.count()
     if n_fit == 0:
         raise ValueError("no messages to fit the features on")
-    idf_t = feat.idf(vocab, doc_frequency(fit_words), n_fit).persist()
-    counts = feat.count_vectors(dtc, vocab, keep=("split",))
-    return TfidfFeatures(vocab, idf_t, n_fit, counts, feat.tfidf(counts, idf_t, keep=("split",)), fit_ids)
+    vocab = feat.idf(feat.vocabulary(term_statistics(with_words(fit_msgs)), min_count), n_fit)
+    if out_dir:
+        vocab = _stored(vocab, f"{out_dir}/vocabulary")
+    rows = feat.vectors(doc_term_counts(with_words(corpus), keep=("split",)), vocab, keep=("split",))
+    if out_dir:
+        rows = _stored(rows, f"{out_dir}/features", "split")
+    return TfidfFeatures(vocab, rows, fit_ids)
 
 
-def rows_of(features: DataFrame, ids: DataFrame) -> DataFrame:
-    return features.join(ids.select("mail_id"), "mail_id", "left_semi")
+def _stored(df: DataFrame, path: str, *by: str) -> DataFrame:
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def naive_bayes_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    return naive_bayes.fit_naive_bayes(rows_of(f.tfidf, ids), ids, f.vocab)
+    return naive_bayes.fit_naive_bayes(train_rows(f.tfidf), ids, f.vocab)
 
 
 def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFrame) -> DataFrame:
@@ -83,11 +90,11 @@ def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFram
 
 
 def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
-    """Weights ``idx, term, weight, steps`` of the gradient recurrence."""
+    """Weights ``idx, term, weight, steps`` of the gradient recurrence, for the whole vocabulary."""
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    rows = logistic.training_rows(rows_of(f.tfidf, ids), ids)
-    w, steps = logistic.fit_logistic(rows, f.size)
-    return logistic.weights_table(ids.sparkSession, w, f.vocab, steps)
+    weights, steps = logistic.fit_logistic(train_rows(f.tfidf), ids, run_dir(ids.sparkSession, "logistic_steps"))
+    return (f.vocab.select("idx", "term").join(weights, "idx", "left")
+            .select("idx", "term", F.coalesce("weight", F.lit(0.0)).alias("weight"), F.lit(steps).alias("steps")))
 
 
 def logistic_predictions(corpus: DataFrame, f: TfidfFeatures, weights: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import evaluate, features as feat, logodds, sketches, terms
+from mailsift.operators import backtest, evaluate, features as feat, logodds, sketches, terms
+from mailsift.operators.ordering import with_position
 from mailsift.operators.sampling import bernoulli_sample as _bernoulli
 from mailsift.operators.split import assign_split
 from mailsift.plans import models
@@ -19,7 +20,7 @@ from mailsift.sources.tables import read_table
 from mailsift.functions import rules as _rules
 from mailsift.functions.text import han_only as _han_only
 from mailsift.operators import profiles, reputation
-from mailsift.plans import archive, jobs
+from mailsift.plans import archive, jobs, saved
 from mailsift.session import run_dir
 from mailsift.sources import files, inbox as _inbox, labeled
 
@@ -90,6 +91,11 @@ def _seg_features(spark, d):
     return models.build_tfidf(_seg(spark, d))
 
 
+def _stored_features(spark, seg):
+    """Features for models, which read them more than once."""
+    return models.build_tfidf(seg, out_dir=run_dir(spark, "features"))
+
+
 def count_vectors(spark: SparkSession, d: str) -> DataFrame:
     """Vocabulary counts of every message, by vocabulary index."""
     return _seg_features(spark, d).counts.select("mail_id", "split", "idx", "value")
@@ -102,7 +108,7 @@ def tf_modes(spark: SparkSession, d: str) -> DataFrame:
 
 def idf(spark: SparkSession, d: str) -> DataFrame:
     """Unsmoothed inverse document frequency of each vocabulary word over train."""
-    return _seg_features(spark, d).idf.select("idx", "term", "df", "idf")
+    return _seg_features(spark, d).vocab.select("idx", "term", "df", "idf")
 
 
 def tfidf(spark: SparkSession, d: str) -> DataFrame:
@@ -113,12 +119,14 @@ def tfidf(spark: SparkSession, d: str) -> DataFrame:
 def feature_bundle(spark: SparkSession, d: str) -> DataFrame:
     """One row per message: words, count map and TF-IDF map, fitted on train only."""
     seg = _seg(spark, d)
-    f = models.build_tfidf(seg)
-    counts = feat.as_map(f.counts, value_type="bigint").withColumnRenamed("vec", "counts")
-    weights = feat.as_map(f.tfidf, value_type="double").withColumnRenamed("vec", "tfidf")
-    return (terms.with_words(seg).join(counts, "mail_id", "left").join(weights, "mail_id", "left")
+
+    def as_map(value: str):
+        return F.map_from_entries(F.collect_list(F.struct("idx", value))).alias(value)
+
+    maps = models.build_tfidf(seg).rows.groupBy("mail_id").agg(as_map("n"), as_map("tfidf"))
+    return (terms.with_words(seg).join(maps, "mail_id", "left")
             .select("mail_id", "split", "label", "words",
-                    F.coalesce("counts", F.create_map().cast("map<int,bigint>")).alias("counts"),
+                    F.coalesce("n", F.create_map().cast("map<int,bigint>")).alias("counts"),
                     F.coalesce("tfidf", F.create_map().cast("map<int,double>")).alias("tfidf")))
 
 
@@ -223,33 +231,33 @@ def score_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 def naive_bayes_fit(spark: SparkSession, d: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on training TF-IDF: priors and the class x vocabulary grid."""
-    return models.naive_bayes_model(_seg_features(spark, d))
+    return models.naive_bayes_model(_stored_features(spark, _seg(spark, d)))
 
 
 def naive_bayes_predict(spark: SparkSession, d: str) -> DataFrame:
     """Naive Bayes margin and verdict of every message."""
     seg = _seg(spark, d)
-    f = models.build_tfidf(seg)
+    f = _stored_features(spark, seg)
     return models.naive_bayes_predictions(seg, f, models.naive_bayes_model(f)).select(
         "mail_id", "split", "margin", "prediction")
 
 
 def logistic_fit(spark: SparkSession, d: str) -> DataFrame:
     """Logistic regression weights from the early-stopping gradient recurrence, with its step count."""
-    return models.logistic_model(_seg_features(spark, d)).select("idx", "term", "weight", "steps")
+    return models.logistic_model(_stored_features(spark, _seg(spark, d))).select("idx", "term", "weight", "steps")
 
 
 def logistic_predict(spark: SparkSession, d: str) -> DataFrame:
     """Logistic margin and verdict of every message."""
     seg = _seg(spark, d)
-    f = models.build_tfidf(seg)
+    f = _stored_features(spark, seg)
     return models.logistic_predictions(seg, f, models.logistic_model(f)).select(
         "mail_id", "split", "margin", "prediction")
 
 
 def _seg_base_predictions(spark, d):
     seg = _seg(spark, d)
-    f = models.build_tfidf(seg)
+    f = _stored_features(spark, seg)
     nb = models.naive_bayes_predictions(seg, f, models.naive_bayes_model(f))
     lg = models.logistic_predictions(seg, f, models.logistic_model(f))
     return seg, nb, lg
@@ -281,7 +289,7 @@ def gbt_stack_predict(spark: SparkSession, d: str) -> DataFrame:
 def _three_models(spark, d):
     seg = _seg(spark, d)
     _, lo = models.log_odds(seg, _stops(spark, d))
-    f = models.build_tfidf(seg)
+    f = _stored_features(spark, seg)
     nb = models.naive_bayes_predictions(seg, f, models.naive_bayes_model(f))
     lg = models.logistic_predictions(seg, f, models.logistic_model(f))
     cols = ["mail_id", "split", "label", "prediction"]
@@ -591,6 +599,30 @@ def model_save_load(spark: SparkSession, d: str) -> DataFrame:
     return later.read.parquet(path).select("label", "idx", "term", "pi", "theta")
 
 
+def score_saved_models(spark: SparkSession, d: str) -> DataFrame:
+    """Every model fitted and saved once, then the inbox scored in a new session from the saved folder alone."""
+    folder = run_dir(spark, "saved_models")
+    saved.save_models(_raw(spark, d), _lexicon(spark, d), read_table(spark, d, "stop_words"), folder)
+    later = spark.newSession()
+    return saved.score_inbox(later, read_table(later, d, "inbox_mail"), _lexicon(later, d), folder)
+
+
+def floor_cross_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Errors of two floors for words missing from one class, in five folds of train, and the better one."""
+    train = _seg(spark, d).where("split = 'train' and label is not null")
+    shuffled = train.select("mail_id", F.md5(F.concat(F.lit("42:"), F.col("mail_id").cast("string"))).alias("draw"))
+    folds = with_position(shuffled, [F.col("draw"), F.col("mail_id")]).select("mail_id", (F.col("position") % 5).alias("group"))
+    return backtest.choose_floor(terms.stopword_filter(train, _stops(spark, d), out="words").join(folds, "mail_id"))
+
+
+def weekly_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Each week of the archive judged by a log-odds model of all mail received before it."""
+    mail = _valid(spark, d).withColumn("split", backtest.week_start("received_at"))
+    corpus = archive.segment_corpus_job(mail, _lexicon(spark, d), run_dir(spark, "weekly_backtest"))
+    words = terms.stopword_filter(corpus, _stops(spark, d), out="words")
+    return backtest.weekly_backtest(words.withColumn("group", F.col("split").cast("date")))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -637,6 +669,13 @@ def spam_hourly_stream(spark: SparkSession, d: str, out: str | None = None) -> D
                              _lexicon(spark, d), _stops(spark, d))
 
 
+def log_odds_stream_fit(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """The word log-odds kept current as labeled mail streams in, each message counted once."""
+    from mailsift.streaming.model import log_odds_stream_job
+    return log_odds_stream_job(spark, f"{d.rstrip('/')}/raw_mail.parquet", out or run_dir(spark, "log_odds_stream_fit"),
+                               _lexicon(spark, d), _stops(spark, d))
+
+
 def reputation_stream_update(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
     """The relay reputation kept current as training mail streams in, from the stored verdicts."""
     from mailsift.streaming.reputation import reputation_stream_job

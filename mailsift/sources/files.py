@@ -13,8 +13,10 @@ from mailsift.operators.ordering import with_position
 
 # RFC 4180 quoting: fields with commas, quotes or line breaks are quoted and
 # quotes doubled; nothing is trimmed, and the empty string is written as "".
+# Records end with a line feed: left to guess, the reader would take the end of
+# the first line inside a quoted mail, which can be CRLF.
 _CSV_OPTIONS = {
-    "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+    "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
 }
 LABELED_CSV_SCHEMA = "mail_id bigint, text string, label int"
@@ -148,3 +150,15 @@ def read_unlabeled_csv(spark: SparkSession, path: str, header: bool = True) -> D
                      F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
     numbered = with_position(rows, [F.col("_file"), F.col("_row")])
     return numbered.select("position", "text")
+
+
+def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labeled messages from CSV without a header: ``line, text, label``, numbered from 0 in file order.
+
+    A record without exactly two fields, or with a label other than 0 and 1, fails the read.
+    """
+    rows = read_csv(spark, path, "text string, label string", header=False)
+    rows = rows.select("text", "label", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    problem = F.concat(F.lit("a label is neither 0 nor 1: "), F.coalesce("label", F.lit("empty")))
+    label = F.when(F.col("label").isin("0", "1"), F.col("label").cast("int")).otherwise(F.raise_error(problem).cast("int"))
+    return with_position(rows.withColumn("label", label), [F.col("_file"), F.col("_row")], name="line").select("line", "text", "label")
