@@ -16,7 +16,6 @@ from mailsift.operators import features as feat
 from mailsift.operators import logistic, naive_bayes, stacking
 from mailsift.operators.logodds import LogOddsModel, fit_log_odds, score_log_odds
 from mailsift.operators.terms import doc_term_counts, stopword_filter, term_statistics, with_words
-from mailsift.session import run_dir
 
 KEEP = ("split", "label")
 
@@ -92,9 +91,8 @@ def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFram
 def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     """Weights ``idx, term, weight, steps`` of the gradient recurrence, for the whole vocabulary."""
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    weights, steps = logistic.fit_logistic(train_rows(f.tfidf), ids, run_dir(ids.sparkSession, "logistic_steps"))
-    return (f.vocab.select("idx", "term").join(weights, "idx", "left")
-            .select("idx", "term", F.coalesce("weight", F.lit(0.0)).alias("weight"), F.lit(steps).alias("steps")))
+    w, steps = logistic.fit_logistic(logistic.training_rows(train_rows(f.tfidf), ids), f.vocab.count())
+    return logistic.weights_table(ids.sparkSession, w, f.vocab, steps)
 
 
 def logistic_predictions(corpus: DataFrame, f: TfidfFeatures, weights: DataFrame) -> DataFrame:
