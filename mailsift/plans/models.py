@@ -44,6 +44,10 @@ class TfidfFeatures:
     rows: DataFrame       # mail_id, split, idx, n (count), tfidf
     fit_ids: DataFrame    # mail_id, label of the messages that the vocabulary and the IDF were fitted on
 
+    @property
+    def idf(self) -> DataFrame:
+        return self.vocab.select("idx", "term", "df", "idf")
+
     @property
     def counts(self) -> DataFrame:
         return self.rows.select("mail_id", "split", "idx", F.col("n").alias("value"))
