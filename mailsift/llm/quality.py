@@ -8,6 +8,11 @@ determinant.  Concentration steps refit both on the documents nearest so far,
 so that bad documents don't stretch the measure that should reveal them.  A
 document too far away, in Mahalanobis distance, is rejected.
 
+Every language and source has its own fit, whatever its size, as if some
+typical documents of the language were among its own; languages are drawn
+towards all documents in the same way.  Word length counts relative to the
+median of the language, since scripts without spaces have far longer words.
+
 Words end at ASCII white space.  Null text has no words and fails the fixed
 limits, as empty text does.  A null language or source is a group of its own.
 Repeated rows are judged alike.
@@ -15,7 +20,7 @@ Repeated rows are judged alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.storage import stored
@@ -23,10 +28,10 @@ from mailsift.llm.storage import stored
 STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
 #: Least spread of each statistic, so that one line or one sentence said twice stays normal in a group without any.
 LEAST_SPREAD = (0.1, 0.25, 0.1, 0.12)
-#: Words that a text must add before its own rates outweigh those of its group.
+#: Words that a text must add before its own rates outweigh the usual ones.
 PRIOR_WORDS = 100
-#: Groups smaller than this are judged together.
-LEAST_GROUP = 200
+#: Typical documents of the wider group that each group's own are joined by.
+PRIOR_DOCUMENTS = 100
 #: Share of the documents that each concentration step keeps, and the steps.
 CORE, STEPS = 0.75, 4
 #: Squared distance that one in 100,000 normal documents exceeds with four statistics (chi-squared).
@@ -69,21 +74,44 @@ def count_words(docs: DataFrame, window: int = 8) -> DataFrame:
 
 
 def _with_statistics(counted: DataFrame) -> DataFrame:
-    """Add _group and the transformed statistics x0 to x3, each rate drawn towards its group's for short texts."""
-    keys = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(f"_{c}") for c in ("lang", "source")]
-    rows = counted.select("*", *keys)
+    """Add _group and the transformed statistics x0 to x3, each rate drawn towards the usual one for short texts.
+
+    _group holds the keys of language and source; its beginnings name the wider groups.
+    """
+    keys = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in ("lang", "source")]
+    rows = counted.withColumn("_group", F.array(*keys))
     good = rows.where(~F.col("base_failed"))
-    sizes = good.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") >= LEAST_GROUP).select(
-        "_lang", "_source", F.concat_ws("\x1f", "_lang", "_source").alias("_group"))
-    rows = (rows.join(large, ["_lang", "_source"], "left").drop("_lang", "_source")
-            .withColumn("_group", F.coalesce("_group", F.lit(""))))
-    parts = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    rates = rows.where(~F.col("base_failed")).groupBy("_group").agg(
-        *((F.sum(c) / F.sum("n_words")).alias(f"_rate{i}") for i, c in enumerate(parts)))
-    rate = [(F.col(c) + PRIOR_WORDS * F.col(f"_rate{i}")) / (F.col("n_words") + PRIOR_WORDS) for i, c in enumerate(parts)]
-    shaped = [F.log(rate[0]), F.log(rate[1] + 0.01), F.sqrt(rate[2]), F.sqrt(rate[3])]
-    return rows.join(rates, "_group", "left").select(*rows.columns, *(x.alias(f"x{i}") for i, x in enumerate(shaped)))
+    lengths = good.groupBy(F.col("_group")[0].alias("_language")).agg(
+        F.percentile_approx(F.try_divide("word_chars", "n_words"), 0.5, 1000).alias("_length"))
+    parts = ("n_symbols", "n_dup_lines", "n_repeat_words")
+    # Medians, since a few texts full of symbols would make symbols usual in all short ones.
+    rates = good.agg(*(F.percentile_approx(F.try_divide(c, "n_words"), 0.5, 1000).alias(f"_{c}") for c in parts))
+    usual = stored(lengths.crossJoin(rates), "usual-rates")
+    words = F.col("n_words") + PRIOR_WORDS
+    rate = [(F.col(c) + PRIOR_WORDS * F.col(f"_{c}")) / words for c in parts]
+    shaped = [F.log((F.col("word_chars") / F.col("_length") + PRIOR_WORDS) / words), F.log(rate[0] + 0.01), F.sqrt(rate[1]), F.sqrt(rate[2])]
+    return rows.join(usual, F.col("_group")[0] == F.col("_language"), "left").select(
+        *rows.columns, *(x.alias(f"x{i}") for i, x in enumerate(shaped)))
+
+
+def _drawn(own: DataFrame) -> DataFrame:
+    """Join each group's n documents, with centre m_i and covariances c_ij, by typical ones of the next wider group."""
+    p = range(len(STATISTICS))
+    names = [*(f"m{i}" for i in p), *(f"c{i}{j}" for i in p for j in p if i <= j)]
+    wider = out = own.where(F.size("_group") == 0).select("_group", *names)
+    share = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+
+    def mixed(name: str) -> Column:
+        return share * F.col(name) + (1 - share) * F.col(f"_{name}")
+
+    for level in (1, 2):
+        prior = wider.select(F.col("_group").alias("_wider"), *(F.col(c).alias(f"_{c}") for c in names))
+        both = own.where(F.size("_group") == level).join(prior, F.slice("_group", 1, level - 1) == F.col("_wider"))
+        apart = [F.col(f"m{i}") - F.col(f"_m{i}") for i in p]
+        wider = both.select("_group", *(mixed(f"m{i}").alias(f"m{i}") for i in p), *(
+            (mixed(f"c{i}{j}") + share * (1 - share) * apart[i] * apart[j]).alias(f"c{i}{j}") for i in p for j in p if i <= j))
+        out = out.union(wider)
+    return out
 
 
 def _factor(fit: DataFrame) -> DataFrame:
@@ -114,22 +142,26 @@ def _measured(rows: DataFrame, fit: DataFrame) -> DataFrame:
 def _robust_fit(rows: DataFrame) -> DataFrame:
     """Centre and factored scatter of each group, by concentration steps from the medians and quartiles."""
     p = range(len(STATISTICS))
-    quartiles = rows.groupBy("_group").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in p))
-    fit = quartiles.select(
-        "_group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in p),
+    # Each document counts among all, in its language, and in its language and source.
+    levels = F.explode(F.array(*(F.slice("_group", 1, n) for n in range(3))))
+    rows = rows.select(levels.alias("_group"), *(f"x{i}" for i in p))
+    quartiles = rows.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("n"), *(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in p))
+    own = quartiles.select(
+        "_group", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in p),
         *((((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 + LEAST_SPREAD[i] ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
           for i in p for j in p if i <= j))
-    fit = stored(_factor(fit), "outlier-fit")
+    fit = stored(_factor(_drawn(stored(own, "outlier-groups"))), "outlier-fit")
     for _ in range(STEPS):
         measured = _measured(rows, fit)
-        core = measured.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("_cut"))
+        core = stored(measured.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("_cut")), "outlier-core")
         near = measured.join(core, "_group").where("distance <= _cut")
         # The nearest three quarters of normal documents spread 1.49 times less than all of them do.
-        fit = near.groupBy("_group").agg(
-            *(F.avg(f"x{i}").alias(f"m{i}") for i in p),
+        own = near.groupBy("_group").agg(
+            F.count(F.lit(1)).alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in p),
             *((1.49 * F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
               for i in p for j in p if i <= j))
-        fit = stored(_factor(fit), "outlier-fit")
+        fit = stored(_factor(_drawn(stored(own, "outlier-groups"))), "outlier-fit")
     return fit
 
 
@@ -138,7 +170,8 @@ def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: int
 
     Returns doc_id, the counts of ``count_words``, base_failed (fewer than
     ``least_words`` words, or more than ``most_repeated`` per cent of them in
-    repeated runs), distance (squared; null for texts without words) and kept.
+    repeated runs), distance (squared; null where no document of the language
+    and source passes these limits) and kept.
     """
     counted = count_words(docs.select("doc_id", "text", "lang", "source")).drop("text")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))

@@ -100,6 +100,21 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(300))
 
 
+def test_small_groups_are_judged_by_their_own_language(spark):
+    rng = np.random.default_rng(4)
+
+    def text(longest, mark=""):
+        return " ".join("abcdefgh"[k % 8] * k + mark for k in rng.integers(longest // 2, longest, 100))
+
+    # Made-up documents: a common language, three small ones in scripts without spaces, and junk full of symbols.
+    rows = [(text(9), "en", f"s{i % 3}") for i in range(400)] + [(text(9), "de", "s0") for _ in range(40)]
+    rows += [(text(40), "th", "s0") for _ in range(60)] + [(text(60), "lo", f"s{i}") for i in range(5)] + [(text(30), "km", "s1")]
+    clean = len(rows)
+    rows += [(text(9, "$#%&"), "de", "s0"), (text(40, "$#%&"), "th", "s0"), (text(9, "$#%&"), "fr", "s1")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA + ", source string")
+    assert {r.doc_id for r in quality_verdicts(docs).collect() if r.kept} == set(range(clean))
+
+
 def test_quality_of_odd_and_no_rows(odd):
     assert not any(r.kept for r in quality_verdicts(odd).collect())
     assert quality_verdicts(odd.limit(0)).isEmpty()
