@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrow import add_columns
+from mailsift.llm.storage import stored
 
 #: First characters of scripts; each range reaches to the next one.  Those without letters count as other.
 SCRIPT_STARTS = (
@@ -31,8 +32,6 @@ SCRIPT_STARTS = (
 SCRIPTS = tuple(dict.fromkeys(s for _, s in SCRIPT_STARTS))
 
 BUCKETS = 1 << 16
-#: Labelled texts to learn from; of more, so many are drawn by a hash of the text.
-TRAINING_TEXTS = 20_000
 #: What a change of language costs, in natural log likelihood.
 SWITCH = 20.0
 
@@ -80,11 +79,26 @@ class LanguageModel:
     scripts: np.ndarray  # by script and language, 0 where it is in use and a large negative number elsewhere
 
 
-def learn(labelled: DataFrame) -> LanguageModel:
-    """Count the trigrams and scripts of ``labelled`` (text, lang) texts."""
-    known = labelled.where("text is not null and lang is not null").select("text", F.col("lang").cast("string"))
-    share = min(1.0, TRAINING_TEXTS / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+def training_texts(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Up to ``per_language`` distinct texts of each language in ``labelled`` (text, lang): those with the smallest hashes."""
+    known = labelled.where("text is not null and lang is not null").select(
+        "text", F.col("lang").cast("string").alias("lang"), F.shiftrightunsigned(F.xxhash64("text"), 1).alias("_hash"))
+    hashes = stored(known.select("lang", "_hash").distinct(), "text-hashes")
+    sizes = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("_texts"))
+    # Hashes are spread evenly, so the smallest ones lie below this limit and few others do.
+    limit = (per_language + 10 * per_language ** 0.5 + 100) / F.col("_texts") * 2.0 ** 63
+    last = hashes.join(F.broadcast(sizes), "lang").where(F.col("_hash") <= limit).groupBy("lang").agg(
+        F.array_max(F.slice(F.array_sort(F.collect_list("_hash")), 1, per_language)).alias("_last"))
+    return known.join(F.broadcast(last), "lang").where("_hash <= _last").select("text", "lang").distinct()
+
+
+def learn(labelled: DataFrame, per_language: int = 5_000) -> LanguageModel:
+    """Count the trigrams and scripts of ``labelled`` (text, lang) texts.
+
+    Each language is learned from up to ``per_language`` distinct texts, so
+    that rare languages are known however many texts the others have.
+    """
+    drawn = training_texts(labelled, per_language)
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}

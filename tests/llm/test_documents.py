@@ -10,7 +10,7 @@ import pytest
 
 from mailsift.llm import decontamination
 from mailsift.llm.jaccard import near_duplicates
-from mailsift.llm.language import best_path, identify, learn
+from mailsift.llm.language import best_path, identify, learn, training_texts
 from mailsift.llm.packing import Plan, pack_documents, sequence_ids
 from mailsift.llm.quality import quality_verdicts
 from mailsift.llm.queries import tokenizer_file
@@ -175,6 +175,16 @@ def test_mixed_text_gets_a_span_for_each_language(spark):
     assert [r.lang_pred for r in found[3:]] == ["und", "und"]
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    # Made-up texts: many in one language, one of them repeated very often, and three in another.
+    rows = [(f"the cat number {i} sat on the mat", "en") for i in range(3000)] + [("the dog ate the fish", "en")] * 3000
+    docs = spark.createDataFrame(rows + [(f"η γατα {i} καθισε στο χαλι", "el") for i in range(3)], "text string, lang string")
+    drawn = training_texts(docs, 50).collect()
+    assert Counter(r.lang for r in drawn) == {"en": 50, "el": 3} and len(set(drawn)) == 53
+    model = learn(docs, per_language=50)
+    assert [r.lang_pred for r in identify(docs.where("lang = 'el'"), model).collect()] == ["el"] * 3
+
+
 def test_best_path_is_optimal():
     rng = np.random.default_rng(2)
     for _ in range(200):
