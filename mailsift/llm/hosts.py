@@ -4,7 +4,9 @@ A rule names a host, with all its subdomains, and the beginning of a path; of
 the rules that fit a page the longest decides.  Other pages are judged by
 their host.  Trust spreads from the hosts of allowed pages along links, and
 distrust from those of blocked pages against them, each as a personalised
-PageRank; a host that links bring clearly more distrust than trust is blocked.
+PageRank; a host that links bring clearly more distrust than trust is blocked,
+if a fair share of its own links leads to blocked pages, directly or over other
+hosts.  One bad link among many good ones blocks nobody.
 What a host was given at the start doesn't count: a rule for one of its paths
 is no verdict on the others.
 
@@ -33,6 +35,8 @@ class UrlRule:
     path: str
 
 
+#: Share of a host's score that links pass on.
+DAMPING = 0.85
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,18 +66,21 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20, stored_every: int = 5) -> DataFrame:
-    """Personalised PageRank of each kind: columns kind, host, score and received, its part that links brought.
+def _shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Replace weight by its share of the sum over rows with the same ``keys``."""
+    total = rows.groupBy(*keys).agg(F.sum("weight").alias("_total"))
+    return rows.join(total, list(keys)).withColumn("weight", F.col("weight") / F.col("_total")).select(rows.columns)
 
-    ``edges`` has kind, source, target and weight; ``seeds`` has kind, host
-    and a positive weight.  What a host without links holds is not passed on.
+
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = 20, stored_every: int = 5) -> DataFrame:
+    """Spread seeds along edges, each kind by itself: columns kind, host, score and received, its part that links brought.
+
+    ``edges`` has kind, source, target and weight, the share of the source's
+    score that the target is passed; ``seeds`` has kind, host and weight.
+    What a host without links holds is not passed on.
     """
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("_total"))
-    start = stored(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("_total")).alias("score"),
-                                                       F.lit(0.0).alias("received")), "seeds")
-    out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("_out"))
-    edges = stored(edges.join(out, ["kind", "source"]).select(
-        "kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("_out")).alias("share")), "host-links")
+    start = stored(seeds.select("kind", "host", F.col("weight").alias("score"), F.lit(0.0).alias("received")), "seeds")
+    edges = stored(edges.select("kind", F.col("source").alias("host"), "target", F.col("weight").alias("share")), "host-links")
     score = start
     if edges.isEmpty():
         return start
@@ -88,20 +95,29 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     return score
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[UrlRule], ratio: float = 2.0) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[UrlRule], ratio: float = 2.0, least_bad: float = 0.1) -> DataFrame:
     """Judge every page (page_id, url, html): page_id, host, path, rule and verdict.
 
     Where no rule fits, pages of hosts with over ``ratio`` times as much
-    distrust as trust are blocked and all others allowed.
+    distrust as trust are blocked if at least a share of ``least_bad`` of their
+    links to other hosts leads to blocked pages, and all others allowed.  A
+    link counts by the share of blocked pages at its target; links over
+    further hosts count less with each.
     """
     judged = apply_rules(pages.select("page_id", "url", "html"), rules)
-    seeds = judged.where("rule is not null").groupBy(F.col("verdict").alias("kind"), "host").agg(
+    ruled = judged.where("rule is not null").groupBy(F.col("verdict").alias("kind"), "host").agg(
         F.count(F.lit(1)).cast("double").alias("weight"))
-    links = stored(host_links(judged), "links")
-    edges = links.select(F.lit("allow").alias("kind"), "source", "target", "links").union(
-        links.select(F.lit("block"), "target", "source", "links")).withColumnRenamed("links", "weight")
-    scores = spread(edges, seeds).groupBy("host").pivot("kind", ["allow", "block"]).agg(F.first("received"))
-    blocked = scores.where(F.coalesce("block", F.lit(0.0)) > ratio * F.coalesce("allow", F.lit(0.0))).select(
-        "host", F.lit("block").alias("_graph"))
+    bad = judged.groupBy("host").agg(F.avg(F.when(F.col("verdict") == "block", 1.0).otherwise(0.0)).alias("weight"))
+    seeds = _shares(ruled, "kind").union(bad.where("weight > 0").select(F.lit("bad links"), "host", "weight"))
+    links = stored(host_links(judged).withColumnRenamed("links", "weight"), "links")
+    along = _shares(links, "source")
+    edges = along.select(F.lit("allow").alias("kind"), "source", "target", "weight").union(
+        _shares(links, "target").select(F.lit("block"), "target", "source", "weight")).union(
+        along.select(F.lit("bad links"), "target", "source", "weight"))
+    scores = spread(edges, seeds).groupBy("host").pivot("kind", ["allow", "block", "bad links"]).agg(F.first("received"))
+    # What a host receives whose links all lead to blocked pages without further links.
+    all_bad = DAMPING * (1 - DAMPING)
+    blocked = scores.where((F.coalesce("block", F.lit(0.0)) > ratio * F.coalesce("allow", F.lit(0.0)))
+                           & (F.col("bad links") >= least_bad * all_bad)).select("host", F.lit("block").alias("_graph"))
     return judged.drop("html", "url").join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "_graph", F.lit("allow")).alias("verdict"))

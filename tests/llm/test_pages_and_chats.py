@@ -44,6 +44,16 @@ def test_distrust_spreads_to_hosts_that_link_to_blocked_ones(spark):
         7: ("", "", None, "allow"), 8: ("sub.bad.org", "/ok/1", "bad.org/ok/", "allow")}
 
 
+def test_one_bad_link_among_many_blocks_nobody(spark):
+    # Made-up hosts: a list with one bad link among a hundred, a fan that links only to the list, and a farm.
+    link = '<a href="http://{}/x">'.format
+    rows = [(1, "http://bad.org/", ""), (2, "http://list.net/", "".join(link(f"h{i}.net") for i in range(99)) + link("bad.org")),
+            (3, "http://fan.net/", link("list.net")), (4, "http://farm.net/", link("bad.org") + link("h1.net")),
+            (5, "http://helper.net/", link("farm.net"))]
+    found = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), [UrlRule("block", "bad.org", "/")])
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {1, 4, 5}
+
+
 def test_marks_in_texts_survive():
     for text in ("<|end|>", r"<\|end|>", r"<\\|", "<", "|", "<<||>>", ""):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
