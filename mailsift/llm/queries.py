@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.chat import format_conversations, loss_texts, turns_of
 from mailsift.llm.decontamination import mark_benchmark
+from mailsift.llm.fill_in_middle import fill_in_middle, restored
 from mailsift.llm.hosts import UrlRule, judge_pages
 from mailsift.llm.jaccard import near_duplicates
 from mailsift.llm.language import identify, learn
 from mailsift.llm.packing import pack_documents
 from mailsift.llm.quality import quality_verdicts
+from mailsift.llm.resampling import resample
 from mailsift.llm.secrets import find_secrets
 from mailsift.llm.sharding import shard_rows
+from mailsift.llm.token_counts import count_tokens
 from mailsift.llm.warc_zip import read_archives, write_archives
 from mailsift.sources.tables import read_table
 
@@ -130,3 +133,23 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 
     return formatted.select("conv_id", "formatted", "starts", "ends", "loss").mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 1024."""
+    counted = count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in the middle: its parts, and digests of the result and of the text restored from it."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents drawn by their likeness to the benchmark's texts, with the weights of all."""
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
