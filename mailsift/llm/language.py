@@ -5,8 +5,10 @@ leaves the languages that use it; their character trigrams score the word.
 Viterbi's algorithm then labels all words of a text at once, with a penalty
 for each switch, so that single odd words don't break a span.
 
-A null text, or one without a letter, has no spans and the language ``und``.
-Labelled texts with a null language teach nothing.
+A null text, or one without a letter, has no spans and the language ``und``;
+so has every text if no labelled text taught a language.  Labelled texts with
+a null language teach nothing, and repeated ones teach once.  Texts are read
+whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ SWITCH = 20.0
 
 @lru_cache(maxsize=1)
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """For each character up to U+FFFF: whether it is a letter, and its single lower-case form."""
-    known = [chr(i) for i in range(0x10000)]
+    """For each character: whether it is a letter, and its single lower-case form."""
+    known = [chr(i) for i in range(0x110000)]
     lower = [c.lower() for c in known]
     return np.array([c.isalpha() for c in known]), np.array([ord(b if len(b) == 1 else a) for a, b in zip(known, lower)], np.uint32)
 
@@ -59,9 +61,8 @@ def letters_of(texts: list[str]) -> Letters:
     is_letter, lower = _characters()
     codes = np.frombuffer(("\0" + "\0".join(texts) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
     offsets = np.concatenate([[1], np.cumsum([len(t) + 1 for t in texts]) + 1]).astype(np.int64)
-    low = np.minimum(codes, 0xFFFF)
-    letter = is_letter[low] | (codes >= 0x20000)
-    plain = np.where(letter, np.where(codes < 0x10000, lower[low], codes), 0).astype(np.uint32)
+    letter = is_letter[codes]
+    plain = np.where(letter, lower[codes], 0).astype(np.uint32)
     at = np.flatnonzero(letter)
     mixed = plain[at - 1] * np.uint32(0x9E3779B1) + plain[at] * np.uint32(0x85EBCA77) + plain[at + 1] * np.uint32(0xC2B2AE3D)
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
@@ -116,7 +117,7 @@ def learn(labelled: DataFrame, per_language: int = 5_000) -> LanguageModel:
         totals[r["lang"]] = totals.get(r["lang"], 0) + np.frombuffer(r["counts"], np.int64)
     languages = tuple(sorted(totals))
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPTS), 0)))
     counts = np.stack([totals[name] for name in languages], 1).astype(np.float64)
     grams, scripts = counts[:BUCKETS] + 0.5, counts[BUCKETS:]
     used = scripts >= 0.01 * scripts.sum(0)
@@ -146,7 +147,7 @@ def label_texts(model: LanguageModel, texts: list[str], switch: float = SWITCH)
     """Language, its share of the letters, and spans of each text."""
     own = letters_of(texts)
     found: list[tuple[str, float, list[dict]]] = [("und", 0.0, [])] * len(texts)
-    if not len(own.at):
+    if not len(own.at) or not model.languages:
         return found
     scores = np.add.reduceat(model.trigrams[own.trigrams], own.first).astype(np.float64) + model.scripts[own.script]
     sizes = np.diff(np.append(own.first, len(own.at)))

@@ -6,13 +6,15 @@ the trigrams that the rules ask for; intersecting and joining their postings
 leaves a few candidate texts, which the expression then verifies.  A rule
 without mandatory trigrams reads every text.
 
-Null text has no secrets.  Spans are in characters, with an exclusive end.
+Null text has no secrets and stays null.  Spans are in characters, with an
+exclusive end.  Texts are searched whole, however long, and repeated rows each
+on their own.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from re import _parser as parser
 
@@ -91,9 +93,18 @@ def _known(parsed) -> tuple[set[str] | None, list[tuple[frozenset[str], ...]]]:
 
 
 def trigram_queries(pattern: str) -> list[tuple[frozenset[str], ...]]:
-    """Queries over lower-cased text that every match meets, all of them; none if nothing is mandatory."""
-    strings, queries = _known(parser.parse(pattern))
-    return queries + ([q] if strings is not None and (q := _query(strings)) else [])
+    """Queries over lower-cased text that every match meets, all of them; none if nothing is mandatory.
+
+    Trigrams that the index can't hold are not asked for: those beyond ASCII,
+    and in expressions that ignore the case of all letters those with i, k or
+    s, which other letters than their capitals match.
+    """
+    parsed = parser.parse(pattern)
+    strings, queries = _known(parsed)
+    queries = queries + ([q] if strings is not None and (q := _query(strings)) else [])
+    folded = parsed.state.flags & re.IGNORECASE and not parsed.state.flags & re.ASCII
+    indexed = [tuple(frozenset(t for t in grams if t.isascii() and not (folded and set(t) & set("iks"))) for grams in q) for q in queries]
+    return [q for q in indexed if all(q)]
 
 
 class Scanner:
@@ -101,7 +112,7 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = [(i, r, re.compile(r.pattern), trigram_queries(r.pattern)) for i, r in enumerate(rules)]
-        wanted = {t for *_, queries in self.rules for q in queries for s in q for t in s if t.isascii()}
+        wanted = {t for *_, queries in self.rules for q in queries for s in q for t in s}
         self.codes = np.array(sorted(int.from_bytes(t.encode(), "big") for t in wanted), np.int32)
         self.asked = np.zeros(1 << 24, bool)
         self.asked[self.codes] = True
@@ -148,34 +159,43 @@ def _chunks(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     yield chunk
 
 
+def _scanning(rules: tuple[Rule, ...]) -> Callable[[pa.Array], Iterator[tuple[str, list[tuple[str, int, int]]]]]:
+    """A function from a batch of texts to each text with its secrets."""
+    scanner = Scanner(rules)
+
+    def scan(texts: pa.Array) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
+        for chunk in _chunks([t or "" for t in texts.to_pylist()]):
+            yield from zip(chunk, scanner.spans(chunk))
+
+    return scan
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add secrets to ``docs`` (text): an array of kind, start and end."""
+    """Add secrets to ``docs`` (text): an array of kind, start and end; a column of that name is replaced."""
 
     def start():
-        scanner = Scanner(rules)
+        scan = _scanning(rules)
+        return lambda texts: [([{"kind": k, "start": a, "end": b} for k, a, b in own],) for _, own in scan(texts)]
 
-        def rows(texts: pa.Array) -> list[tuple]:
-            known = [t or "" for t in texts.to_pylist()]
-            return [([{"kind": k, "start": a, "end": b} for k, a, b in own],)
-                    for chunk in _chunks(known) for own in scanner.spans(chunk)]
+    return add_columns(docs, "text", "secrets array<struct<kind:string,start:long,end:long>>", start)
 
-        return rows
 
-    return add_columns(docs, "text", "secrets array<struct<kind:string,start:long,end:long>>", start)
+def masked(text: str, secrets: list[tuple[str, int, int]]) -> str:
+    """``text`` with the kind of each secret in its place; one that lies inside another is masked with it."""
+    parts, at = [], 0
+    for kind, start, end in secrets:
+        if end > at:
+            parts += [text[at:start], f"[{kind}]"]
+            at = end
+    return "".join(parts) + text[at:]
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the kind in brackets, like ``[hex]``, in place of each secret.
+    """``docs`` with the kind in brackets, like ``[hex]``, in place of each secret in text; other columns stay."""
 
-    One that lies inside another is masked with it.
-    """
-    found = find_secrets(docs, rules)
-    text = F.aggregate(
-        "secrets",
-        F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")),
-        lambda a, s: F.when(s["end"] <= a["at"], a).otherwise(F.struct(
-            F.concat(a["done"], F.substr("text", (a["at"] + 1).cast("int"), F.greatest(s["start"] - a["at"], F.lit(0)).cast("int")),
-                     F.lit("["), s["kind"], F.lit("]")).alias("done"), s["end"].alias("at"))),
-        lambda a: F.concat(a["done"], F.substr("text", (a["at"] + 1).cast("int"))))
-    masked = F.when(F.size("secrets") > 0, text).otherwise(F.col("text"))
-    return found.withColumn("text", masked).drop("secrets")
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        found = [masked(text, own) for text, own in _scanning(rules)(texts)]
+        return pa.array([m if known else None for m, known in zip(found, texts.is_valid().to_pylist())], pa.string())
+
+    return docs.withColumn("text", mask(F.col("text")))

@@ -36,7 +36,7 @@ MOST_COUNTED = 1_000_000
 MOST_REMEMBERED = 800_000
 
 # The characters that Unicode calls white space; Python's own class has four more.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
 

@@ -49,7 +49,7 @@ def test_token_counts_are_those_of_the_tokenizer(spark, odd, monkeypatch):
 
 def test_pieces_are_encoded_alone_as_in_the_text():
     tokenizer, rng = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), np.random.default_rng(5)
-    letters = list("  \n\t\r\x0b\x1c\x1f\x85\xa0 ᠎ ​ 　ab1'!é日")
+    letters = list("  \n\t\r\x0b\x1c\x1f\x85\xa0\u1680\u180e\u2003\u200b\u2028\u3000ab1'!\u00e9\u65e5")
     for _ in range(5000):
         text = "".join(rng.choice(letters, rng.integers(1, 9)))
         pieces = cut_pieces(text)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from mailsift.llm.language import best_path, identify, learn, training_texts
 from mailsift.llm.packing import Plan, pack_documents, sequence_ids
 from mailsift.llm.quality import quality_verdicts
 from mailsift.llm.queries import tokenizer_file
-from mailsift.llm.secrets import RULES, find_secrets, mask_secrets, trigram_queries
+from mailsift.llm.secrets import RULES, Rule, find_secrets, mask_secrets, trigram_queries
 from mailsift.llm.sharding import permute, row_at, shard_rows
 from tests.conftest import data_root
 
@@ -151,6 +152,31 @@ def test_secret_rules_and_masks(spark):
     assert masked == {1: "é [assign]' token=short [access] [hex] akiab", 2: None, 3: ""}
 
 
+def test_masking_keeps_pace_with_very_many_secrets(spark):
+    # Made-up credentials, 100,000 in one text.
+    text = " ".join(f"token={i:08d}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text, "own")], "doc_id long, text string, secrets string")
+    began = time.monotonic()
+    assert mask_secrets(docs).collect() == [(1, " ".join(["[assign]"] * 100_000), "own")]
+    assert time.monotonic() - began < 20
+
+
+def test_rules_beyond_ascii_and_with_folded_letters_are_found(spark):
+    rules = tuple(Rule(str(i), p) for i, p in enumerate(["clé=[0-9]+", "(?i)kelvin=[0-9]+", "(?i)straße[0-9]+"]))
+    texts = ["x clé=123", "\u212aelvin=5 KELVIN=6", "\u017fTRA\u1e9ee7 clé="]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_secrets(docs, rules).collect():
+        want = sorted((m.start(), m.end()) for rule in rules for m in re.finditer(rule.pattern, r.text))
+        assert want and [(s.start, s.end) for s in r.secrets] == want
+
+
+def test_secrets_match_plain_python(documents):
+    for r in find_secrets(documents).collect():
+        want = [(m.start(), i, m.end()) for i, rule in enumerate(RULES) for m in re.finditer(rule.pattern, r.text or "")
+                if len(m[rule.group]) >= rule.least]
+        assert [(s.kind, s.start, s.end) for s in r.secrets] == [(RULES[i].kind, a, b) for a, i, b in sorted(want)]
+
+
 def test_trigram_queries_hold_for_every_match():
     assert trigram_queries("[0-9a-f]{32,}") == []
     assert trigram_queries("ab(cd|ef)+x?") == [(frozenset({"abc", "bcd"}), frozenset({"abe", "bef"}))] or trigram_queries("AKIA[A-Z]+")
@@ -175,6 +201,13 @@ def test_mixed_text_gets_a_span_for_each_language(spark):
     assert [r.lang_pred for r in found[3:]] == ["und", "und"]
 
 
+def test_every_letter_counts_and_nothing_can_be_learned_from_nothing(spark):
+    docs = spark.createDataFrame([("the cat sat", "en"), ("\U00010330\U00010331\U00010332", None), ("\U000E0041", None)], "text string, lang string")
+    assert [r.lang_pred for r in identify(docs, learn(docs)).collect()] == ["en", "en", "und"]
+    assert [r.lang_pred for r in identify(docs, learn(docs.limit(0))).collect()] == ["und"] * 3
+    assert identify(docs.limit(0), learn(docs.limit(0))).isEmpty()
+
+
 def test_rare_languages_are_learned_from_all_their_texts(spark):
     # Made-up texts: many in one language, one of them repeated very often, and three in another.
     rows = [(f"the cat number {i} sat on the mat", "en") for i in range(3000)] + [("the dog ate the fish", "en")] * 3000
