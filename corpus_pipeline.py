@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Stages run in order, each on everything that the one before kept; its result
-is written as Parquet and read again.  All but the last return documents.
+is written as Parquet and read again.  All but the last return documents,
+with all their columns, whatever these are called.
+
+Null and empty texts don't pass the quality rules.  An empty table gives no
+sequences.  Rows with one id stay or go together.
 """
 
 from __future__ import annotations
@@ -37,15 +41,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = mark_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0").select(docs.columns)
+    # The other columns travel in one, where their names can't meet those of the results.
+    packed = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+    clean = mark_benchmark(packed, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0")
+    return clean.select("text", "document.*").select(docs.columns)
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind, and count their characters anew."""
-    masked = mask_secrets(docs)
-    changed = ~F.col("n_chars").eqNullSafe(F.length("text")) & F.col("text").isNotNull()
-    return masked.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
+    return mask_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
