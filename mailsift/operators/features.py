@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.operators.lookup import lookup
 from mailsift.operators.ordering import with_position
 
 
@@ -40,7 +41,8 @@ def idf(vocab: DataFrame, n_docs: int) -> DataFrame:
 
 def vectors(counts: DataFrame, idf_table: DataFrame, key: str = "mail_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Vocabulary words of each message: ``key, *keep, idx, n, tfidf``, with ``tfidf = n * idf`` not normalized."""
-    return (counts.join(idf_table.select("term", "idx", "idf"), "term")
+    found = lookup(counts, idf_table.select("term", "idx", "idf"), "term", key, idf_table.select("term", F.col("df").alias("n")))
+    return (found.where("idx is not null")
             .select(key, *keep, "idx", F.col("n").cast("long").alias("n"), (F.col("n") * F.col("idf")).alias("tfidf")))
 
 

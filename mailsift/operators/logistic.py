@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.features import sparse_rows
+from mailsift.operators.lookup import lookup
 
 
 def training_rows(features: DataFrame, labels: DataFrame, key: str = "mail_id") -> DataFrame:
@@ -123,10 +124,13 @@ def weights_table(spark, w: np.ndarray, vocab: DataFrame | None = None, steps: i
     return df
 
 
-def predict_logistic(features: DataFrame, messages: DataFrame, weights: DataFrame,
+def predict_logistic(features: DataFrame, messages: DataFrame, weights: DataFrame, counts: DataFrame,
                      key: str = "mail_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """``key, *keep, margin, prediction``: spam iff ``w . x > 0``; no features means margin 0, ham."""
-    sums = (features.join(weights.select("idx", "weight"), "idx")
+    """``key, *keep, margin, prediction``: spam iff ``w . x > 0``; no features means margin 0, ham.
+
+    ``weights`` are read from files; ``counts`` are the vocabulary's ``idx, n``.
+    """
+    sums = (lookup(features, weights.select("idx", "weight"), "idx", key, counts)
             .groupBy(key).agg(F.sum(F.col("value") * F.col("weight")).alias("_m")))
     margin = F.coalesce(F.col("_m"), F.lit(0.0))
     return (messages.select(key, *keep).join(sums, key, "left")

@@ -9,7 +9,8 @@ word's occurrences in each class (a floor, 1e-30, in place of zero)::
 A word unseen in training therefore weighs ln(Nh / Ns), not zero, and an
 empty message scores the prior.  Occurrences are divided by message counts,
 so this is neither multinomial nor Bernoulli naive Bayes.  Fitting is one
-aggregation over the count table; scoring is a join against the weights.
+aggregation over the count table; scoring looks the words up in the weights,
+whose training counts tell which words are frequent.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsift.operators.lookup import lookup
 from mailsift.operators.terms import class_doc_counts, class_term_counts
 from mailsift.sources.files import commit_version, read_version
 
@@ -35,6 +37,12 @@ class LogOddsModel:
     ham_docs: int
     floor: float = DEFAULT_FLOOR
 
+    def weigh(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``weight`` to rows with a ``term``; words that training lacked take the weight of unseen ones."""
+        counts = self.weights.select("term", (F.col("spam_n") + F.col("ham_n")).alias("n"))
+        found = lookup(rows, self.weights.select("term", "weight"), "term", key, counts)
+        return found.withColumn("weight", F.coalesce("weight", F.lit(self.unseen)))
+
     @property
     def prior(self) -> float:
         return math.log(self.spam_docs / self.ham_docs)
@@ -85,16 +93,13 @@ def score_log_odds(df: DataFrame, model: LogOddsModel, words: str = "words",
     """``key, *keep, score, prediction`` for every row of ``df``, empty messages included.
 
     Each message's distinct words are formed inside its row (every
-    occurrence with ``tf_weighted``); the weights are joined on the word (AQE
-    broadcasts them when small) and the per-message sum needs one partially
-    aggregated shuffle.  Empty messages keep one row with a null word.
+    occurrence with ``tf_weighted``), and the per-message sum needs one
+    partially aggregated shuffle.  Empty messages keep one row with a null word.
     """
     bag = F.col(words) if tf_weighted else F.array_distinct(words)
     rows = df.select(key, *keep, F.explode_outer(bag).alias("term"))
-    joined = rows.join(model.weights.select("term", "weight"), "term", "left")
-    w = F.coalesce(F.col("weight"), F.lit(model.unseen))
-    contrib = F.when(F.col("term").isNull(), F.lit(0.0)).otherwise(w)
-    scored = (joined.groupBy(key, *keep).agg(F.sum(contrib).alias("_sum"))
+    contrib = F.when(F.col("term").isNull(), F.lit(0.0)).otherwise(F.col("weight"))
+    scored = (model.weigh(rows, key).groupBy(key, *keep).agg(F.sum(contrib).alias("_sum"))
               .withColumn("score", F.lit(model.prior) + F.col("_sum")))
     return scored.select(key, *keep, "score", decide(F.col("score")).alias("prediction"))
 
@@ -106,10 +111,8 @@ def top_spam_words(df: DataFrame, model: LogOddsModel, words: str = "words",
     Ranked by weight rounded to 9 places (descending), then term.
     """
     rows = df.select(key, F.explode(F.array_distinct(words)).alias("term"))
-    w = (rows.join(model.weights.select("term", "weight"), "term", "left")
-         .withColumn("weight", F.coalesce(F.col("weight"), F.lit(model.unseen))))
     order = Window.partitionBy(key).orderBy(F.round("weight", 9).desc(), F.col("term"))
-    return (w.withColumn("rank", F.row_number().over(order))
+    return (model.weigh(rows, key).withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k)
             .select(key, F.col("rank").cast("int").alias("rank"), "term", "weight"))
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.operators.lookup import lookup
+
 
 def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
                     key: str = "mail_id", smoothing: float = 1.0) -> DataFrame:
@@ -45,19 +47,25 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
                     "term", F.ln(pi).alias("pi"), theta.alias("theta")))
 
 
-def predict_naive_bayes(features: DataFrame, messages: DataFrame, model: DataFrame,
-                        key: str = "mail_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def class_weights(model: DataFrame) -> DataFrame:
+    """The model with one row for each word: ``idx, t0, t1``."""
+    return model.groupBy("idx").agg(F.sum(F.when(F.col("label") == 0, F.col("theta"))).alias("t0"),
+                                    F.sum(F.when(F.col("label") == 1, F.col("theta"))).alias("t1"))
+
+
+def predict_naive_bayes(features: DataFrame, messages: DataFrame, model: DataFrame, weights: DataFrame,
+                        counts: DataFrame, key: str = "mail_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """``key, *keep, margin, prediction`` for every message.
 
+    ``weights`` are the ``class_weights`` of ``model``, read from files, and
+    ``counts`` the vocabulary's ``idx, n``.
+
     Spam iff score(1) > score(0) after rounding both to 9 places, so ties are
     ham; a message without vocabulary words takes the class with the larger prior.
     """
     pis = {int(r["label"]): float(r["pi"]) for r in
            model.groupBy("label").agg(F.first("pi").alias("pi")).collect()}
-    thetas = (model.groupBy("idx")
-              .agg(F.sum(F.when(F.col("label") == 0, F.col("theta"))).alias("t0"),
-                   F.sum(F.when(F.col("label") == 1, F.col("theta"))).alias("t1")))
-    sums = (features.join(thetas, "idx")
+    sums = (lookup(features, weights, "idx", key, counts)
             .groupBy(key).agg(F.sum(F.col("value") * F.col("t0")).alias("x0"),
                               F.sum(F.col("value") * F.col("t1")).alias("x1")))
     s0 = F.lit(pis[0]) + F.coalesce(F.col("x0"), F.lit(0.0))

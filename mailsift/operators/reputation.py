@@ -2,9 +2,8 @@
 
 Relays are the first bracketed address of a message's headers.  Fitting is a
 ``groupBy(ip)`` whose ``max_by`` is partially aggregated on the map side, so
-the bulk relay (a tenth of all mail) is reduced before the shuffle.  Lookups
-are left joins on ``ip``; AQE broadcasts the table when small and splits the
-bulk relay's partition when it is not.
+the bulk relay (a tenth of all mail) is reduced before the shuffle.  Verdicts
+are looked up so that its mail stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.rules import relay_ip
+from mailsift.operators.lookup import lookup
 
 
 def with_relay(df: DataFrame, text: str = "text", out: str = "ip") -> DataFrame:
@@ -38,9 +38,12 @@ def fit_reputation(train: DataFrame) -> DataFrame:
 
 
 def reputation_verdict(messages: DataFrame, reputation: DataFrame, out: str = "verdict") -> DataFrame:
-    """Add ``out``: the relay's stored label (0 ham, 1 spam), or -1 when missing or unknown."""
+    """Add ``out``: the relay's stored label (0 ham, 1 spam), or -1 when missing or unknown.
+
+    ``reputation`` is best read from files.
+    """
     rep = reputation.select("ip", F.col("label").alias("_rep"))
-    return (messages.join(rep, "ip", "left")
+    return (lookup(messages, rep, "ip", "mail_id")
             .withColumn(out, F.coalesce(F.col("_rep"), F.lit(-1)).cast("int")).drop("_rep"))
 
 

@@ -16,6 +16,8 @@ from mailsift.operators import features as feat
 from mailsift.operators import logistic, naive_bayes, stacking
 from mailsift.operators.logodds import LogOddsModel, fit_log_odds, score_log_odds
 from mailsift.operators.terms import doc_term_counts, stopword_filter, term_statistics, with_words
+from mailsift.session import run_dir
+from mailsift.sources.files import stored
 
 KEEP = ("split", "label")
 
@@ -26,13 +28,14 @@ def train_rows(corpus: DataFrame) -> DataFrame:
 
 def log_odds(corpus: DataFrame, stop_list: DataFrame, fit: DataFrame | None = None,
              tf_weighted: bool = False) -> tuple[LogOddsModel, DataFrame]:
-    """Fit the log-odds model on stop-filtered words and score every message.
+    """Fit the log-odds model on stop-filtered words, store its weights and score every message.
 
     Returns the model and ``mail_id, split, label, score, prediction``.
     """
     filtered = stopword_filter(corpus, stop_list, tokens="tokens", out="lo_words")
     base = filtered if fit is None else filtered.join(fit.select("mail_id"), "mail_id", "left_semi")
     model = fit_log_odds(train_rows(base), words="lo_words")
+    model.weights = stored(model.weights, f"{run_dir(corpus.sparkSession, 'log_odds')}/weights")
     return model, score_log_odds(filtered, model, words="lo_words", keep=KEEP, tf_weighted=tf_weighted)
 
 
@@ -71,25 +74,21 @@ def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int
         raise ValueError("no messages to fit the features on")
     vocab = feat.idf(feat.vocabulary(term_statistics(with_words(fit_msgs)), min_count), n_fit)
     if out_dir:
-        vocab = _stored(vocab, f"{out_dir}/vocabulary")
+        vocab = stored(vocab, f"{out_dir}/vocabulary")
     rows = feat.vectors(doc_term_counts(with_words(corpus), keep=("split",)), vocab, keep=("split",))
     if out_dir:
-        rows = _stored(rows, f"{out_dir}/features", "split")
+        rows = stored(rows, f"{out_dir}/features", "split")
     return TfidfFeatures(vocab, rows, fit_ids)
 
 
-def _stored(df: DataFrame, path: str, *by: str) -> DataFrame:
-    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
-
-
 def naive_bayes_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
     return naive_bayes.fit_naive_bayes(train_rows(f.tfidf), ids, f.vocab)
 
 
 def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFrame) -> DataFrame:
-    return naive_bayes.predict_naive_bayes(f.tfidf, corpus, model, keep=KEEP)
+    weights = stored(naive_bayes.class_weights(model), f"{run_dir(corpus.sparkSession, 'naive_bayes')}/weights")
+    return naive_bayes.predict_naive_bayes(f.tfidf, corpus, model, weights, f.vocab.select("idx", "n"), keep=KEEP)
 
 
 def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
@@ -100,7 +99,7 @@ def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
 
 
 def logistic_predictions(corpus: DataFrame, f: TfidfFeatures, weights: DataFrame) -> DataFrame:
-    return logistic.predict_logistic(f.tfidf, corpus, weights, keep=KEEP)
+    return logistic.predict_logistic(f.tfidf, corpus, weights, f.vocab.select("idx", "n"), keep=KEEP)
 
 
 @dataclass

@@ -15,7 +15,7 @@ from mailsift.operators.terms import doc_term_counts, stopword_filter, with_word
 from mailsift.plans import models
 from mailsift.plans.archive import segment_corpus_job, segment_inbox_job, split_archive
 from mailsift.session import run_dir
-from mailsift.sources.files import committed_versions, written
+from mailsift.sources.files import committed_versions, stored, written
 from mailsift.sources.stoplist import stop_list_load
 
 TABLES = ("stop_words", "vocabulary", "naive_bayes", "logistic", "stacker")
@@ -49,8 +49,11 @@ def score_inbox(spark: SparkSession, inbox: DataFrame, lexicon: DataFrame, model
     words = stopword_filter(mail, stops, out="lo_words")
     log_odds = score_log_odds(words, load_log_odds(spark, f"{model_dir}/log_odds"), words="lo_words")
     rows = features.vectors(doc_term_counts(with_words(mail)), vocab).select("mail_id", "idx", F.col("tfidf").alias("value"))
-    stacked = stacking.stack_predictions(("bayes", naive_bayes.predict_naive_bayes(rows, mail, bayes)),
-                                         ("logistic", logistic.predict_logistic(rows, mail, weights)))
+    counts = vocab.select("idx", "n")
+    thetas = stored(naive_bayes.class_weights(bayes), f"{run_dir(spark, 'score_inbox')}/naive_bayes")
+    stacked = stacking.stack_predictions(
+        ("bayes", naive_bayes.predict_naive_bayes(rows, mail, bayes, thetas, counts)),
+        ("logistic", logistic.predict_logistic(rows, mail, weights, counts)))
     final = stacking.apply_stacker(stacked, decisions).withColumnRenamed("prediction", "stacked")
     return (log_odds.withColumnRenamed("prediction", "log_odds").join(final, "mail_id")
             .select("mail_id", "score", "log_odds", "bayes", "logistic", "stacked"))

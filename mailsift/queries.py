@@ -443,7 +443,7 @@ def qq_report_job(spark: SparkSession, d: str) -> DataFrame:
 def _reputation_from_train(spark, d):
     split = _rule_split(spark, d)
     rep = reputation.fit_reputation(split.filter(F.col("split") == "train"))
-    return split, rep
+    return split, files.stored(rep, f"{run_dir(spark, 'relays')}/learned")
 
 
 def ip_reputation_fit(spark: SparkSession, d: str) -> DataFrame:
@@ -504,7 +504,7 @@ def inbox_rule_verdicts(spark: SparkSession, d: str) -> DataFrame:
     """QQ flag and updated relay verdict of every distinct inbox message."""
     box = (reputation.with_relay(_inbox.first_arrivals(read_table(spark, d, "inbox_mail")))
            .select("mail_id", "ip", _rules.qq_loose("text").alias("qq")))
-    merged = _merged_reputation(spark, d)
+    merged = files.stored(_merged_reputation(spark, d), f"{run_dir(spark, 'relays')}/merged")
     return reputation.reputation_verdict(box, merged, "relay_verdict").select("mail_id", "ip", "qq", "relay_verdict")
 
 

@@ -92,6 +92,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def stored(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, partitioned ``by`` columns, and read it back."""
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def written(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has finished."""
     fs, root, jvm = _fs(spark, path)
