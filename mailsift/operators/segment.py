@@ -5,6 +5,10 @@ are lexicon terms (score ``ln(freq / F)``) or single characters (``ln(1 / F)``);
 the cut with the largest total wins, and among totals equal to within 1e-12
 the one whose first differing piece is longer.
 
+Words that the lexicon lacks fall apart into single characters.  With a table
+of cut marks, neighbouring single characters are put together again into the
+most probable words, unless all of them together are a lexicon term.
+
 The lexicon is a dictionary that people maintain, so it doesn't grow with the
 mail.  It is packed into a few sorted arrays (about 20 bytes a term) and
 broadcast once.  Each Arrow batch is then cut as a whole: all terms at all
@@ -23,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.operators.cut_marks import CutMarks, pack_cut_marks, word_starts
+
 TIE = 1e-12
 #: Texts are cut together up to so many characters, which bounds the memory of a task.
 CHUNK_CHARACTERS = 500_000
@@ -87,7 +93,25 @@ def _term_scores(codes: np.ndarray, lexicon: Lexicon) -> list[np.ndarray]:
     return scores
 
 
-def _piece_starts(codes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+def _joined(codes: np.ndarray, begins: np.ndarray, scores: list[np.ndarray], marks: CutMarks) -> np.ndarray:
+    """``begins`` with the words that cut marks find among neighbouring single characters."""
+    begins = begins.copy()
+    alone = begins & np.append(begins[1:], True) & (codes != GAP)
+    change = np.diff(np.concatenate([[0], alone.astype(np.int8), [0]]))
+    starts = np.flatnonzero(change == 1)
+    sizes = np.flatnonzero(change == -1) - starts
+    unknown = sizes > 1
+    for length, score in enumerate(scores[1:], 2):
+        unknown &= (sizes != length) | (score[starts] == -np.inf)
+    starts, sizes = starts[unknown], sizes[unknown]
+    inside = np.zeros(len(codes) + 1, np.int8)
+    inside[starts], inside[starts + sizes] = 1, -1
+    begins[np.cumsum(inside[:-1]) > 0] = False
+    begins[word_starts(codes, starts, sizes, marks)] = True
+    return begins
+
+
+def _piece_starts(codes: np.ndarray, lexicon: Lexicon, marks: CutMarks | None = None) -> np.ndarray:
     """Where the pieces of the best cut begin."""
     n = len(codes)
     scores = _term_scores(codes, lexicon)
@@ -117,16 +141,16 @@ def _piece_starts(codes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
         at = at + step[at]
         going = at < ends
         at, ends = at[going], ends[going]
-    return np.flatnonzero(begins)
+    return np.flatnonzero(_joined(codes, begins, scores, marks) if marks else begins)
 
 
-def _cut_chunk(texts: list[str], lexicon: Lexicon) -> pa.ListArray:
+def _cut_chunk(texts: list[str], lexicon: Lexicon, marks: CutMarks | None) -> pa.ListArray:
     codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
     gaps = np.cumsum([len(t) + 1 for t in texts]) - 1
     codes[gaps] = GAP
     width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
     width[gaps] = 0
-    begins = _piece_starts(codes, lexicon)
+    begins = _piece_starts(codes, lexicon, marks)
     begins = begins[codes[begins] != GAP]
     byte = np.concatenate([[0], np.cumsum(width)])
     pieces = pa.StringArray.from_buffers(
@@ -135,7 +159,7 @@ def _cut_chunk(texts: list[str], lexicon: Lexicon) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(rows), pieces)
 
 
-def cut_texts(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+def cut_texts(texts: pa.Array, lexicon: Lexicon, marks: CutMarks | None = None) -> pa.Array:
     """The pieces of each text; none for null and empty ones."""
     done = [pa.array([], pa.list_(pa.string()))]
     chunk, size = [], 0
@@ -143,20 +167,20 @@ def cut_texts(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         chunk.append(text.as_py() or "")
         size += len(chunk[-1])
         if size >= CHUNK_CHARACTERS:
-            done.append(_cut_chunk(chunk, lexicon))
+            done.append(_cut_chunk(chunk, lexicon, marks))
             chunk, size = [], 0
     if chunk:
-        done.append(_cut_chunk(chunk, lexicon))
+        done.append(_cut_chunk(chunk, lexicon, marks))
     return pa.concat_arrays(done)
 
 
 class Segmenter:
-    """A lexicon packed and broadcast once, to cut any number of tables."""
+    """A lexicon, and cut marks if given, packed and broadcast once, to cut any number of tables."""
 
-    def __init__(self, lexicon: DataFrame):
+    def __init__(self, lexicon: DataFrame, marks: DataFrame | None = None):
         known = lexicon.select("term", F.col("freq").cast("double").alias("freq")).where("freq > 0").toPandas()
         packed = pack_lexicon(known["term"].tolist(), known["freq"].to_numpy())
-        self.packed = lexicon.sparkSession.sparkContext.broadcast(packed)
+        self.packed = lexicon.sparkSession.sparkContext.broadcast((packed, pack_cut_marks(marks) if marks else None))
 
     def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id") -> DataFrame:
         """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list).
@@ -169,13 +193,13 @@ class Segmenter:
 
         @F.arrow_udf("array<string>")
         def cut(texts: pa.Array) -> pa.Array:
-            return cut_texts(texts, packed.value)
+            return cut_texts(texts, *packed.value)
 
         dealt = df.withColumn("_deal", F.xxhash64(key)).hint("rebalance", "_deal").drop("_deal")
         return dealt.withColumn(out, cut(F.col(text)))
 
 
 def segment(df: DataFrame, lexicon: DataFrame, text: str = "han_text", out: str = "tokens",
-            key: str = "mail_id") -> DataFrame:
-    """Add ``out``, the best cut of column ``text`` against ``lexicon`` (``term, freq``)."""
-    return Segmenter(lexicon).apply(df, text, out, key)
+            key: str = "mail_id", marks: DataFrame | None = None) -> DataFrame:
+    """Add ``out``, the best cut of column ``text`` against ``lexicon`` (``term, freq``), with ``marks`` for other words."""
+    return Segmenter(lexicon, marks).apply(df, text, out, key)

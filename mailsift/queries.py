@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import backtest, evaluate, features as feat, logodds, sketches, terms
+from mailsift.operators import segment as segmentation
+from mailsift.operators.cut_marks import fit_cut_marks
 from mailsift.operators.ordering import with_position
 from mailsift.operators.sampling import bernoulli_sample as _bernoulli
+from mailsift.operators.segment_quality import compare_cuts
 from mailsift.operators.split import assign_split
 from mailsift.plans import models
 from mailsift.sources.stoplist import stop_list_load as _stop_list_load
@@ -526,8 +529,25 @@ def _lexicon(spark, d):
 def segment_words(spark: SparkSession, d: str) -> DataFrame:
     """Each valid message's Han-only text cut into lexicon words along the most probable path."""
     han = _valid(spark, d).select("mail_id", _han_only("text").alias("han_text"))
-    from mailsift.operators.segment import segment
-    return segment(han, _lexicon(spark, d), text="han_text").select("mail_id", "tokens")
+    return segmentation.segment(han, _lexicon(spark, d), text="han_text").select("mail_id", "tokens")
+
+
+def segment_unknown_words(spark: SparkSession, d: str) -> DataFrame:
+    """Each valid message's Han-only text cut into words, those that the lexicon lacks found by given cut marks."""
+    han = _valid(spark, d).select("mail_id", _han_only("text").alias("han_text"))
+    return segmentation.segment(han, _lexicon(spark, d), text="han_text", marks=read_table(spark, d, "cut_marks")).select("mail_id", "tokens")
+
+
+def cut_marks_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Chances of each character's place in a word, learned from the segmented corpus, for words the lexicon lacks."""
+    return fit_cut_marks(_seg(spark, d).where("split = 'train'"))
+
+
+def segmentation_quality(spark: SparkSession, d: str) -> DataFrame:
+    """How many true words of held-out mail the segmenter finds: by lexicon alone, with given and with learned cut marks."""
+    seg = _seg(spark, d)
+    marks = {"lexicon": None, "given": read_table(spark, d, "cut_marks"), "learned": fit_cut_marks(seg.where("split = 'train'"))}
+    return compare_cuts(seg.where("split <> 'train'"), _lexicon(spark, d), marks)
 
 
 def segment_corpus(spark: SparkSession, d: str) -> DataFrame:
