@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.logodds import DEFAULT_FLOOR, decide
+from mailsift.operators.lookup import lookup
+from mailsift.session import run_dir
+from mailsift.sources.files import stored
 
 
 def _seen(column: str, earlier: bool, *by: str) -> Column:
@@ -33,25 +36,26 @@ def held_out_predictions(mail: DataFrame, words: str = "words", earlier: bool =
     """Verdicts of every message by the model of its group, one row for each of ``floors``.
 
     ``mail`` holds ``key, group, label, words`` with labels 0 and 1.  Returns
-    ``key, group, label, spam_docs, ham_docs, floor, prediction``; groups
-    whose training mail lacks a class are left out.
+    ``key, group, label, spam_docs, ham_docs, floor, score, prediction``;
+    groups whose training mail lacks a class are left out.
     """
     sizes = class_sizes(mail, earlier).where("spam_docs > 0 and ham_docs > 0")
     counts = (mail.select("group", "label", F.explode(words).alias("term")).groupBy("term", "group")
               .agg(F.count_if(F.col("label") == 1).alias("spam"), F.count_if(F.col("label") == 0).alias("ham"))
-              .select("term", "group", *[_seen(c, earlier, "term").alias(f"{c}_n") for c in ("spam", "ham")]))
+              .select(F.struct("term", "group").alias("word"), "group", (F.col("spam") + F.col("ham")).alias("n"), *[_seen(c, earlier, "term").alias(f"{c}_n") for c in ("spam", "ham")]))
 
     def rate(n: str, docs: str, floor: float) -> Column:
         return F.ln(F.when(F.col(n) > 0, F.col(n).cast("double")).otherwise(F.lit(floor)) / F.col(docs))
 
     weights = counts.join(F.broadcast(sizes), "group").select(
-        "term", "group", *[(rate("spam_n", "spam_docs", f) - rate("ham_n", "ham_docs", f)).alias(f"w{i}")
+        "word", "n", *[(rate("spam_n", "spam_docs", f) - rate("ham_n", "ham_docs", f)).alias(f"w{i}")
                            for i, f in enumerate(floors)])
-    sums = (mail.select(key, "group", F.explode(F.array_distinct(words)).alias("term"))
-            .join(weights, ["term", "group"]).groupBy(key).agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(len(floors))]))
+    weights = stored(weights, f"{run_dir(mail.sparkSession, 'held_out')}/weights")
+    held = mail.select(key, "group", F.explode(F.array_distinct(words)).alias("term")).select(key, F.struct("term", "group").alias("word"))
+    sums = (lookup(held, weights.drop("n"), "word", key, weights.select("word", "n")).groupBy(key).agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(len(floors))]))
     prior = F.ln(F.col("spam_docs") / F.col("ham_docs"))
-    verdicts = F.array(*[F.struct(F.lit(f).alias("floor"), decide(prior + F.coalesce(f"w{i}", F.lit(0.0))).alias("prediction"))
-                         for i, f in enumerate(floors)])
+    scores = [prior + F.coalesce(f"w{i}", F.lit(0.0)) for i in range(len(floors))]
+    verdicts = F.array(*[F.struct(F.lit(f).alias("floor"), s.alias("score"), decide(s).alias("prediction")) for f, s in zip(floors, scores)])
     return (mail.select(key, "group", "label").join(F.broadcast(sizes), "group").join(sums, key, "left")
             .select(key, "group", "label", "spam_docs", "ham_docs", F.inline(verdicts)))
 
@@ -63,14 +67,33 @@ def error_counts() -> list[Column]:
             F.count_if((F.col("label") == 1) & (F.col("prediction") == 0)).alias("false_neg")]
 
 
+def _need_both_classes(mail: DataFrame) -> None:
+    lacking = class_sizes(mail).where("spam_docs = 0 or ham_docs = 0").first()
+    if lacking:
+        raise ValueError(f"the messages outside fold {lacking['group']} lack a class")
+
+
+def text_fold(text: str, folds: int = 5) -> Column:
+    """The fold of a text, by its MD5: identical texts share a fold, whatever their ids and labels."""
+    return (F.conv(F.substring(F.md5(F.col(text)), 1, 8), 16, 10).cast("long") % folds).cast("int")
+
+
+def audit_labels(mail: DataFrame, words: str = "words", key: str = "mail_id") -> DataFrame:
+    """``key, fold, label, score`` of the messages whose label a model of the other folds contradicts.
+
+    ``mail`` holds ``key, group, label, words``, with the ``text_fold`` in ``group``.
+    """
+    _need_both_classes(mail)
+    judged = held_out_predictions(mail, words, key=key).where("prediction <> label")
+    return judged.select(key, F.col("group").cast("int").alias("fold"), "label", (F.round("score", 6) + F.lit(0.0)).alias("score"))
+
+
 def choose_floor(mail: DataFrame, powers: tuple[int, ...] = (-30, -5), words: str = "words") -> DataFrame:
     """``floor_power, fold, n, false_pos, false_neg, chosen`` for each power of ten and each fold in ``group``.
 
     The floor with the fewest errors over all folds is chosen; of equals, the smallest.
     """
-    lacking = class_sizes(mail).where("spam_docs = 0 or ham_docs = 0").first()
-    if lacking:
-        raise ValueError(f"the messages outside fold {lacking['group']} lack a class")
+    _need_both_classes(mail)
     floors = {10.0 ** p: p for p in powers}
     judged = held_out_predictions(mail, words, floors=tuple(floors))
     power = F.create_map(*[F.lit(v) for pair in floors.items() for v in pair])[F.col("floor")]

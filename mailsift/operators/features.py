@@ -44,10 +44,3 @@ def vectors(counts: DataFrame, idf_table: DataFrame, key: str = "mail_id", keep:
     found = lookup(counts, idf_table.select("term", "idx", "idf"), "term", key, idf_table.select("term", F.col("df").alias("n")))
     return (found.where("idx is not null")
             .select(key, *keep, "idx", F.col("n").cast("long").alias("n"), (F.col("n") * F.col("idf")).alias("tfidf")))
-
-
-def sparse_rows(rows: DataFrame, key: str = "mail_id") -> DataFrame:
-    """Collapse ``(key, idx, value)`` rows into index and value arrays sorted by idx."""
-    pairs = F.array_sort(F.collect_list(F.struct("idx", F.col("value").cast("double").alias("value"))))
-    return (rows.groupBy(key).agg(pairs.alias("_p"))
-            .select(key, F.col("_p.idx").alias("indices"), F.col("_p.value").alias("values")))

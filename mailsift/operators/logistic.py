@@ -10,118 +10,160 @@ with no intercept.  The recurrence stops early, far from the optimum, so the
 stopping rule is part of the result; ``pyspark.ml``'s LogisticRegression runs
 to convergence and would give other weights.
 
-Each step is one distributed job: the training rows (checkpointed once to the
-shared folder) are scanned by ``mapInArrow`` with the current weights
-broadcast, every task emits its partial gradient as sparse ``(idx, g)`` rows,
-and an aggregation by ``idx`` sums them.  Only one vocabulary-sized
-vector lives on the driver, never the rows.
+The features of the training messages are stored once as a grid of cells, one
+for each block of features and block of messages.  A step joins the cells
+with the blocks of weights for their share of the margins, sums these by
+message, joins the cells with the residuals for their share of the gradient,
+and sums these by feature.  A task holds a few blocks at a time, and the
+driver only the two sums of the stopping rule, however large the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mailsift.operators.features import sparse_rows
 from mailsift.operators.lookup import lookup
+from mailsift.operators.ordering import with_position
+from mailsift.session import run_dir
+from mailsift.sources.files import stored
 
+#: Features and messages in a block.
+FEATURES, MESSAGES = 16_384, 4_096
+#: A block's vector of doubles: a share of its sum, or with ``own`` what it had before.
+VECTORS = "block long, own boolean, vector binary"
 
-def training_rows(features: DataFrame, labels: DataFrame, key: str = "mail_id") -> DataFrame:
-    """One row per message with a label: ``key, label, indices, values``; empty messages keep empty arrays."""
-    sp = sparse_rows(features, key)
-    return (labels.filter(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"))
-            .join(sp, key, "left")
-            .select(key, "label",
-                    F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices"),
-                    F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values")))
+Batches = Iterator[pa.RecordBatch]
 
 
-def _sigmoid(m: np.ndarray) -> np.ndarray:
-    out = np.empty_like(m)
-    pos = m >= 0
-    out[pos] = 1.0 / (1.0 + np.exp(-m[pos]))
-    e = np.exp(m[~pos])
-    out[~pos] = e / (1.0 + e)
-    return out
+def training_grid(features: DataFrame, labels: DataFrame, path: str, key: str = "mail_id") -> tuple[DataFrame, DataFrame, int]:
+    """The cells, the label vectors and the number of the messages with a label, stored under ``path``.
+
+    ``features`` holds ``key, idx, value`` and ``labels`` one ``key, label``
+    row a message; those without features count too.
+    """
+    known = labels.where(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"))
+    numbered = with_position(known, [F.col(key)], "_at")
+    entry = F.struct((F.col("_at") % MESSAGES).cast("int").alias("row"), (F.col("idx") % FEATURES).cast("int").alias("column"),
+                     F.col("value").cast("double").alias("value"))
+    cells = (features.select(key, "idx", "value").join(numbered.select(key, "_at"), key)
+             .groupBy(F.floor(F.col("idx") / FEATURES).alias("feature_block"), F.floor(F.col("_at") / MESSAGES).alias("message_block"))
+             .agg(F.collect_list(entry).alias("e"))
+             .select("feature_block", "message_block", F.col("e.row").alias("rows"), F.col("e.column").alias("columns"), F.col("e.value").alias("values")))
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = [np.array(v.values, np.float64).tobytes() for v in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array([True] * len(vectors)), pa.array(vectors, pa.binary())], names=["block", "own", "vector"])
 
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("_at", "label"))), lambda x: x["label"])
+    targets = numbered.groupBy(F.floor(F.col("_at") / MESSAGES).alias("block")).agg(in_order.alias("labels"))
+    return stored(cells, f"{path}/cells"), stored(targets.mapInArrow(pack, VECTORS), f"{path}/labels"), numbered.count()
 
-def _flat(col) -> tuple[np.ndarray, np.ndarray]:
-    """Values and per-row lengths of an Arrow list column, without per-row conversion."""
-    col = col.combine_chunks() if hasattr(col, "combine_chunks") else col
-    offsets = col.offsets.to_numpy()
-    values = col.flatten().to_numpy(zero_copy_only=False)
-    return values, np.diff(offsets)
 
+def _sigmoid(m: np.ndarray) -> np.ndarray:
+    e = np.exp(-np.abs(m))
+    return np.where(m >= 0, 1.0, e) / (1.0 + e)
 
-def _partial_gradient(bw, n_features: int):
-    def run(batches):
-        import pyarrow as pa
 
-        w = bw.value
-        g = np.zeros(n_features)
+def _shares(to: str, size: int) -> Callable[[Batches], Batches]:
+    """For each cell, its product with the vector that it was joined with, a vector of ``size`` for the block ``to``."""
+
+    def run(batches: Batches) -> Batches:
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            idx, lens = _flat(batch.column("indices"))
-            if lens.sum() == 0:
-                continue
-            val, _ = _flat(batch.column("values"))
-            idx = idx.astype(np.int64)
-            row = np.repeat(np.arange(batch.num_rows), lens)
-            margin = np.bincount(row, weights=w[idx] * val, minlength=batch.num_rows)
-            resid = _sigmoid(margin) - batch.column("label").to_numpy(zero_copy_only=False)
-            g += np.bincount(idx, weights=resid[row] * val, minlength=n_features)
-        nz = np.flatnonzero(g)
-        yield pa.RecordBatch.from_arrays([pa.array(nz.astype(np.int32)), pa.array(g[nz])], names=["idx", "g"])
+            part = {n: batch.column(n) for n in batch.schema.names}
+            take, give = ("columns", "rows") if to == "message_block" else ("rows", "columns")
+            for i in range(batch.num_rows):
+                vector = np.frombuffer(part["vector"][i].as_buffer())
+                at, into, values = (np.asarray(part[c][i].values) for c in (take, give, "values"))
+                share = np.bincount(into, vector[at] * values, size)
+                yield pa.record_batch([part[to].slice(i, 1), pa.array([False]), pa.array([share.tobytes()], pa.binary())], names=["block", "own", "vector"])
+
+    return run
+
+
+def _sums(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's own vector and the sum of its shares, from rows in the order of blocks."""
+    block, own, total = None, np.zeros(0), np.zeros(1)
+    for batch in batches:
+        for b, is_own, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            if b != block:
+                if block is not None:
+                    yield block, own, np.broadcast_to(total, max(len(own), len(total)))[:len(own)]
+                block, total = b, np.zeros(1)
+            value = np.frombuffer(vector.as_buffer())
+            if is_own:
+                own = value
+            else:
+                total = total + value
+    if block is not None:
+        yield block, own, np.broadcast_to(total, max(len(own), len(total)))[:len(own)]
+
+
+def _residuals(batches: Batches) -> Batches:
+    for block, labels, margins in _sums(batches):
+        residual = (_sigmoid(margins) - labels).tobytes()
+        yield pa.record_batch([pa.array([block]), pa.array([residual], pa.binary())], names=["message_block", "vector"])
+
+
+def _descend(eta: float, reg: float, n: int) -> Callable[[Batches], Batches]:
+    """One step of each block of weights, with the squared lengths of its move and of its weights."""
+
+    def run(batches: Batches) -> Batches:
+        for block, w, gradient in _sums(batches):
+            new = w * (1.0 - reg * eta) - eta * (gradient / n)
+            yield pa.record_batch([pa.array([block]), pa.array([new.tobytes()], pa.binary()), pa.array([((new - w) ** 2).sum()]), pa.array([(new ** 2).sum()])],
+                                  names=["feature_block", "vector", "moved", "length"])
+
     return run
 
 
-def fit_logistic(rows: DataFrame, n_features: int, step: float = 0.005, reg: float = 0.01,
-                 max_iter: int = 100, tol: float = 1e-3) -> tuple[np.ndarray, int]:
-    """Run the recurrence on ``training_rows`` output; returns the weights and the steps taken.
+def _in_order(vectors: DataFrame) -> DataFrame:
+    return vectors.repartition("block").sortWithinPartitions("block")
+
+
+def fit_logistic(features: DataFrame, labels: DataFrame, n_features: int, step: float = 0.005, reg: float = 0.01,
+                 max_iter: int = 100, tol: float = 1e-3, key: str = "mail_id") -> tuple[DataFrame, int]:
+    """Run the recurrence on training messages; returns the weights ``idx, weight`` and the steps taken.
 
     Messages without features count in the mean (they add no gradient).
     """
-    spark = rows.sparkSession
-    from mailsift.session import shared_dir
-    shared_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    n = rows.count()
+    spark = features.sparkSession
+    path = run_dir(spark, "logistic")
+    cells, targets, n = training_grid(features, labels, path, key)
     if n == 0:
         raise ValueError("no training messages")
-    sc = spark.sparkContext
-    w = np.zeros(n_features)
-    steps = 0
-    for t in range(1, max_iter + 1):
-        bw = sc.broadcast(w)
-        parts = rows.mapInArrow(_partial_gradient(bw, n_features), "idx int, g double")
-        total = parts.groupBy("idx").agg(F.sum("g").alias("g")).toPandas()
-        bw.unpersist()
-        grad = np.bincount(total["idx"].to_numpy(dtype=np.int64), weights=total["g"].to_numpy(),
-                           minlength=n_features)
-        if not np.isfinite(grad).all():
+    zeros = F.unhex(F.repeat(F.lit("00"), F.lit(8 * FEATURES)))
+    weights = spark.range(math.ceil(n_features / FEATURES)).select(F.col("id").alias("feature_block"), zeros.alias("vector"))
+    t = 0
+    while t < max_iter:
+        t += 1
+        margins = cells.join(weights.select("feature_block", "vector"), "feature_block").mapInArrow(_shares("message_block", MESSAGES), VECTORS)
+        residuals = _in_order(margins.union(targets)).mapInArrow(_residuals, "message_block long, vector binary")
+        gradient = cells.join(residuals, "message_block").mapInArrow(_shares("feature_block", FEATURES), VECTORS)
+        own = weights.select("feature_block", F.lit(True), "vector")
+        moved = _in_order(gradient.union(own)).mapInArrow(
+            _descend(step / math.sqrt(t), reg, n), "feature_block long, vector binary, moved double, length double")
+        seen = Observation()
+        weights = stored(moved.observe(seen, F.sum("moved").alias("moved"), F.sum("length").alias("length")), f"{path}/weights-{t}")
+        change, length = (math.sqrt(seen.get[c] or 0.0) for c in ("moved", "length"))
+        if not math.isfinite(length):
             raise ValueError(f"the gradient of step {t} is not finite; are all labels and features numbers?")
-        eta = step / np.sqrt(t)
-        w_new = w * (1.0 - reg * eta) - eta * (grad / n)
-        steps = t
-        converged = t > 1 and np.linalg.norm(w_new - w) < tol * max(np.linalg.norm(w_new), 1.0)
-        w = w_new
-        if converged:
+        if t > 1 and change < tol * max(length, 1.0):
             break
-    return w, steps
-
-
-def weights_table(spark, w: np.ndarray, vocab: DataFrame | None = None, steps: int | None = None) -> DataFrame:
-    """The weight vector as rows ``idx, weight`` (with ``term`` and ``steps`` when given)."""
-    pdf = pd.DataFrame({"idx": np.arange(len(w), dtype=np.int32), "weight": w.astype(np.float64)})
-    df = spark.createDataFrame(pdf, "idx int, weight double")
-    if vocab is not None:
-        df = vocab.select("idx", "term").join(df, "idx")
-    if steps is not None:
-        df = df.withColumn("steps", F.lit(int(steps)))
-    return df
+
+    def unpack(batches: Batches) -> Batches:
+        for batch in batches:
+            for block, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
+                w = np.frombuffer(vector.as_buffer())[:n_features - block * FEATURES]
+                yield pa.record_batch([pa.array(np.arange(len(w), dtype=np.int32) + np.int32(block * FEATURES)), pa.array(w)], names=["idx", "weight"])
+
+    return weights.select("feature_block", "vector").mapInArrow(unpack, "idx int, weight double"), t
 
 
 def predict_logistic(features: DataFrame, messages: DataFrame, weights: DataFrame, counts: DataFrame,

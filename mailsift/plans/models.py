@@ -94,8 +94,9 @@ def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFram
 def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     """Weights ``idx, term, weight, steps`` of the gradient recurrence, for the whole vocabulary."""
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    w, steps = logistic.fit_logistic(logistic.training_rows(train_rows(f.tfidf), ids), f.vocab.count())
-    return logistic.weights_table(ids.sparkSession, w, f.vocab, steps)
+    weights, steps = logistic.fit_logistic(train_rows(f.tfidf), ids, f.vocab.count())
+    table = f.vocab.select("idx", "term").join(weights, "idx").withColumn("steps", F.lit(steps))
+    return stored(table, f"{run_dir(ids.sparkSession, 'logistic')}/weights")
 
 
 def logistic_predictions(corpus: DataFrame, f: TfidfFeatures, weights: DataFrame) -> DataFrame:

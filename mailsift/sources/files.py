@@ -6,10 +6,11 @@ in a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
 
-from mailsift.operators.ordering import with_position
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # RFC 4180 quoting: fields with commas, quotes or line breaks are quoted and
 # quotes doubled; nothing is trimmed, and the empty string is written as "".
@@ -61,13 +62,25 @@ def write_answers(verdicts: DataFrame, path: str, position: str = "position",
     ordered.select("value").write.mode("errorifexists").text(path)
 
 
+def with_line(scan: DataFrame, name: str = "line") -> DataFrame:
+    """Add ``name``, the 0-based number of each row over the files in name order, to rows just read from files.
+
+    The rows of each file part are counted first; a row's number is then its
+    place in the part plus the rows before the part, so nothing is sorted or
+    shuffled but one row for each part.
+    """
+    placed = scan.select("*", F.input_file_name().alias("_file"), F.input_file_block_start().alias("_start"),
+                         F.monotonically_increasing_id().alias("_row"))
+    parts = placed.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_file", "_start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), ["_file", "_start"])
+    return numbered.select((F.col("_row") + F.col("_offset")).alias(name), *scan.columns)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files back as ``line, value``: 0-based line numbers over the files in name order."""
-    raw = (spark.read.text(path)
-           .select(F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"),
-                   F.col("value")))
-    numbered = with_position(raw, [F.col("_file"), F.col("_row")], name="line")
-    return numbered.select("line", "value")
+    return with_line(spark.read.text(path))
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -118,18 +131,42 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def _moved(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a new folder to ``target`` in one step, unless another writer has made that one."""
+    fs, source_path, jvm = _fs(spark, source)
+    target_path = jvm.org.apache.hadoop.fs.Path(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(source_path), fs.makeQualified(target_path), no_options)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" not in e.java_exception.getClass().getName():
+            raise
+        return False
+    # A local file system may put the folder into one that appeared meanwhile.
+    inside = jvm.org.apache.hadoop.fs.Path(target_path, source_path.getName())
+    return not (fs.exists(inside) and fs.rename(inside, source_path))
+
+
 def commit_version(df: DataFrame, table: str, version: int | None = None) -> int:
     """Write ``df`` as the next version of a versioned Parquet table and return its number.
 
-    The version becomes visible all at once: readers take the newest version
-    with a ``_SUCCESS`` marker, which the output committer writes last.
-    Rewriting an existing version number (a replayed streaming batch) replaces it.
+    The version becomes visible all at once: the rows are written to a folder
+    of their own, which is then renamed.  If another writer took the number
+    first, the next one is tried, so writers at work together each get theirs.
+
+    A given ``version`` (of a replayed streaming batch, which has one writer)
+    replaces that version; its ``_SUCCESS`` marker, written last, shows it to readers.
     """
-    spark = df.sparkSession
-    if version is None:
-        done = committed_versions(spark, table)
-        version = (done[-1] + 1) if done else 0
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version:010d}")
+    spark, table = df.sparkSession, table.rstrip("/")
+    if version is not None:
+        df.write.mode("overwrite").parquet(f"{table}/v={version:010d}")
+        return version
+    new = f"{table}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(new)
+    version = max(committed_versions(spark, table), default=-1) + 1
+    while not _moved(spark, new, f"{table}/v={version:010d}"):
+        version += 1
     return version
 
 
@@ -144,18 +181,10 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
 
 
 def read_unlabeled_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Messages to score from CSV: the first field as ``text`` with its 0-based ``position`` in file order.
-
-    Files are taken in name order and rows in their order within a file (a
-    multi-line CSV file is read by one task, so its row ids keep that order).
-    """
+    """Messages to score from CSV: the first field as ``text`` with its 0-based ``position`` over the files in name order."""
     df = (spark.read.options(**_CSV_OPTIONS).option("header", str(header).lower())
           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
-    first = df.columns[0]
-    rows = df.select(F.coalesce(F.col(f"`{first}`"), F.lit("")).alias("text"),
-                     F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
-    numbered = with_position(rows, [F.col("_file"), F.col("_row")])
-    return numbered.select("position", "text")
+    return with_line(df.select(F.coalesce(F.col(f"`{df.columns[0]}`"), F.lit("")).alias("text")), "position")
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -163,8 +192,7 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A record without exactly two fields, or with a label other than 0 and 1, fails the read.
     """
-    rows = read_csv(spark, path, "text string, label string", header=False)
-    rows = rows.select("text", "label", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    rows = with_line(read_csv(spark, path, "text string, label string", header=False))
     problem = F.concat(F.lit("a label is neither 0 nor 1: "), F.coalesce("label", F.lit("empty")))
     label = F.when(F.col("label").isin("0", "1"), F.col("label").cast("int")).otherwise(F.raise_error(problem).cast("int"))
-    return with_position(rows.withColumn("label", label), [F.col("_file"), F.col("_row")], name="line").select("line", "text", "label")
+    return rows.withColumn("label", label)
