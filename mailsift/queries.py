@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import backtest, evaluate, features as feat, logodds, sketches, terms
+from mailsift.operators import backtest, calibration, evaluate, features as feat, logodds, sketches, terms
 from mailsift.operators import segment as segmentation
 from mailsift.operators.cut_marks import fit_cut_marks
 from mailsift.operators.ordering import with_position
@@ -23,7 +23,7 @@ from mailsift.sources.tables import read_table
 from mailsift.functions import rules as _rules
 from mailsift.functions.text import han_only as _han_only
 from mailsift.operators import profiles, reputation
-from mailsift.plans import archive, jobs, saved
+from mailsift.plans import archive, jobs, saved, weekly
 from mailsift.session import run_dir
 from mailsift.sources import files, inbox as _inbox, labeled
 
@@ -643,6 +643,33 @@ def weekly_backtest(spark: SparkSession, d: str) -> DataFrame:
     return backtest.weekly_backtest(words.withColumn("group", F.col("split").cast("date")))
 
 
+def label_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Archive messages whose label contradicts a model that saw neither them nor their identical copies."""
+    mail = _valid(spark, d).withColumn("split", backtest.text_fold("text"))
+    corpus = archive.segment_corpus_job(mail, _lexicon(spark, d), run_dir(spark, "label_audit"))
+    words = terms.stopword_filter(corpus, _stops(spark, d), out="words")
+    return backtest.audit_labels(words.withColumn("group", F.col("split").cast("int")))
+
+
+def weekly_inbox_verdicts(spark: SparkSession, d: str) -> DataFrame:
+    """Every inbox message judged by the log-odds model saved on the Monday before it arrived."""
+    out, lexicon, stops = run_dir(spark, "weekly_models"), _lexicon(spark, d), _stops(spark, d)
+    mail = archive.segment_corpus_job(_valid(spark, d).withColumn("split", backtest.week_start("received_at")), lexicon, out)
+    box = archive.segment_inbox_job(read_table(spark, d, "inbox_mail"), lexicon, out)
+    return weekly.judge_by_week(
+        terms.stopword_filter(box, stops, out="words").withColumn("version", backtest.week_start("arrived_at")),
+        terms.stopword_filter(mail, stops, out="words").withColumn("week", F.col("split").cast("date")), f"{out}/models")
+
+
+def inbox_probabilities(spark: SparkSession, d: str) -> DataFrame:
+    """The log-odds score of every inbox message and the probability of spam that such scores had on dev."""
+    out = run_dir(spark, "inbox_probabilities")
+    jobs.log_odds_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d), read_table(spark, d, "stop_words"), out)
+    scored = spark.read.parquet(f"{out}/scores").withColumn("score", F.round("score", 6) + F.lit(0.0))
+    learned = calibration.fit_calibration(scored.where("split = 'dev'"))
+    return learned.transform(scored.where("split = 'test'")).select("mail_id", "score", "probability")
+
+
 # ---------------------------------------------------------------- streams
 
 
