@@ -19,7 +19,7 @@ side by side, from their last character to their first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,8 +41,8 @@ class Lexicon:
     """Terms as a tree of characters, one pair of arrays per depth.
 
     A node is its place in its depth's sorted keys; a key joins the parent's
-    place and the character.  The second array holds the log-probability of
-    the term that ends at the node, or minus infinity.
+    place and the character.  The second array holds the value (for cuts, the
+    log-probability) of the term that ends at the node, or minus infinity.
     """
 
     depths: list[tuple[np.ndarray, np.ndarray]]
@@ -55,7 +55,11 @@ def pack_lexicon(terms: Sequence[str], freqs: Sequence[float]) -> Lexicon:
     total = freqs.sum()
     if not total > 0:
         raise ValueError("the lexicon is empty")
-    scores = np.log(freqs / total)
+    return pack_terms(terms, np.log(freqs / total), float(-np.log(total)))
+
+
+def pack_terms(terms: Sequence[str], values: np.ndarray, unknown: float) -> Lexicon:
+    """Pack terms with any values; ``unknown`` is that of a single character that is no term."""
     codes = np.frombuffer("".join(terms).encode("utf-32-le"), np.uint32).astype(np.int64)
     lengths = np.array([len(t) for t in terms], np.int64)
     first = np.cumsum(lengths) - lengths
@@ -66,14 +70,14 @@ def pack_lexicon(terms: Sequence[str], freqs: Sequence[float]) -> Lexicon:
         keys, node = np.unique(node << 21 | codes[first[at] + len(depths)], return_inverse=True)
         last = lengths[at] == len(depths) + 1
         ending = np.full(len(keys), -np.inf)
-        ending[node[last]] = scores[at[last]]
+        ending[node[last]] = values[at[last]]
         depths.append((keys, ending))
         at, node = at[~last], node[~last]
-    return Lexicon(depths, float(-np.log(total)))
+    return Lexicon(depths, unknown)
 
 
-def _term_scores(codes: np.ndarray, lexicon: Lexicon) -> list[np.ndarray]:
-    """For each length from 1, the score of the piece of that length that starts at each place."""
+def term_values(codes: np.ndarray, lexicon: Lexicon) -> list[np.ndarray]:
+    """For each length from 1, the value of the piece of that length that starts at each place."""
     n = len(codes)
     scores = [np.full(n, lexicon.unknown)]
     at, node = np.arange(n), np.zeros(n, np.int64)
@@ -93,6 +97,17 @@ def _term_scores(codes: np.ndarray, lexicon: Lexicon) -> list[np.ndarray]:
     return scores
 
 
+def _stretch_starts(scores: list[np.ndarray]) -> np.ndarray:
+    """The places that no term reaches across; every cut has a piece that begins there."""
+    n = len(scores[0])
+    crossed = np.zeros(n + 1, np.int64)
+    for length, score in enumerate(scores[1:], 2):
+        at = np.flatnonzero(score > -np.inf)
+        crossed[at + 1] += 1
+        crossed[at + length] -= 1
+    return np.flatnonzero(np.cumsum(crossed[:n]) == 0)
+
+
 def _joined(codes: np.ndarray, begins: np.ndarray, scores: list[np.ndarray], marks: CutMarks) -> np.ndarray:
     """``begins`` with the words that cut marks find among neighbouring single characters."""
     begins = begins.copy()
@@ -114,13 +129,8 @@ def _joined(codes: np.ndarray, begins: np.ndarray, scores: list[np.ndarray], mar
 def _piece_starts(codes: np.ndarray, lexicon: Lexicon, marks: CutMarks | None = None) -> np.ndarray:
     """Where the pieces of the best cut begin."""
     n = len(codes)
-    scores = _term_scores(codes, lexicon)
-    crossed = np.zeros(n + 1, np.int64)
-    for length, score in enumerate(scores[1:], 2):
-        at = np.flatnonzero(score > -np.inf)
-        crossed[at + 1] += 1
-        crossed[at + length] -= 1
-    starts = np.flatnonzero(np.cumsum(crossed[:n]) == 0)
+    scores = term_values(codes, lexicon)
+    starts = _stretch_starts(scores)
     ends = np.append(starts[1:], n)
 
     best, step = np.zeros(n), np.ones(n, np.int64)
@@ -144,13 +154,13 @@ def _piece_starts(codes: np.ndarray, lexicon: Lexicon, marks: CutMarks | None =
     return np.flatnonzero(_joined(codes, begins, scores, marks) if marks else begins)
 
 
-def _cut_chunk(texts: list[str], lexicon: Lexicon, marks: CutMarks | None) -> pa.ListArray:
+def _cut_chunk(texts: list[str], starts: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
     codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
     gaps = np.cumsum([len(t) + 1 for t in texts]) - 1
     codes[gaps] = GAP
     width = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
     width[gaps] = 0
-    begins = _piece_starts(codes, lexicon, marks)
+    begins = starts(codes)
     begins = begins[codes[begins] != GAP]
     byte = np.concatenate([[0], np.cumsum(width)])
     pieces = pa.StringArray.from_buffers(
@@ -161,19 +171,33 @@ def _cut_chunk(texts: list[str], lexicon: Lexicon, marks: CutMarks | None) -> pa
 
 def cut_texts(texts: pa.Array, lexicon: Lexicon, marks: CutMarks | None = None) -> pa.Array:
     """The pieces of each text; none for null and empty ones."""
+    return _cut(texts, lambda codes: _piece_starts(codes, lexicon, marks))
+
+
+def cut_stretches(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """Each text cut only where no term of the lexicon reaches across."""
+    return _cut(texts, lambda codes: _stretch_starts(term_values(codes, lexicon)))
+
+
+def _cut(texts: pa.Array, starts: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
     done = [pa.array([], pa.list_(pa.string()))]
     chunk, size = [], 0
     for text in texts:
         chunk.append(text.as_py() or "")
         size += len(chunk[-1])
         if size >= CHUNK_CHARACTERS:
-            done.append(_cut_chunk(chunk, lexicon, marks))
+            done.append(_cut_chunk(chunk, starts))
             chunk, size = [], 0
     if chunk:
-        done.append(_cut_chunk(chunk, lexicon, marks))
+        done.append(_cut_chunk(chunk, starts))
     return pa.concat_arrays(done)
 
 
+def dealt_out(df: DataFrame, key: str) -> DataFrame:
+    """The rows in partitions of like size, by a hash of ``key``."""
+    return df.withColumn("_deal", F.xxhash64(key)).hint("rebalance", "_deal").drop("_deal")
+
+
 class Segmenter:
     """A lexicon, and cut marks if given, packed and broadcast once, to cut any number of tables."""
 
@@ -195,8 +219,7 @@ class Segmenter:
         def cut(texts: pa.Array) -> pa.Array:
             return cut_texts(texts, *packed.value)
 
-        dealt = df.withColumn("_deal", F.xxhash64(key)).hint("rebalance", "_deal").drop("_deal")
-        return dealt.withColumn(out, cut(F.col(text)))
+        return dealt_out(df, key).withColumn(out, cut(F.col(text)))
 
 
 def segment(df: DataFrame, lexicon: DataFrame, text: str = "han_text", out: str = "tokens",

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from mailsift.functions.hashing import md5_bucket, seeded_md5
 
 BUCKET_HEX_DIGITS = 4
+SPLIT_SEED = 42
 
 
-def split_threshold(messages: DataFrame, seed: int = 42, train_share: float = 0.8, key: str = "mail_id",
+def split_threshold(messages: DataFrame, seed: int = SPLIT_SEED, train_share: float = 0.8, key: str = "mail_id",
                     digits: int = BUCKET_HEX_DIGITS):
     """The (hash, key) of the last 'train' row in seeded-MD5 order, or None when train is empty.
 
@@ -46,7 +47,7 @@ def split_threshold(messages: DataFrame, seed: int = 42, train_share: float = 0.
     return (last["_h"], last["_k"]), n, k
 
 
-def assign_split(messages: DataFrame, seed: int = 42, train_share: float = 0.8,
+def assign_split(messages: DataFrame, seed: int = SPLIT_SEED, train_share: float = 0.8,
                  key: str = "mail_id") -> DataFrame:
     """Add ``split``: the first ``floor(train_share * n)`` rows in seeded-MD5 order are 'train'.
 

@@ -7,19 +7,25 @@ inbox answers one per line in arrival order.  Outputs go under ``out_dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.functions.hashing import seeded_md5
 from mailsift.operators import evaluate
+from mailsift.operators.logodds import decide
+from mailsift.operators.ordering import with_position
 from mailsift.operators.sampling import bernoulli_sample
-from mailsift.operators.split import assign_split
+from mailsift.operators.split import SPLIT_SEED, assign_split
 from mailsift.plans import models
 from mailsift.plans.archive import scoring_corpus, segment_corpus_job
-from mailsift.sources.files import read_labeled_csv, read_unlabeled_csv, write_answers, write_error_logs
+from mailsift.sources.files import read_labeled_csv, read_unlabeled_csv, stored, write_answers, write_error_logs
 from mailsift.sources.labeled import labeled_mail_scan
 from mailsift.sources.stoplist import stop_list_load
 
 LABELED = ("train", "dev")
+VERDICTS = ("bayes", "logistic", "prediction")
 
 
 def _labeled(df: DataFrame) -> DataFrame:
@@ -140,15 +146,49 @@ def stacked_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, out_dir: s
     nb = models.naive_bayes_predictions(corpus, f, models.naive_bayes_model(f, fit=base))
     lg = models.logistic_predictions(corpus, f, models.logistic_model(f, fit=base))
     st = models.stack(corpus, nb, lg, stacker_fit=fit)
-    final = st.final.select("mail_id", "split", "label", "bayes", "logistic", "prediction")
-    final.write.mode("errorifexists").parquet(f"{out_dir}/scores")
-    final = spark.read.parquet(f"{out_dir}/scores")
     # Train accuracy is reported over the messages the features were fitted on.
-    in_fit = final.join(fit.select("mail_id"), "mail_id", "left_semi")
+    return _finish_stack(st.final.select("mail_id", "split", "label", *VERDICTS), fit, box, out_dir).select("mail_id", "split", *VERDICTS)
+
+
+def _finish_stack(final: DataFrame, reported_train: DataFrame, box: DataFrame, out_dir: str) -> DataFrame:
+    """Store the verdicts of a stack, report all three models and write the answers; returns the verdicts read back."""
+    final = stored(final, f"{out_dir}/scores")
+    in_fit = final.join(reported_train.select("mail_id"), "mail_id", "left_semi")
     reported = in_fit.unionByName(final.filter(F.col("split") == "dev"))
-    for name in ("bayes", "logistic", "prediction"):
+    for name in VERDICTS:
         label = {"prediction": "stacked"}.get(name, name)
         write_report(reported.select("mail_id", "split", "label", F.col(name).alias("prediction")),
                      f"{out_dir}/report", label)
     _answers(final, box, f"{out_dir}/answers")
-    return final.select("mail_id", "split", "bayes", "logistic", "prediction")
+    return final
+
+
+def cross_fitted_stacked_job(raw: DataFrame, inbox: DataFrame, lexicon: DataFrame, out_dir: str, folds: int = 5) -> DataFrame:
+    """``stacked_job`` whose trees learn from base verdicts on messages that the base models never saw.
+
+    The train messages are dealt into ``folds`` in the order of the split.
+    Vocabulary, IDF and both base models are fitted anew without each fold and
+    judge it; dev and inbox are judged by models of all of train.  Returns
+    ``mail_id, split, fold, bayes, logistic, prediction``, with no fold outside train.
+    """
+    corpus, box = scoring_corpus(raw, inbox, lexicon, out_dir)
+    ids = models.train_rows(corpus).select("mail_id")
+    placed = with_position(ids.withColumn("_h", seeded_md5(SPLIT_SEED, "mail_id")), [F.col("_h"), F.col("mail_id")])
+    fold = stored(placed.select("mail_id", (F.col("position") % folds).cast("int").alias("fold")), f"{out_dir}/folds")
+    train = models.train_rows(corpus).join(fold, "mail_id")
+    judged = [base_verdicts(train.where(F.col("fold") == k), train, train.where(F.col("fold") != k), f"{out_dir}/fold-{k}")
+              for k in range(folds)]
+    judged.append(base_verdicts(corpus.where("split <> 'train'"), corpus, models.train_rows(corpus), f"{out_dir}/all"))
+    bayes, logistic = (reduce(DataFrame.unionByName, side) for side in zip(*judged))
+    final = models.stack(corpus, bayes, logistic).final.join(fold, "mail_id", "left")
+    done = _finish_stack(final.select("mail_id", "split", "label", "fold", *VERDICTS), ids, box, out_dir)
+    return done.select("mail_id", "split", "fold", *VERDICTS)
+
+
+def base_verdicts(judged: DataFrame, corpus: DataFrame, fit: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``mail_id, prediction`` by naive Bayes and by logistic regression for ``judged``, a part of ``corpus``, both fitted on ``fit``."""
+    f = models.build_tfidf(corpus, fit=fit, out_dir=out_dir)
+    pair = (models.naive_bayes_predictions(judged, f, models.naive_bayes_model(f)),
+            models.logistic_predictions(judged, f, models.logistic_model(f)))
+    bayes, logistic = (p.select("mail_id", decide(F.col("margin")).alias("prediction")) for p in pair)
+    return stored(bayes, f"{out_dir}/bayes"), stored(logistic, f"{out_dir}/logistic")

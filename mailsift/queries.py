@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import backtest, calibration, evaluate, features as feat, logodds, sketches, terms
+from mailsift.operators import backtest, calibration, evaluate, features as feat, logodds, refit, sketches, terms
 from mailsift.operators import segment as segmentation
 from mailsift.operators.cut_marks import fit_cut_marks
 from mailsift.operators.ordering import with_position
@@ -550,6 +550,11 @@ def segmentation_quality(spark: SparkSession, d: str) -> DataFrame:
     return compare_cuts(seg.where("split <> 'train'"), _lexicon(spark, d), marks)
 
 
+def lexicon_refit(spark: SparkSession, d: str) -> DataFrame:
+    """The lexicon's frequencies refitted to the archive's own mail, weighing every cut of each message."""
+    return refit.refit_lexicon(han_filter(spark, d), _lexicon(spark, d), run_dir(spark, "lexicon_refit"))
+
+
 def segment_corpus(spark: SparkSession, d: str) -> DataFrame:
     """The tokenized archive corpus with label and split, written partitioned by split."""
     return archive.segment_corpus_job(_split(spark, d), _lexicon(spark, d), run_dir(spark, "segment_corpus"))
@@ -574,6 +579,12 @@ def stacked_job(spark: SparkSession, d: str) -> DataFrame:
                             run_dir(spark, "stacked_job"))
 
 
+def cross_fitted_stacked_job(spark: SparkSession, d: str) -> DataFrame:
+    """The stacked ensemble, its trees learning from verdicts of base models that never saw the message."""
+    return jobs.cross_fitted_stacked_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
+                                         run_dir(spark, "cross_fitted_stacked_job"))
+
+
 def sampled_stacked_job(spark: SparkSession, d: str) -> DataFrame:
     """The stacked ensemble fitted on 1% samples of train for features and base models."""
     return jobs.stacked_job(_raw(spark, d), read_table(spark, d, "inbox_mail"), _lexicon(spark, d),
