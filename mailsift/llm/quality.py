@@ -5,21 +5,25 @@ fixed limits are judged against documents of their language and source: four
 transformed statistics (word length, symbols, repeated lines, repeated words)
 are compared with a centre and scatter fitted by minimum covariance
 determinant.  Concentration steps refit both on the documents nearest so far,
-so that bad documents don't stretch the measure that should reveal them.  A
-document too far away, in Mahalanobis distance, is rejected.
+so that bad documents don't stretch the measure that should reveal them.  They
+run from two starts, robust and plain, until no determinant falls any more,
+and the fit with the smallest one counts.  A document too far away, in
+Mahalanobis distance, is rejected.
 
 Every language and source has its own fit, whatever its size, as if some
 typical documents of the language were among its own; languages are drawn
 towards all documents in the same way.  Word length counts relative to the
 median of the language, since scripts without spaces have far longer words.
 
-Words end at ASCII white space.  Null text has no words and fails the fixed
+Words end at ASCII white space, and texts are read whole.  Null text has no words and fails the fixed
 limits, as empty text does.  A null language or source is a group of its own.
-Repeated rows are judged alike.
+Repeated rows are judged alike.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +36,12 @@ LEAST_SPREAD = (0.1, 0.25, 0.1, 0.12)
 PRIOR_WORDS = 100
 #: Typical documents of the wider group that each group's own are joined by.
 PRIOR_DOCUMENTS = 100
-#: Share of the documents that each concentration step keeps, and the steps.
-CORE, STEPS = 0.75, 4
+#: Share of the documents that each concentration step keeps.
+CORE = 0.75
+#: Steps end when none of the determinants falls below this share of the last, or after so many.
+FALLING, MOST_STEPS = 0.98, 10
+#: Names of the starts, the first keys of the groups while they are fitted.
+STARTS = ("medians", "means")
 #: Squared distance that one in 100,000 normal documents exceeds with four statistics (chi-squared).
 FARTHEST = 28.5
 
@@ -86,7 +94,7 @@ def _with_statistics(counted: DataFrame) -> DataFrame:
     parts = ("n_symbols", "n_dup_lines", "n_repeat_words")
     # Medians, since a few texts full of symbols would make symbols usual in all short ones.
     rates = good.agg(*(F.percentile_approx(F.try_divide(c, "n_words"), 0.5, 1000).alias(f"_{c}") for c in parts))
-    usual = stored(lengths.crossJoin(rates), "usual-rates")
+    usual = stored(lengths.crossJoin(F.broadcast(rates)), "usual-rates")
     words = F.col("n_words") + PRIOR_WORDS
     rate = [(F.col(c) + PRIOR_WORDS * F.col(f"_{c}")) / words for c in parts]
     shaped = [F.log((F.col("word_chars") / F.col("_length") + PRIOR_WORDS) / words), F.log(rate[0] + 0.01), F.sqrt(rate[1]), F.sqrt(rate[2])]
@@ -98,13 +106,13 @@ def _drawn(own: DataFrame) -> DataFrame:
     """Join each group's n documents, with centre m_i and covariances c_ij, by typical ones of the next wider group."""
     p = range(len(STATISTICS))
     names = [*(f"m{i}" for i in p), *(f"c{i}{j}" for i in p for j in p if i <= j)]
-    wider = out = own.where(F.size("_group") == 0).select("_group", *names)
+    wider = out = own.where(F.size("_group") == 1).select("_group", *names)
     share = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
 
     def mixed(name: str) -> Column:
         return share * F.col(name) + (1 - share) * F.col(f"_{name}")
 
-    for level in (1, 2):
+    for level in (2, 3):
         prior = wider.select(F.col("_group").alias("_wider"), *(F.col(c).alias(f"_{c}") for c in names))
         both = own.where(F.size("_group") == level).join(prior, F.slice("_group", 1, level - 1) == F.col("_wider"))
         apart = [F.col(f"m{i}") - F.col(f"_m{i}") for i in p]
@@ -123,8 +131,9 @@ def _factor(fit: DataFrame) -> DataFrame:
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             fit = fit.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(LEAST_SPREAD[i] ** 2 / 4))) if i == j
                                  else rest / F.col(f"l{j}{j}"))
+    determinant = F.exp(sum((2 * F.log(f"l{i}{i}") for i in range(1, len(STATISTICS))), 2 * F.log("l00")))
     return fit.select("_group", *(f"m{i}" for i in range(len(STATISTICS))),
-                      *(f"l{i}{j}" for i in range(len(STATISTICS)) for j in range(i + 1)))
+                      *(f"l{i}{j}" for i in range(len(STATISTICS)) for j in range(i + 1)), determinant.alias("determinant"))
 
 
 def _measured(rows: DataFrame, fit: DataFrame) -> DataFrame:
@@ -139,30 +148,44 @@ def _measured(rows: DataFrame, fit: DataFrame) -> DataFrame:
     return out.select(*rows.columns, distance.alias("distance"))
 
 
+def _moments(rows: DataFrame, spread: float) -> DataFrame:
+    """Number, centre m_i and covariances c_ij, times ``spread``, of the rows of each group."""
+    p = range(len(STATISTICS))
+    return rows.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in p),
+        *((spread * F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
+          for i in p for j in p if i <= j))
+
+
 def _robust_fit(rows: DataFrame) -> DataFrame:
-    """Centre and factored scatter of each group, by concentration steps from the medians and quartiles."""
+    """Centre, factored scatter and determinant of each group: the fit with the smallest determinant that was found."""
     p = range(len(STATISTICS))
-    # Each document counts among all, in its language, and in its language and source.
-    levels = F.explode(F.array(*(F.slice("_group", 1, n) for n in range(3))))
+    # Each document counts among all, in its language, and in its language and source, once for each start.
+    levels = F.explode(F.array(*(F.concat(F.array(F.lit(s)), F.slice("_group", 1, n)) for s in STARTS for n in range(3))))
     rows = rows.select(levels.alias("_group"), *(f"x{i}" for i in p))
-    quartiles = rows.groupBy("_group").agg(
+    by_median = F.col("_group")[0] == STARTS[0]
+    quartiles = rows.where(by_median).groupBy("_group").agg(
         F.count(F.lit(1)).alias("n"), *(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in p))
     own = quartiles.select(
         "_group", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in p),
         *((((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 + LEAST_SPREAD[i] ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}")
           for i in p for j in p if i <= j))
-    fit = stored(_factor(_drawn(stored(own, "outlier-groups"))), "outlier-fit")
-    for _ in range(STEPS):
+    own = own.union(_moments(rows.where(~by_median), 1.0))
+    fit, fits = stored(_factor(_drawn(stored(own, "outlier-groups"))), "outlier-fit"), []
+    while len(fits) < MOST_STEPS:
         measured = _measured(rows, fit)
         core = stored(measured.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("_cut")), "outlier-core")
         near = measured.join(core, "_group").where("distance <= _cut")
         # The nearest three quarters of normal documents spread 1.49 times less than all of them do.
-        own = near.groupBy("_group").agg(
-            F.count(F.lit(1)).alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in p),
-            *((1.49 * F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}")
-              for i in p for j in p if i <= j))
-        fit = stored(_factor(_drawn(stored(own, "outlier-groups"))), "outlier-fit")
-    return fit
+        fit = stored(_factor(_drawn(stored(_moments(near, 1.49), "outlier-groups"))), "outlier-fit")
+        fits.append(fit)
+        if len(fits) > 1:
+            last = fits[-2].select("_group", F.col("determinant").alias("_last"))
+            if fit.join(last, "_group").where(F.col("determinant") < FALLING * F.col("_last")).isEmpty():
+                break
+    found = reduce(DataFrame.union, fits).withColumn("_group", F.slice("_group", 2, 2))
+    best = found.groupBy("_group").agg(F.min_by(F.struct(*(c for c in fit.columns if c != "_group")), "determinant").alias("fit"))
+    return stored(best.select("_group", "fit.*"), "outlier-fit")
 
 
 def quality_verdicts(docs: DataFrame, least_words: int = 20, most_repeated: int = 30) -> DataFrame:

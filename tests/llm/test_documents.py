@@ -1,6 +1,7 @@
 """Operators on documents against plain Python over small tables, odd rows included."""
 
 import hashlib
+import itertools
 import os
 import re
 import time
@@ -9,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mailsift.llm import decontamination
+from mailsift.llm import decontamination, quality
 from mailsift.llm.jaccard import near_duplicates
 from mailsift.llm.language import best_path, identify, learn, training_texts
 from mailsift.llm.packing import Plan, pack_documents, sequence_ids
@@ -101,6 +102,18 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert {r.doc_id for r in found if r.kept} == set(range(300))
 
 
+def test_the_smallest_determinant_is_found(spark, monkeypatch):
+    # Eight ordinary points and four far ones, one group without typical documents to draw from.
+    monkeypatch.setattr(quality, "PRIOR_DOCUMENTS", 0)
+    monkeypatch.setattr(quality, "LEAST_SPREAD", (0.0,) * 4)
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(size=(9, 4)), rng.normal(size=(3, 4)) * 0.5 + 15])
+    rows = spark.createDataFrame([(["=en", "=s"], *map(float, r)) for r in x], "_group array<string>, x0 double, x1 double, x2 double, x3 double")
+    least = min(np.linalg.det(1.49 * np.cov(x[list(c)].T, bias=True)) for c in itertools.combinations(range(12), 9))
+    found = {tuple(r._group): r.determinant for r in quality._robust_fit(rows).collect()}
+    assert found == {g: pytest.approx(least) for g in [(), ("=en",), ("=en", "=s")]}
+
+
 def test_small_groups_are_judged_by_their_own_language(spark):
     rng = np.random.default_rng(4)
 
