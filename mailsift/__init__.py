@@ -2,8 +2,8 @@
 
 Every public operator is a function from DataFrames to DataFrames.  Models are
 tables (word weights, class priors, relay verdicts), so fitting is an
-aggregation and scoring is a join; only word segmentation and the gradient
-steps of logistic regression run Python on executors.
+aggregation and scoring is a join.  Cutting text into words, refitting the
+lexicon and the steps of logistic regression run NumPy over Arrow batches.
 """
 
 __version__ = "0.1.0"
