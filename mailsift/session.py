@@ -27,7 +27,7 @@ def make_session(master: str | None = None, app: str = "mailsift",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Stream state (one flag per distinct inbox message) grows with the
+        # Stream state (one id per distinct inbox message) grows with the
         # data; RocksDB keeps it on local disk instead of the executor heap.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

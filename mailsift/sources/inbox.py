@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators.ordering import with_position
 
 
-def first_arrivals(inbox: DataFrame) -> DataFrame:
+def first_arrivals(inbox: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per ``mail_id`` from its earliest copy; null text becomes ''.
 
     Re-deliveries repeat ``sent_at`` and ``text``; only ``arrived_at`` differs.
+    ``keep``, an aggregate over a message's rows, says which messages stay (all by default).
     """
     first = F.min_by(F.struct("arrived_at", "sent_at", "text"), "arrived_at")
-    return (inbox.groupBy("mail_id").agg(first.alias("_f"))
+    return (inbox.groupBy("mail_id").agg(first.alias("_f"), (F.lit(True) if keep is None else keep).alias("_keep"))
+            .where("_keep")
             .select("mail_id", F.col("_f.sent_at").alias("sent_at"),
                     F.col("_f.arrived_at").alias("arrived_at"),
                     F.coalesce(F.col("_f.text"), F.lit("")).alias("text")))

@@ -1,16 +1,15 @@
 """Streaming jobs over the inbox.
 
 Re-deliveries repeat a message 1 to 600 seconds later, possibly in the same
-micro-batch as the first copy.  Spark's ``dropDuplicates`` keeps whichever
-copy a task meets first, so first arrivals are kept by a small stateful
-operator instead: per ``mail_id`` the state remembers that the message was
-passed on, and within a batch the earliest copy wins.  The state holds one
-flag per distinct message and is checkpointed with the query, so a restart
-neither repeats nor loses messages.
-
-Sinks are the Parquet file sink (exactly once through its commit log) or
-``foreachBatch`` writers that replace the folder of their batch id, so a
-replayed batch overwrites its own output instead of adding to it.
+micro-batch as the first copy.  Spark's ``dropDuplicates`` tells which ids a
+stream has not met before, but keeps whichever copy a task meets first.  So it
+runs over the ids alone, and its answer travels beside the messages: within
+each micro-batch, new ids then get their earliest copy.  The state holds one id
+per distinct message and is checkpointed with the query, so a restart neither
+repeats nor loses messages.
+
+``foreachBatch`` writers replace the folder of their batch id, so a replayed
+batch overwrites its own output instead of adding to it.
 """
 
 from __future__ import annotations
@@ -18,10 +17,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mailsift.functions.rules import qq_loose
 from mailsift.functions.text import han_only
@@ -30,29 +27,14 @@ from mailsift.operators.logodds import score_log_odds
 from mailsift.operators.segment import Segmenter
 from mailsift.operators.terms import stop_word_list, stopword_filter
 from mailsift.sources import files
+from mailsift.sources.inbox import first_arrivals
 from mailsift.streaming.sources import INBOX_SCHEMA, stream_path
 
-FIRST_SCHEMA = "mail_id bigint, sent_at timestamp, arrived_at timestamp, text string"
 
-
-def _first_arrival(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[[pdf["arrived_at"].idxmin()]]
-    state.update((True,))
-    yield first[["mail_id", "sent_at", "arrived_at", "text"]]
-
-
-def first_arrivals_stream(stream: DataFrame) -> DataFrame:
-    """Each message once, from its earliest copy, however late a re-delivery comes; null text as ''."""
-    return (stream.select("mail_id", "sent_at", "arrived_at", "text")
-            .groupBy("mail_id")
-            .applyInPandasWithState(_first_arrival, FIRST_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout)
-            .withColumn("text", F.coalesce(F.col("text"), F.lit(""))))
+def with_new_ids(stream: DataFrame) -> DataFrame:
+    """The messages as they arrive and, once for each id, a row that holds only the id and ``is_new``."""
+    new = stream.select("mail_id").dropDuplicates(["mail_id"]).withColumn("is_new", F.lit(True))
+    return stream.select("mail_id", "sent_at", "arrived_at", "text").unionByName(new, allowMissingColumns=True)
 
 
 def read_inbox_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,46 +45,48 @@ def read_inbox_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def _run(writer, checkpoint: str, until_done: bool = True):
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if until_done:
-        q.awaitTermination()
-    return q
-
-
-def dedupe_job(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Append each inbox message once to ``out_dir/messages``; returns the table."""
-    stream = first_arrivals_stream(read_inbox_stream(spark, source))
-    _run(stream.writeStream.format("parquet").option("path", f"{out_dir}/messages").outputMode("append"),
-         f"{out_dir}/checkpoint")
-    return spark.read.schema(FIRST_SCHEMA).parquet(f"{out_dir}/messages")
-
-
-def qq_alerts_job(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Append one alert ``mail_id, arrived_at`` per arriving message carrying a QQ number."""
-    alerts = (first_arrivals_stream(read_inbox_stream(spark, source))
-              .filter(qq_loose("text") == 1).select("mail_id", "arrived_at"))
-    _run(alerts.writeStream.format("parquet").option("path", f"{out_dir}/alerts").outputMode("append"),
-         f"{out_dir}/checkpoint")
-    return spark.read.schema("mail_id bigint, arrived_at timestamp").parquet(f"{out_dir}/alerts")
+def _run(writer, checkpoint: str) -> None:
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 @contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """The micro-batch computed once, however often it is read: its stateful part must not run again."""
-    batch = batch.persist()
+def new_messages(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch's messages that no earlier one held, each from its earliest copy; null text as ''.
+
+    They are computed once, however often they are read: the stateful part must not run again.
+    """
+    rows = first_arrivals(batch, keep=F.bool_or("is_new")).persist()
     try:
-        yield batch
+        yield rows
     finally:
-        batch.unpersist()
+        rows.unpersist()
+
 
+def _append_batches(stream: DataFrame, build: Callable[[DataFrame], DataFrame], out_dir: str, name: str, schema: str) -> DataFrame:
+    """Write ``build(new messages)`` of each micro-batch to a folder of ``out_dir/name``; returns the whole table."""
+    path = f"{out_dir}/{name}"
 
-def batch_writer(path: str, build: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``build(batch)`` to ``path/batch=<id>``, replacing a replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as rows:
+        with new_messages(batch) as rows:
             build(rows).write.mode("overwrite").parquet(f"{path}/batch={batch_id:010d}")
-    return write
+
+    _run(with_new_ids(stream).writeStream.foreachBatch(write), f"{out_dir}/checkpoint")
+    spark = stream.sparkSession
+    if not files.written(spark, f"{path}/batch={0:010d}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
+
+
+def dedupe_job(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append each inbox message once to ``out_dir/messages``; returns the table."""
+    return _append_batches(read_inbox_stream(spark, source, files_per_batch), lambda rows: rows, out_dir, "messages", INBOX_SCHEMA)
+
+
+def qq_alerts_job(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Append one alert ``mail_id, arrived_at`` per arriving message carrying a QQ number."""
+    return _append_batches(read_inbox_stream(spark, source),
+                           lambda rows: rows.filter(qq_loose("text") == 1).select("mail_id", "arrived_at"),
+                           out_dir, "alerts", "mail_id bigint, arrived_at timestamp")
 
 
 def scorer(model: LogOddsModel, lexicon: DataFrame, stop_list: DataFrame):
@@ -125,12 +109,9 @@ def score_job(spark: SparkSession, source: str, out_dir: str, model: LogOddsMode
               lexicon: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Append one verdict ``mail_id, arrived_at, score, prediction`` per distinct arriving message."""
     score = scorer(model, lexicon, stop_list)
-    stream = first_arrivals_stream(read_inbox_stream(spark, source))
-    path = f"{out_dir}/verdicts"
-    _run(stream.writeStream.foreachBatch(
-        batch_writer(path, lambda b: score(b).select("mail_id", "arrived_at", "score", "prediction"))),
-        f"{out_dir}/checkpoint")
-    return spark.read.parquet(path).select("mail_id", "arrived_at", "score", "prediction")
+    return _append_batches(read_inbox_stream(spark, source),
+                           lambda rows: score(rows).select("mail_id", "arrived_at", "score", "prediction"),
+                           out_dir, "verdicts", "mail_id bigint, arrived_at timestamp, score double, prediction int")
 
 
 def hour_start(ts):
@@ -151,7 +132,7 @@ def hourly_job(spark: SparkSession, source: str, out_dir: str, model: LogOddsMod
     table = f"{out_dir}/hourly"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as rows:
+        with new_messages(batch) as rows:
             add(rows, batch_id)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +150,7 @@ def hourly_job(spark: SparkSession, source: str, out_dir: str, model: LogOddsMod
                                                       for c in ("messages", "spam", "qq")])
         files.commit_version(merged.coalesce(1), table, batch_id)
 
-    stream = first_arrivals_stream(read_inbox_stream(spark, source))
+    stream = with_new_ids(read_inbox_stream(spark, source))
     _run(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")
     if not files.committed_versions(spark, table):
         return spark.createDataFrame([], "window_start timestamp, messages bigint, spam bigint, qq bigint")

@@ -89,6 +89,25 @@ def test_redelivery_in_same_batch_keeps_first_copy(spark):
     assert got == {1: (t + dt.timedelta(seconds=5), "b"), 2: (t, "")}
 
 
+def test_late_redelivery_does_not_replace_the_first_copy(spark):
+    # Made-up messages: the second file repeats message 1, even with an earlier time, beside a new one and its copy.
+    t = dt.datetime(2026, 3, 1, 12)
+    at = lambda s: t + dt.timedelta(seconds=s)
+    src, out = f"{run_dir(spark, 'test_late')}/inbox", run_dir(spark, "test_late_out")
+    for rows in ([(1, t, at(9), "a")], [(1, t, at(3), "a"), (3, t, at(40), "c"), (3, t, at(20), "c"), (1, t, at(70), "a")], [(3, t, at(80), "c")]):
+        spark.createDataFrame(rows, "mail_id bigint, sent_at timestamp, arrived_at timestamp, text string") \
+            .coalesce(1).write.mode("append").parquet(src)
+        got = sorted((r["mail_id"], r["arrived_at"]) for r in stream.dedupe_job(spark, src, out, files_per_batch=1).collect())
+    assert got == [(1, at(9)), (3, at(20))]
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark):
+    src = run_dir(spark, "test_nothing")
+    spark.createDataFrame([], "mail_id bigint, sent_at timestamp, arrived_at timestamp, text string").write.parquet(f"{src}/inbox")
+    for job in (stream.dedupe_job, stream.qq_alerts_job):
+        assert job(spark, f"{src}/inbox", run_dir(spark, "test_nothing_out")).count() == 0
+
+
 def test_reputation_stream_order_free(spark):
     t = dt.datetime(2026, 3, 1)
     stored = spark.createDataFrame([("([1.1.1.1])", 0, t - dt.timedelta(days=9)),
