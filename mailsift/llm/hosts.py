@@ -119,5 +119,6 @@ def judge_pages(pages: DataFrame, rules: Sequence[UrlRule], ratio: float = 2.0,
     all_bad = DAMPING * (1 - DAMPING)
     blocked = scores.where((F.coalesce("block", F.lit(0.0)) > ratio * F.coalesce("allow", F.lit(0.0)))
                            & (F.col("bad links") >= least_bad * all_bad)).select("host", F.lit("block").alias("_graph"))
+    blocked = stored(blocked, "blocked-hosts")  # written, so that Spark can split a host with very many pages
     return judged.drop("html", "url").join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "_graph", F.lit("allow")).alias("verdict"))

@@ -180,9 +180,12 @@ class _Join:
                  .where(F.col("docs") >= max(2, total // FREQUENT)).toArrow())
         grams, counts = often["gram"].to_numpy().view(np.uint64), often["docs"].to_numpy()
         order = np.argsort(grams)
-        # Equal sets are one node, the smallest document that has them.
-        node = self.documents.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-        self.member = self.documents.join(node, ["set_a", "set_b"], "left")
+        # Equal sets are one node, the smallest document that has them.  The nodes are written
+        # first: only then can Spark split a set that very many documents have.
+        node = stored(self.documents.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b")
+                      .agg(F.min("doc_id").alias("node")), "nodes")
+        self.member = stored(self.documents.join(node, ["set_a", "set_b"], "left")
+                             .select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")), "members")
         first = docs.mapInArrow(_prefixes(words, percent, grams[order], counts[order]), PREFIX)
         # The smaller of two linked sets holds their first common n-gram in an even shorter prefix.
         early = F.expr(f"place <= n - 2 * {percent} * n / {100 + percent} + 1e-6")
@@ -197,6 +200,12 @@ class _Join:
                   .where("_least < _most").drop("_least", "_most"))
         self.meeting = stored(meeting.join(common, "gram").where("_shortest <= n").drop("_shortest"), "shared-n-grams")
 
+    def same_ids(self) -> DataFrame:
+        """Links between the nodes of rows that have one id."""
+        nodes = self.member.where("node is not null").select("doc_id", "node")
+        several = nodes.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("_most")).where("a < _most")
+        return nodes.join(stored(several, "repeated-ids"), "doc_id").where("a < node").select("a", F.col("node").alias("b")).distinct()
+
     def allowed(self, pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose sizes and places still allow a link.
 
@@ -252,7 +261,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "place")),
         *(F.col(f"_least.{c}").alias(f"y_{c}") for c in ("node", "n", "place"))))
     tried = stored(first, "compared")
-    links = stored(join.links(tried), "similar")
+    links = stored(join.links(tried).union(join.same_ids()), "similar")
 
     # What is left: pairs that share an n-gram but lie in different components.
     labels = components(links)
@@ -272,4 +281,4 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     found = components(links)
     return (join.member.join(found, "node", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id")))
+                    F.coalesce("component", "node", "doc_id").alias("component_id")))

@@ -7,9 +7,11 @@ length of each record.  A reader takes the directory at the end of the file
 only the byte ranges of records.
 
 Among records with equal payloads one is a response and the others revisit
-it, holding headers alone.  Null payloads are empty.  Files are reached
-through Arrow's file systems, so that the folder may lie in any store that
-all executors share.
+it, holding headers alone.  Null payloads are empty.  A page without an id is
+revisited by none, and repeated rows of a page that others revisit are all
+responses.  No pages give archives without records.  Files are reached through
+Arrow's file systems, so that the folder may lie in any store that all
+executors share.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -33,6 +36,8 @@ from mailsift.session import run_dir
 ARCHIVE, INDEX = "archive/pages.warc.gz", "indexes/index.csv"
 #: Bytes of records that one row of the reading plan covers, and the rows that one task reads.
 RANGE_BYTES, RANGES_PER_TASK = 4 << 20, 8
+#: A reader passes its records on once their payloads hold so many bytes, however well they were packed.
+BATCH_BYTES = 16 << 20
 
 RECORDS = "record_id string, uri string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
@@ -81,8 +86,11 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, folder: str | None =
     """
     folder = folder or run_dir(pages.sparkSession, "web-archives")
     rows = with_digests(pages.select("page_id", "url", "html"))
-    first = (rows.select("page_id", "payload_digest", "payload_bytes").where(F.col("payload_bytes") >= least_bytes)
-             .groupBy("payload_digest").agg(F.max("page_id").alias("response_id")))
+    # Most payloads occur once and need no entry here.  The table is written before the join, so
+    # that Spark broadcasts it where it is small, and else can split a payload of very many pages.
+    first = stored(rows.select("page_id", "payload_digest", "payload_bytes").where(F.col("payload_bytes") >= least_bytes)
+                   .groupBy("payload_digest").agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("_pages"))
+                   .where("_pages > 1").drop("_pages"), "repeated-payloads")
     rows = rows.join(first, "payload_digest", "left").select(
         "page_id", "url", "html", "payload_digest", F.expr("nullif(response_id, page_id)").alias("refers_to"))
 
@@ -141,36 +149,54 @@ def record_ranges(archives: DataFrame) -> DataFrame:
     return archives.select("path").mapInArrow(plan, "path string, start long, size long")
 
 
-def _parsed(record: bytes) -> tuple:
-    head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(line[16:]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
+def _content_length(lines: list[bytes]) -> int:
+    return next(int(line[16:]) for line in lines if line.startswith(b"Content-Length: "))
+
+
+def _parsed(head: list[bytes], block: bytes) -> tuple:
+    fields = dict(line.decode().split(": ", 1) for line in head[1:])
+    http, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
     name = lambda field: fields[field][10:-1] or None if field in fields else None
     return (name("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], name("WARC-Refers-To"),
-            fields["WARC-Payload-Digest"][5:], size, None if revisit else payload)
+            fields["WARC-Payload-Digest"][5:], _content_length(http.split(b"\r\n")), None if revisit else payload)
+
+
+def _records(members: bytes) -> Iterator[tuple]:
+    """The records of whole gzip members, unpacked one at a time."""
+    with gzip.open(io.BytesIO(members)) as stream:
+        while line := stream.readline():
+            head = []
+            while line.strip():
+                head.append(line[:-2])
+                line = stream.readline()
+            yield _parsed(head, stream.read(_content_length(head)))
+            stream.read(4)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives (path); payload_bytes is that of the full payload, which revisits lack."""
+    names = RECORDS.replace(",", "").split()[::2]
+    types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = RECORDS.replace(",", "").split()[::2]
-        types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         for batch in batches:
             for path, start, size in zip(*(c.to_pylist() for c in batch.columns)):
                 with _open(path) as file:
                     file.seek(start)
-                    data = gzip.decompress(file.read(size))
-                rows, at = [], 0
-                while at < len(data):
-                    head = data.index(b"\r\n\r\n", at)
-                    length = int(data[data.rindex(b"Content-Length: ", at, head) + 16:head])
-                    end = head + 4 + length + 4
-                    rows.append(_parsed(data[at:end]))
-                    at = end
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+                    members = file.read(size)
+                rows, held = [], 0
+                for record in _records(members):
+                    rows.append(record)
+                    held += len(record[-1] or b"")
+                    if held >= BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield batch_of(rows)
 
     ranges = stored(record_ranges(archives), "record-ranges")
     tasks = ranges.count() // RANGES_PER_TASK + 1

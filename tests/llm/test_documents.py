@@ -73,6 +73,14 @@ def test_a_chain_of_copies_is_one_group(spark):
     assert {r.doc_id: r.component_id for r in found} == groups(rows)
 
 
+def test_a_document_with_several_texts_joins_their_groups(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, a), (2, b), (3, a), (3, b), (4, b + " more"), (5, c), (6, c + " more"), (6, "alone"), (7, "alone"), (8, "other")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (7, 5), (8, 8)}
+
+
 def test_near_duplicates_of_odd_and_no_rows(odd):
     found = Counter((r.doc_id, r.component_id) for r in near_duplicates(odd).collect())
     assert found == Counter([(1, 1), (1, 1), (2, 2), (3, 3), (None, None), (4, 4), (5, 5), (6, 6), (7, 4)])

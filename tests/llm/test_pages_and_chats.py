@@ -5,7 +5,9 @@ import hashlib
 import os
 
 import numpy as np
+import pytest
 
+from mailsift.llm import warc_zip
 from mailsift.llm.chat import escape, format_conversations, loss_texts, turns_of, unescape
 from mailsift.llm.hosts import UrlRule, judge_pages
 from mailsift.llm.queries import tokenizer_file
@@ -13,7 +15,9 @@ from mailsift.llm.warc_zip import read_archives, write_archives
 from tests.conftest import data_root
 
 
-def test_archives_give_back_every_payload(spark):
+@pytest.mark.parametrize("batch_bytes", [1, warc_zip.BATCH_BYTES])
+def test_archives_give_back_every_payload(spark, batch_bytes, monkeypatch):
+    monkeypatch.setattr(warc_zip, "BATCH_BYTES", batch_bytes)
     pages = spark.read.parquet(os.path.join(data_root(), "odd", "pages.parquet"))
     added = spark.createDataFrame([(-1, None, None), (-2, "http://a\r\nb/", ""), (-3, "x", "ünï" * 9), (-4, "y", "ünï" * 9)], pages.schema)
     pages = pages.union(added)
@@ -29,6 +33,13 @@ def test_archives_give_back_every_payload(spark):
     assert read_archives(write_archives(pages.limit(0))).isEmpty()
 
 
+def test_pages_without_an_id_and_repeated_rows(spark):
+    rows = [(None, "u", "same"), (5, "u", "same"), (5, "u", "same"), (4, "u", "same"), (None, "u", "own"), (None, "v", "own")]
+    found = read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    assert sorted((r.record_id or "", r.record_type, r.refers_to or "") for r in found) == [
+        ("", "response", ""), ("", "response", ""), ("", "revisit", "5"), ("4", "revisit", "5"), ("5", "response", ""), ("5", "response", "")]
+
+
 def test_distrust_spreads_to_hosts_that_link_to_blocked_ones(spark):
     link = '<a href="http://{}/x">'.format
     # Made-up hosts: a farm links to a blocked host, a friend is linked from a trusted one.
