@@ -2,7 +2,7 @@
 
 Only the number of pieces of each length matters for the packing, so the
 driver plans over that histogram, which has at most ``capacity`` entries at
-any corpus size.  It first fixes pairs and single pieces that provably
+any corpus size.  It first fixes sets of up to three pieces that provably
 dominate every alternative (Martello and Toth's reduction) and packs the rest
 best fit, longest first.  Pieces then find their place by their position in
 the order of lengths.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -83,37 +84,20 @@ class Plan:
             self.left[length] -= sequences * each
 
     def _fix_dominating(self) -> None:
-        """Fix a piece with the largest partner that fits, wherever no other filling can be better.
-
-        That holds when both fill the sequence, when no two other pieces fit
-        beside the first, or when at most two do and never fill more than the
-        partner.  A piece that nothing fits beside stays alone.
-        """
+        """Fix the longest piece with what beats any other filling beside it, as long as there is such a set."""
         for length in range(self.capacity, 0, -1):
             while self.left[length]:
-                room = self.capacity - length
-                others = self.left.copy()
-                others[length] -= 1
-                sizes = np.flatnonzero(others[:room + 1])
-                n = int(self.left[length])
-                if not len(sizes):
-                    self._put(length, self.sequences, n, 1, 0)
-                    self.sequences += n
+                beside = _dominating(self.left, length, self.capacity - length)
+                if beside is None:
                     break
-                partner = int(sizes[-1])
-                if partner != room:
-                    smallest = np.repeat(sizes[:3], np.minimum(others[sizes[:3]], 3))
-                    two_fit = len(smallest) > 1 and smallest[:2].sum() <= room
-                    three_fit = len(smallest) > 2 and smallest[:3].sum() <= room
-                    if three_fit or two_fit and _largest_pair(others, sizes, room) > partner:
-                        break
-                pairs = n // 2 if partner == length else min(n, int(self.left[partner]))
-                if partner == length:
-                    self._put(length, self.sequences, pairs, 2, 0)
-                else:
-                    self._put(length, self.sequences, pairs, 1, 0)
-                    self._put(partner, self.sequences, pairs, 1, length)
-                self.sequences += pairs
+                together = Counter([length, *beside])
+                # What dominates once does so until one of its lengths runs out, since others only get fewer.
+                n = min(int(self.left[own]) // each for own, each in together.items())
+                offset = 0
+                for own, each in together.items():
+                    self._put(own, self.sequences, n, each, offset)
+                    offset += own * each
+                self.sequences += n
 
     def _best_fit(self) -> None:
         """Longest first, each piece into the fullest sequence that has room; like sequences are filled together."""
@@ -151,6 +135,40 @@ class Plan:
                 keep(room, sequence + full + (rest > 0), alike - full - (rest > 0))
 
 
+def _dominating(left: np.ndarray, length: int, room: int) -> list[int] | None:
+    """The lengths to put beside a piece of ``length``, if no other filling of its ``room`` can be better.
+
+    A filling is no better if its pieces fit into the places of the chosen
+    ones.  So the largest partner is best if it fills the room, if no two
+    pieces fit, or if at most two do and never fill more.  Otherwise, where at
+    most two fit, the partner and the largest third piece are best if they fill
+    as much as any two and no two pieces longer than the third fit.
+    """
+    others = left.copy()
+    others[length] -= 1
+    sizes = np.flatnonzero(others[:room + 1])
+    if not len(sizes):
+        return []
+    partner = int(sizes[-1])
+    if partner == room or _smallest(others, sizes, 2) > room:
+        return [partner]
+    if _smallest(others, sizes, 3) <= room:
+        return None
+    most = _largest_pair(others, sizes, room)
+    if most <= partner:
+        return [partner]
+    third = most - partner
+    if others[third] > (third == partner) and _smallest(others, sizes[sizes > third], 2) > room:
+        return [partner, third]
+    return None
+
+
+def _smallest(others: np.ndarray, sizes: np.ndarray, n: int) -> float:
+    """What the ``n`` smallest pieces of these sizes fill; infinite if there are fewer."""
+    first = np.repeat(sizes[:n], np.minimum(others[sizes[:n]], n))[:n]
+    return int(first.sum()) if len(first) == n else np.inf
+
+
 def _largest_pair(others: np.ndarray, sizes: np.ndarray, room: int) -> int:
     """The most that two pieces fill of ``room``."""
     present = np.where(others[:room + 1] > 0, np.arange(room + 1), 0)

@@ -275,6 +275,37 @@ def test_plans_fill_without_gaps():
             assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= capacity
 
 
+def fewest_sequences(lengths, capacity):
+    """The optimum, over all subsets: fewest sequences, then least filled in the last one."""
+    best = [(0, capacity)]
+    for held in range(1, 1 << len(lengths)):
+        ways = []
+        for i, length in enumerate(lengths):
+            if held >> i & 1:
+                n, filled = best[held ^ 1 << i]
+                ways.append((n, filled + length) if filled + length <= capacity else (n + 1, length))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_fixed_sequences_never_cost_one_more(monkeypatch):
+    best_fit = Plan._best_fit
+    rng = np.random.default_rng(5)
+    fixed_threes = 0
+    for _ in range(400):
+        capacity = int(rng.integers(8, 40))
+        lengths = rng.integers(max(1, capacity // 6), capacity + 1 - capacity // 3, rng.integers(1, 10)).tolist()
+        fewest = fewest_sequences(lengths, capacity)
+        monkeypatch.setattr(Plan, "_best_fit", lambda self: None)
+        plan = Plan(Counter(lengths), capacity)
+        rest = np.repeat(np.arange(capacity + 1), plan.left).tolist()
+        fixed_threes += len(lengths) - len(rest) > 2 * plan.sequences
+        assert plan.sequences + fewest_sequences(rest, capacity) == fewest, (lengths, capacity)
+        monkeypatch.setattr(Plan, "_best_fit", best_fit)
+        assert Plan(Counter(lengths), capacity).sequences <= (11 * fewest + 6) / 9
+    assert fixed_threes
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
 

@@ -2,6 +2,7 @@
 
 import zlib
 from array import array
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mailsift.llm.queries import tokenizer_file
+from mailsift.session import shared_dir
 
 EXTRA = ("secrets", "n_words", "kept", "n_hit", "component_id", "_id")
 
@@ -54,7 +56,12 @@ def test_each_stage_takes_out_its_own(spark, folder):
 
 
 def test_the_pipeline_packs_what_is_left(spark, folder):
+    runs = Path(shared_dir(spark).removeprefix("file:")) / "mailsift-runs"
+    before = set(runs.glob("*"))
     pieces = corpus_pipeline.run(spark, folder).collect()
+    # Only the results of the stages stay.
+    assert sorted(p.name.rsplit("-", 1)[0] for p in set(runs.glob("*")) - before) == sorted(
+        name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES)
     kept = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()
             if r.doc_id not in (100, 101, 102, 104, 105, 106, 107)}
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
