@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Stages run in order, each on everything that the one before kept; its result
-is written as Parquet and read again.  All but the last return documents,
-with all their columns, whatever these are called.
+is written as Parquet and read again, and the tables it needed on the way are
+removed.  All but the last return documents, with all their columns, whatever
+these are called.
 
 Null and empty texts don't pass the quality rules.  An empty table gives no
 sequences.  Rows with one id stay or go together.
@@ -10,6 +11,8 @@ sequences.  Rows with one id stay or go together.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from mailsift.llm.packing import pack_documents
 from mailsift.llm.quality import quality_verdicts
 from mailsift.llm.queries import tokenizer_file
 from mailsift.llm.secrets import mask_secrets
-from mailsift.llm.storage import stored
+from mailsift.llm.storage import stored_alone
 from mailsift.sources.tables import read_table
 
 
@@ -70,5 +73,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
