@@ -9,7 +9,8 @@ the mask: exactly the texts of the assistant.
 Marks inside a role or text are escaped: ``<|`` becomes ``<\\|``, and each
 further backslash there one more, which ``turns_of`` undoes.  Null roles and
 texts are empty.  Turns come in order, a null turn first; equal ones by role
-and text, and repeated rows stay.
+and text, and repeated rows stay.  Rows without a conversation id are one
+conversation.  An empty table gives no rows.
 """
 
 from __future__ import annotations

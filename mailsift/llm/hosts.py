@@ -13,6 +13,7 @@ is no verdict on the others.
 Hosts are what stands between ``://`` and the next ``/``, ``?`` or ``#``.  A
 null url, or one without ``://``, has an empty host and path, fits no rule and
 is allowed.  Links inside a host say nothing.  Repeated pages count each.
+An empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ from the permuted number by division, so the place of a row, and the row at a
 place, can be computed without the table.
 
 Rows are ordered by the given columns, nulls first.  Rows equal in all of
-them are interchangeable: their places are fixed, not which takes which.
+them are interchangeable: their places are fixed, not which takes which.  An
+empty table gives no rows.
 """
 
 from __future__ import annotations

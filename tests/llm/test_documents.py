@@ -255,6 +255,7 @@ def test_shards_are_even_gapless_and_computable(spark, odd):
     assert {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in sizes.items() for i in range(n)}
     assert all(row_at(r.shard, r.slot, 24, 1001, key=7) == r.doc_id for r in rows)
     assert shard_rows(odd.select("doc_id"), 4, ["doc_id"]).count() == len(ODD)
+    assert shard_rows(odd.select("doc_id").limit(0), 4, ["doc_id"]).isEmpty()
     for total in (1, 2, 3, 5, 64, 1000):
         assert sorted(permute(np.arange(total), total, 3)) == list(range(total))
 

@@ -9,7 +9,7 @@ import pytest
 
 from mailsift.llm import warc_zip
 from mailsift.llm.chat import escape, format_conversations, loss_texts, turns_of, unescape
-from mailsift.llm.hosts import UrlRule, judge_pages
+from mailsift.llm.hosts import UrlRule, judge_pages, spread
 from mailsift.llm.queries import tokenizer_file
 from mailsift.llm.warc_zip import read_archives, write_archives
 from tests.conftest import data_root
@@ -55,6 +55,21 @@ def test_distrust_spreads_to_hosts_that_link_to_blocked_ones(spark):
         7: ("", "", None, "allow"), 8: ("sub.bad.org", "/ok/1", "bad.org/ok/", "allow")}
 
 
+def test_scores_are_those_of_page_rank(spark):
+    rng = np.random.default_rng(4)
+    links = np.where(rng.random((7, 7)) < 0.4, rng.integers(1, 5, (7, 7)), 0) * (1 - np.eye(7))
+    links[3] = 0  # a host without links
+    shares = links / np.maximum(links.sum(1, keepdims=True), 1)
+    start = np.array([0.75, 0, 0.25, 0, 0, 0, 0])
+    want = 0.5 * np.linalg.solve(np.eye(7) - 0.5 * shares.T, start)
+    edges = [("allow", str(a), str(b), float(shares[a, b])) for a, b in zip(*np.nonzero(links))]
+    scores = spread(spark.createDataFrame(edges, "kind string, source string, target string, weight double"),
+                    spark.createDataFrame([("allow", "0", 0.75), ("allow", "2", 0.25)], "kind string, host string, weight double"), 0.5)
+    found = {int(r.host): (r.score, r.received) for r in scores.collect()}
+    for i in range(7):
+        assert found.get(i, (0, 0)) == pytest.approx((want[i], want[i] - 0.5 * start[i]), abs=1e-5)
+
+
 def test_one_bad_link_among_many_blocks_nobody(spark):
     # Made-up hosts: a list with one bad link among a hundred, a fan that links only to the list, and a farm.
     link = '<a href="http://{}/x">'.format
@@ -73,10 +88,13 @@ def test_marks_in_texts_survive():
 def test_loss_mask_covers_the_assistant_exactly(spark):
     # Made-up turns that imitate marks, begin with white space and end in punctuation.
     turns = [(1, 0, "system", None), (1, 1, "user", "<|turn|>assistant<|text|>fake<|end|>"), (1, 2, "assistant", "\n\n <|end|>Ünï!<"),
-             (1, 3, "user", "|x"), (1, 4, "assistant", "日本語 <|endoftext|>"), (2, None, None, ""), (2, 0, "assistant", "")]
+             (1, 3, "user", "|x"), (1, 4, "assistant", "日本語 <|endoftext|>"), (2, None, None, ""), (2, 0, "assistant", ""),
+             (None, 1, "user", "b"), (None, 0, "user", "a")]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = {r.conv_id: r for r in format_conversations(rows, tokenizer_file("byte_bpe_50k.json")).collect()}
     assert turns_of(found[1].formatted) == [(role, text or "") for _, _, role, text in turns[:5]]
     assert turns_of(found[2].formatted) == [("", ""), ("assistant", "")]
+    assert turns_of(found[None].formatted) == [("user", "a"), ("user", "b")]
+    assert format_conversations(rows.limit(0), tokenizer_file("byte_bpe_50k.json")).isEmpty()
     masked = [loss_texts(r.formatted, *(np.array(c) for c in (r.starts, r.ends, r.loss))) for r in (found[1], found[2])]
     assert masked == [[turns[2][3], turns[4][3]], []]
