@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +127,6 @@ def refit_lexicon(texts: DataFrame, lexicon: DataFrame, out_dir: str, text: str
         if len(sums) > 1 and sums[-1] - sums[-2] <= least_gain * abs(sums[-1]):
             break
     spark.createDataFrame([(i + 1, s) for i, s in enumerate(sums)], "round int, log_likelihood double").coalesce(1).write.json(f"{out_dir}/report")
-    freq = pd.array(known["freq"].tolist() + [None] * len(others), "Int64")
-    rows = pd.DataFrame({"term": names, "freq": freq, "expected": weights.round(6) + 0.0})
-    return spark.createDataFrame(rows, "term string, freq long, expected double").withColumn("rounds", F.lit(len(sums)))
+    freq = pa.array(known["freq"].tolist() + [None] * len(others), pa.int64())
+    rows = pa.table({"term": pa.array(names, pa.string()), "freq": freq, "expected": weights.round(6) + 0.0})
+    return spark.createDataFrame(rows).withColumn("rounds", F.lit(len(sums)))

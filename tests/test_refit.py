@@ -60,6 +60,14 @@ def test_no_texts_leave_nothing_expected(spark, tmp_path):
     assert [tuple(r) for r in refit_lexicon(texts, lexicon, str(tmp_path)).collect()] == [("甲", 2, 0.0, 2)]
 
 
+def test_terms_keep_whole_frequencies_without_arrow_conversion(spark, tmp_path):
+    later = spark.newSession()
+    later.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    lexicon = later.createDataFrame([("甲乙", 50)], "term string, freq long")
+    texts = later.createDataFrame([(1, "甲乙丙")], "mail_id long, han_text string")
+    assert {r.term: r.freq for r in refit_lexicon(texts, lexicon, str(tmp_path)).collect()} == {"甲乙": 50, "甲": None, "乙": None, "丙": None}
+
+
 def test_every_character_of_the_archive_is_explained(spark, sf0001):
     characters = sum(len(r.han_text) for r in q.han_filter(spark, sf0001).collect())
     assert sum(r.expected * len(r.term) for r in q.lexicon_refit(spark, sf0001).collect()) == pytest.approx(characters)
