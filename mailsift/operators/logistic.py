@@ -10,60 +10,56 @@ with no intercept.  The recurrence stops early, far from the optimum, so the
 stopping rule is part of the result; ``pyspark.ml``'s LogisticRegression runs
 to convergence and would give other weights.
 
-The features of the training messages are stored once as a grid of cells, one
-for each block of features and block of messages.  A step joins the cells
-with the blocks of weights for their share of the margins, sums these by
-message, joins the cells with the residuals for their share of the gradient,
-and sums these by feature.  A task holds a few blocks at a time, and the
-driver only the two sums of the stopping rule, however large the vocabulary.
+The features of the training messages are stored once, packed by message.  A
+step broadcasts the weights, and each task reads its messages and adds up
+their share of the gradient.  Only these sums are shuffled, in blocks of
+features: the messages stay where they are.  The driver and each task hold
+a few numbers for each word of the vocabulary and a limited number of messages.
+
+Several models can descend together over the same messages.  Each leaves out
+one fold and has its own scale for each feature, so that cross-fitting reads
+the messages once a step and not once for each fold.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.lookup import lookup
-from mailsift.operators.ordering import with_position
 from mailsift.session import run_dir
 from mailsift.sources.files import stored
 
-#: Features and messages in a block.
-FEATURES, MESSAGES = 16_384, 4_096
-#: A block's vector of doubles: a share of its sum, or with ``own`` what it had before.
-VECTORS = "block long, own boolean, vector binary"
+#: Features in a block of the gradient, and messages that a task handles at once.
+FEATURES, MESSAGES = 16_384, 1_024
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def training_grid(features: DataFrame, labels: DataFrame, path: str, key: str = "mail_id") -> tuple[DataFrame, DataFrame, int]:
-    """The cells, the label vectors and the number of the messages with a label, stored under ``path``.
+def training_messages(features: DataFrame, labels: DataFrame, path: str, key: str = "mail_id") -> DataFrame:
+    """``label, fold, columns, values`` of each message with a label and features, stored under ``path``.
 
-    ``features`` holds ``key, idx, value`` and ``labels`` one ``key, label``
-    row a message; those without features count too.
+    ``features`` holds ``key, idx, value`` and ``labels`` one ``key, label,
+    fold`` row a message.
     """
-    known = labels.where(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"))
-    numbered = with_position(known, [F.col(key)], "_at")
-    entry = F.struct((F.col("_at") % MESSAGES).cast("int").alias("row"), (F.col("idx") % FEATURES).cast("int").alias("column"),
-                     F.col("value").cast("double").alias("value"))
-    cells = (features.select(key, "idx", "value").join(numbered.select(key, "_at"), key)
-             .groupBy(F.floor(F.col("idx") / FEATURES).alias("feature_block"), F.floor(F.col("_at") / MESSAGES).alias("message_block"))
-             .agg(F.collect_list(entry).alias("e"))
-             .select("feature_block", "message_block", F.col("e.row").alias("rows"), F.col("e.column").alias("columns"), F.col("e.value").alias("values")))
+    known = labels.where(F.col("label").isNotNull()).select(key, F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
+    whole = features.where("idx is not null and value is not null")
+    # Two lists of plain numbers, in the same order, take a third of the room of one list of pairs.
+    bags = whole.groupBy(key).agg(F.collect_list(F.col("idx").cast("int")).alias("columns"),
+                                  F.collect_list(F.col("value").cast("double")).alias("values")).join(known, key)
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            vectors = [np.array(v.values, np.float64).tobytes() for v in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([True] * len(vectors)), pa.array(vectors, pa.binary())], names=["block", "own", "vector"])
+            columns, values = ([np.asarray(v.values).tobytes() for v in batch.column(c)] for c in ("columns", "values"))
+            yield pa.record_batch([batch.column("label"), batch.column("fold"), pa.array(columns, pa.binary()), pa.array(values, pa.binary())],
+                                  names=["label", "fold", "columns", "values"])
 
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("_at", "label"))), lambda x: x["label"])
-    targets = numbered.groupBy(F.floor(F.col("_at") / MESSAGES).alias("block")).agg(in_order.alias("labels"))
-    return stored(cells, f"{path}/cells"), stored(targets.mapInArrow(pack, VECTORS), f"{path}/labels"), numbered.count()
+    return stored(bags.select("label", "fold", "columns", "values").mapInArrow(pack, "label double, fold int, columns binary, values binary"), path)
 
 
 def _sigmoid(m: np.ndarray) -> np.ndarray:
@@ -71,99 +67,105 @@ def _sigmoid(m: np.ndarray) -> np.ndarray:
     return np.where(m >= 0, 1.0, e) / (1.0 + e)
 
 
-def _shares(to: str, size: int) -> Callable[[Batches], Batches]:
-    """For each cell, its product with the vector that it was joined with, a vector of ``size`` for the block ``to``."""
+def _shares(weights, moving: list[int], messages: int, size: int) -> Callable[[Batches], Batches]:
+    """The gradients' shares of a task's messages, for the ``moving`` models, in blocks of ``size`` features.
+
+    ``weights``, broadcast, holds one row for each model, already scaled.
+    """
 
     def run(batches: Batches) -> Batches:
+        total = np.zeros_like(weights.value)
         for batch in batches:
-            part = {n: batch.column(n) for n in batch.schema.names}
-            take, give = ("columns", "rows") if to == "message_block" else ("rows", "columns")
-            for i in range(batch.num_rows):
-                vector = np.frombuffer(part["vector"][i].as_buffer())
-                at, into, values = (np.asarray(part[c][i].values) for c in (take, give, "values"))
-                share = np.bincount(into, vector[at] * values, size)
-                yield pa.record_batch([part[to].slice(i, 1), pa.array([False]), pa.array([share.tobytes()], pa.binary())], names=["block", "own", "vector"])
+            for start in range(0, batch.num_rows, messages):
+                part = batch.slice(start, messages)
+                packed, values = (b"".join(part.column(c).to_pylist()) for c in ("columns", "values"))
+                columns, values = np.frombuffer(packed, np.int32), np.frombuffer(values)
+                rows = np.repeat(np.arange(part.num_rows), [len(v.as_buffer()) // 8 for v in part.column("values")])
+                label, fold = (part.column(c).to_numpy(zero_copy_only=False) for c in ("label", "fold"))
+                for k in moving:
+                    margin = np.bincount(rows, weights.value[k][columns] * values, part.num_rows)
+                    residual = np.where(fold == k, 0.0, _sigmoid(margin) - label)
+                    np.add.at(total[k], columns, residual[rows] * values)
+        for k in moving:
+            for first in range(0, total.shape[1], size):
+                share = total[k, first:first + size]
+                if share.any():
+                    yield pa.record_batch([pa.array([k]), pa.array([first]), pa.array([share.tobytes()], pa.binary())], names=["model", "first", "vector"])
 
     return run
 
 
-def _sums(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's own vector and the sum of its shares, from rows in the order of blocks."""
-    block, own, total = None, np.zeros(0), np.zeros(1)
-    for batch in batches:
-        for b, is_own, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            if b != block:
-                if block is not None:
-                    yield block, own, np.broadcast_to(total, max(len(own), len(total)))[:len(own)]
-                block, total = b, np.zeros(1)
-            value = np.frombuffer(vector.as_buffer())
-            if is_own:
-                own = value
-            else:
-                total = total + value
-    if block is not None:
-        yield block, own, np.broadcast_to(total, max(len(own), len(total)))[:len(own)]
-
-
-def _residuals(batches: Batches) -> Batches:
-    for block, labels, margins in _sums(batches):
-        residual = (_sigmoid(margins) - labels).tobytes()
-        yield pa.record_batch([pa.array([block]), pa.array([residual], pa.binary())], names=["message_block", "vector"])
-
-
-def _descend(eta: float, reg: float, n: int) -> Callable[[Batches], Batches]:
-    """One step of each block of weights, with the squared lengths of its move and of its weights."""
-
-    def run(batches: Batches) -> Batches:
-        for block, w, gradient in _sums(batches):
-            new = w * (1.0 - reg * eta) - eta * (gradient / n)
-            yield pa.record_batch([pa.array([block]), pa.array([new.tobytes()], pa.binary()), pa.array([((new - w) ** 2).sum()]), pa.array([(new ** 2).sum()])],
-                                  names=["feature_block", "vector", "moved", "length"])
-
-    return run
+def _sums(batches: Batches) -> Batches:
+    """The sum of the vectors of each block, from rows in the order of blocks."""
 
+    def row(block: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([block[0]]), pa.array([block[1]]), pa.array([total.tobytes()], pa.binary())], names=["model", "first", "vector"])
 
-def _in_order(vectors: DataFrame) -> DataFrame:
-    return vectors.repartition("block").sortWithinPartitions("block")
+    block, total = None, np.zeros(0)
+    for batch in batches:
+        for model, first, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            share = np.frombuffer(vector.as_buffer())
+            if (model, first) == block:
+                total = total + share
+                continue
+            if block:
+                yield row(block, total)
+            block, total = (model, first), share
+    if block:
+        yield row(block, total)
+
+
+def descend(messages: DataFrame, scales: np.ndarray, counts: Sequence[int], step: float = 0.005, reg: float = 0.01,
+            max_iter: int = 100, tol: float = 1e-3) -> tuple[np.ndarray, list[int]]:
+    """Run the recurrence for several models over ``training_messages``; returns their weights and steps.
+
+    Model k learns from ``counts[k]`` messages, those outside fold k (without
+    features, too), and multiplies feature j by ``scales[k, j]``.
+    """
+    context, schema = messages.sparkSession.sparkContext, "model long, first long, vector binary"
+    weights, steps, moving = np.zeros(scales.shape), [0] * len(scales), list(range(len(scales)))
+    for t in range(1, max_iter + 1):
+        scaled = context.broadcast(weights * scales)
+        shares = messages.mapInArrow(_shares(scaled, moving, MESSAGES, FEATURES), schema)
+        gradient = np.zeros(scales.shape)
+        for r in shares.repartition("model", "first").sortWithinPartitions("model", "first").mapInArrow(_sums, schema).collect():
+            vector = np.frombuffer(r["vector"])
+            gradient[r["model"], r["first"]:r["first"] + len(vector)] = vector
+        scaled.destroy()
+        eta = step / math.sqrt(t)
+        for k in list(moving):
+            new = weights[k] * (1.0 - reg * eta) - eta * (gradient[k] * scales[k] / counts[k])
+            change, length = np.linalg.norm(new - weights[k]), np.linalg.norm(new)
+            if not math.isfinite(length):
+                raise ValueError(f"the gradient of step {t} is not finite; are all labels and features numbers?")
+            weights[k], steps[k] = new, t
+            if t > 1 and change < tol * max(length, 1.0):
+                moving.remove(k)
+        if not moving:
+            break
+    return weights, steps
 
 
 def fit_logistic(features: DataFrame, labels: DataFrame, n_features: int, step: float = 0.005, reg: float = 0.01,
-                 max_iter: int = 100, tol: float = 1e-3, key: str = "mail_id") -> tuple[DataFrame, int]:
+                 max_iter: int = 100, tol: float = 1e-3, key: str = "mail_id", scale: np.ndarray | None = None) -> tuple[DataFrame, int]:
     """Run the recurrence on training messages; returns the weights ``idx, weight`` and the steps taken.
 
     Messages without features count in the mean (they add no gradient).
+    With ``scale``, feature j is ``scale[j]`` times its value.
     """
     spark = features.sparkSession
-    path = run_dir(spark, "logistic")
-    cells, targets, n = training_grid(features, labels, path, key)
+    n = labels.where(F.col("label").isNotNull()).count()
     if n == 0:
         raise ValueError("no training messages")
-    zeros = F.unhex(F.repeat(F.lit("00"), F.lit(8 * FEATURES)))
-    weights = spark.range(math.ceil(n_features / FEATURES)).select(F.col("id").alias("feature_block"), zeros.alias("vector"))
-    t = 0
-    while t < max_iter:
-        t += 1
-        margins = cells.join(weights.select("feature_block", "vector"), "feature_block").mapInArrow(_shares("message_block", MESSAGES), VECTORS)
-        residuals = _in_order(margins.union(targets)).mapInArrow(_residuals, "message_block long, vector binary")
-        gradient = cells.join(residuals, "message_block").mapInArrow(_shares("feature_block", FEATURES), VECTORS)
-        own = weights.select("feature_block", F.lit(True), "vector")
-        moved = _in_order(gradient.union(own)).mapInArrow(
-            _descend(step / math.sqrt(t), reg, n), "feature_block long, vector binary, moved double, length double")
-        seen = Observation()
-        weights = stored(moved.observe(seen, F.sum("moved").alias("moved"), F.sum("length").alias("length")), f"{path}/weights-{t}")
-        change, length = (math.sqrt(seen.get[c] or 0.0) for c in ("moved", "length"))
-        if not math.isfinite(length):
-            raise ValueError(f"the gradient of step {t} is not finite; are all labels and features numbers?")
-        if t > 1 and change < tol * max(length, 1.0):
-            break
+    messages = training_messages(features, labels.select(key, "label", F.lit(-1).alias("fold")), f"{run_dir(spark, 'logistic')}/messages", key)
+    scales = np.ones((1, n_features)) if scale is None else scale[None, :]
+    weights, steps = descend(messages, scales, [n], step, reg, max_iter, tol)
+    return weight_table(spark, weights[0]), steps[0]
 
-    def unpack(batches: Batches) -> Batches:
-        for batch in batches:
-            for block, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
-                w = np.frombuffer(vector.as_buffer())[:n_features - block * FEATURES]
-                yield pa.record_batch([pa.array(np.arange(len(w), dtype=np.int32) + np.int32(block * FEATURES)), pa.array(w)], names=["idx", "weight"])
 
-    return weights.select("feature_block", "vector").mapInArrow(unpack, "idx int, weight double"), t
+def weight_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """``idx, weight`` of every feature."""
+    return spark.createDataFrame(pa.table({"idx": np.arange(len(weights), dtype=np.int32), "weight": weights}))
 
 
 def predict_logistic(features: DataFrame, messages: DataFrame, weights: DataFrame, counts: DataFrame,

@@ -30,9 +30,14 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
     n, n0, n1 = int(docs["n"]), int(docs["n0"]), int(docs["n1"])
     if n0 == 0 or n1 == 0:
         raise ValueError(f"training data lacks a class: {n1} spam, {n0} ham messages")
-    v = vocab.count()
     sums = (features.join(labels.select(key, "label"), key)
             .groupBy("label", "idx").agg(F.sum("value").alias("s")))
+    return model_of_sums(sums, vocab, n0, n1, n, smoothing)
+
+
+def model_of_sums(sums: DataFrame, vocab: DataFrame, n0: int, n1: int, n: int, smoothing: float = 1.0) -> DataFrame:
+    """The model of ``n`` messages, ``n0`` of them ham and ``n1`` spam, whose features add up to ``sums`` (label, idx, s)."""
+    v = vocab.count()
     grid = (vocab.select("idx", "term")
             .withColumn("label", F.explode(F.array(F.lit(0), F.lit(1))))
             .join(sums, ["label", "idx"], "left")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import drop_blank_tokens, is_blank
@@ -40,6 +43,26 @@ def doc_term_counts(df: DataFrame, words: str = "words", key: str = "mail_id",
             .groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("n")))
 
 
+def count_each(lists: pa.Array) -> pa.Array:
+    """The distinct strings of each list with their numbers, as structs ``term, n``; none for null."""
+    rows = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    words = lists.flatten().dictionary_encode()
+    size = max(1, len(words.dictionary))
+    pairs, n = np.unique(rows * size + words.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    entries = pa.StructArray.from_arrays([words.dictionary.take(pa.array(pairs % size)), pa.array(n, pa.int64())], ["term", "n"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs // size, np.arange(len(lists) + 1)), pa.int32()), entries)
+
+
+def word_counts(words: Column) -> Column:
+    """``count_each`` of a column of words without nulls, which shuffles nothing; some hundred messages are counted at once."""
+
+    @F.arrow_udf("array<struct<term: string, n: bigint>>")
+    def counted(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([count_each(lists.slice(i, 500)) for i in range(0, max(1, len(lists)), 500)])
+
+    return counted(words)
+
+
 def class_doc_counts(train: DataFrame, label: str = "label") -> DataFrame:
     """One row: ``spam_docs`` (label 1) and ``ham_docs`` (label 0), empty messages included."""
     return train.agg(F.count_if(F.col(label) == 1).alias("spam_docs"),

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.operators import features as feat
 from mailsift.operators import logistic, naive_bayes, stacking
 from mailsift.operators.logodds import LogOddsModel, fit_log_odds, score_log_odds
-from mailsift.operators.terms import doc_term_counts, stopword_filter, term_statistics, with_words
+from mailsift.operators.terms import stopword_filter, term_statistics, with_words, word_counts
 from mailsift.session import run_dir
 from mailsift.sources.files import stored
 
@@ -61,9 +62,11 @@ class TfidfFeatures:
 
 
 def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int = 3,
-                out_dir: str | None = None) -> TfidfFeatures:
+                out_dir: str | None = None, keep: tuple[str, ...] = ("split",)) -> TfidfFeatures:
     """Counts and TF-IDF of every message, vocabulary and IDF fitted on ``fit`` (default: train; a part of it).
 
+    ``keep`` names the corpus's columns that the rows carry, ``split`` among them.
+
     With ``out_dir`` both tables are written there, the rows by split, and
     read back: models that read them several times don't count words again.
     """
@@ -75,7 +78,8 @@ def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int
     vocab = feat.idf(feat.vocabulary(term_statistics(with_words(fit_msgs)), min_count), n_fit)
     if out_dir:
         vocab = stored(vocab, f"{out_dir}/vocabulary")
-    rows = feat.vectors(doc_term_counts(with_words(corpus), keep=("split",)), vocab, keep=("split",))
+    counts = with_words(corpus).select("mail_id", *keep, F.inline(word_counts(F.col("words"))))
+    rows = feat.vectors(counts, vocab, keep=keep)
     if out_dir:
         rows = stored(rows, f"{out_dir}/features", "split")
     return TfidfFeatures(vocab, rows, fit_ids)
@@ -91,10 +95,20 @@ def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFram
     return naive_bayes.predict_naive_bayes(f.tfidf, corpus, model, weights, f.vocab.select("idx", "n"), keep=KEEP)
 
 
+def scale_of(vocab: DataFrame, size: int) -> np.ndarray:
+    """The IDF of each of ``size`` features, 0 for those that ``vocab`` lacks."""
+    table = vocab.select("idx", "idf").toArrow()
+    scale = np.zeros(size)
+    scale[table["idx"].to_numpy()] = table["idf"].to_numpy()
+    return scale
+
+
 def logistic_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     """Weights ``idx, term, weight, steps`` of the gradient recurrence, for the whole vocabulary."""
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    weights, steps = logistic.fit_logistic(train_rows(f.tfidf), ids, f.vocab.count())
+    # Counts are shuffled and stored in less room than TF-IDF values, so the IDF is left to the fit.
+    idf = scale_of(f.vocab, f.vocab.count())
+    weights, steps = logistic.fit_logistic(train_rows(f.counts), ids, len(idf), scale=idf)
     table = f.vocab.select("idx", "term").join(weights, "idx").withColumn("steps", F.lit(steps))
     return stored(table, f"{run_dir(ids.sparkSession, 'logistic')}/weights")
 

@@ -5,13 +5,14 @@ import hashlib
 import os
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift import queries as q
 from mailsift.operators.calibration import fit_calibration
 from mailsift.operators.logodds import fit_log_odds, score_log_odds
-from mailsift.operators.terms import stopword_filter
+from mailsift.operators.terms import count_each, stopword_filter
 from mailsift.plans.archive import tokenize
 from mailsift.sources.inbox import first_arrivals
 from mailsift.sources.labeled import labeled_mail_scan
@@ -93,3 +94,10 @@ def test_every_inbox_message_gets_a_probability(spark, mail):
     rows = sorted((r.score, r.probability) for r in q.inbox_probabilities(spark, folder).collect())
     assert len(rows) == box.count() and all(0 <= p <= 1 for _, p in rows)
     assert [p for _, p in rows] == sorted(p for _, p in rows)
+
+
+def test_words_are_counted_inside_their_message():
+    lists = pa.array([["b", "a", "b"], [], None, ["a"], [""]], pa.list_(pa.string()))
+    got = [{e["term"]: e["n"] for e in row} for row in count_each(lists.slice(0, 5)).to_pylist()]
+    assert got == [{"a": 1, "b": 2}, {}, {}, {"a": 1}, {"": 1}]
+    assert count_each(lists.slice(3, 1)).to_pylist() == [[{"term": "a", "n": 1}]]

@@ -43,3 +43,16 @@ def test_features_that_are_no_numbers_and_missing_messages_fail(spark):
         logistic.fit_logistic(features, labels, 1)
     with pytest.raises(ValueError, match="no training"):
         logistic.fit_logistic(features, labels.limit(0), 1)
+
+
+def test_models_that_leave_out_a_fold_descend_together(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    x, y, fold = rng.integers(1, 4, (12, 5)).astype(float), np.arange(12) % 2, np.arange(12) // 2 % 2
+    scales = np.array([[1.0, 0.5, 2.0, 0.0, 1.0], [0.3, 1.0, 0.0, 2.0, 1.0], [1.0] * 5])
+    features = spark.createDataFrame([(i, j, float(x[i, j])) for i in range(12) for j in range(5)], "mail_id long, idx int, value double")
+    labels = spark.createDataFrame([(i, int(y[i]), int(fold[i])) for i in range(12)], "mail_id long, label int, fold int")
+    messages = logistic.training_messages(features, labels, str(tmp_path / "messages"))
+    weights, steps = logistic.descend(messages, scales, [6, 6, 12], step=1.0, reg=0.1, max_iter=6, tol=0.02)
+    for k in range(3):
+        want, t = dense_fit((x * scales[k])[fold != k], y[fold != k], 1.0, 0.1, 6, 0.02)
+        assert steps[k] == t and weights[k] == pytest.approx(want)
