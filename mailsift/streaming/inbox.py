@@ -148,7 +148,8 @@ def hourly_job(spark: SparkSession, source: str, out_dir: str, model: LogOddsMod
             delta = delta.unionByName(files.read_version(spark, table, prev_id))
         merged = delta.groupBy("window_start").agg(*[F.sum(c).cast("long").alias(c)
                                                       for c in ("messages", "spam", "qq")])
-        files.commit_version(merged.coalesce(1), table, batch_id)
+        # coalesce(1) would run all partitions of the sums in one task, which holds the memory of each until its end.
+        files.commit_version(merged.repartition(1), table, batch_id)
 
     stream = with_new_ids(read_inbox_stream(spark, source))
     _run(stream.writeStream.foreachBatch(update), f"{out_dir}/checkpoint")

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from mailsift import queries
 from mailsift.session import run_dir
 from mailsift.sources import files
 from mailsift.sources.inbox import inbox_scan
@@ -126,6 +127,20 @@ def test_reputation_stream_order_free(spark):
     assert got == {"([1.1.1.1])": (0, "train"), "([2.2.2.2])": (1, "train"), "([7.7.7.7])": (1, "stored")}
 
 
+def test_hourly_sums_are_not_all_held_by_the_writing_task(spark, sf0001, monkeypatch):
+    from mailsift.sources import files
+    plans, commit = [], files.commit_version
+
+    def noted(df, table, version=None):
+        plans.append((table, df._jdf.queryExecution().executedPlan().toString()))
+        return commit(df, table, version)
+
+    monkeypatch.setattr(files, "commit_version", noted)
+    queries.spam_hourly_stream(spark, sf0001)
+    hourly = [plan for table, plan in plans if table.endswith("/hourly")]
+    assert hourly and not any("Coalesce" in plan for plan in hourly)
+
+
 def test_scoring_and_hourly_streams_restart(spark, sf001):
     from mailsift.functions.rules import qq_loose
     from mailsift.plans import archive, models
