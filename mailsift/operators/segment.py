@@ -31,7 +31,7 @@ from mailsift.operators.cut_marks import CutMarks, pack_cut_marks, word_starts
 
 TIE = 1e-12
 #: Texts are cut together up to so many characters, which bounds the memory of a task.
-CHUNK_CHARACTERS = 500_000
+CHUNK_CHARACTERS = 100_000
 #: Stands between texts; larger than any character.
 GAP = (1 << 21) - 1
 

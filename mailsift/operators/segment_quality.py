@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from mailsift.operators.cut_marks import is_han_word
 from mailsift.operators.segment import segment
 
+#: Messages that are compared at once, which bounds the memory of a task.
+ROWS = 500
+
 
 def found_words(words: pa.ListArray, pieces: pa.ListArray) -> pa.ListArray:
     """For each word, whether the pieces of the same text hold it in the same place.
@@ -31,6 +34,11 @@ def found_words(words: pa.ListArray, pieces: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found))
 
 
+def found_in_parts(words: pa.ListArray, pieces: pa.ListArray) -> pa.ListArray:
+    """``found_words``, a limited number of messages at a time."""
+    return pa.concat_arrays([found_words(words.slice(i, ROWS), pieces.slice(i, ROWS)) for i in range(0, max(1, len(words)), ROWS)])
+
+
 def compare_cuts(mail: DataFrame, lexicon: DataFrame, marks: dict[str, DataFrame | None]) -> DataFrame:
     """Cut ``mail`` (mail_id, tokens) once with each of the named tables of ``marks``, None for the lexicon alone.
 
@@ -41,7 +49,7 @@ def compare_cuts(mail: DataFrame, lexicon: DataFrame, marks: dict[str, DataFrame
 
     @F.arrow_udf("array<boolean>")
     def found(words: pa.Array, pieces: pa.Array) -> pa.Array:
-        return found_words(words, pieces)
+        return found_in_parts(words, pieces)
 
     true = mail.select("mail_id", F.filter("tokens", is_han_word).alias("words"))
     true = true.withColumn("text", F.array_join("words", ""))

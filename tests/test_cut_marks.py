@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mailsift import queries as q
 from mailsift.operators.cut_marks import FIRST, FOLLOWS, LAST, LOGS, MARKS, NEVER, fit_cut_marks, pack_cut_marks, word_starts
 from mailsift.operators.segment import cut_texts, pack_lexicon, segment
+from mailsift.operators import segment_quality
 from mailsift.operators.segment_quality import compare_cuts, found_words
 from tests.conftest import data_root
 
@@ -90,6 +91,14 @@ def test_only_neighbouring_single_characters_are_joined(spark):
         ["戊己", "甲乙", "戊"], ["丙", "丁"], ["丙丁", "戊己"], ["甲乙"], [], [], ["戊"], ["戊", "己戊", "己戊", "己庚"]]
 
 
+def test_long_batches_are_compared_in_parts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(segment_quality, "found_words", lambda words, pieces: sizes.append(len(words)) or found_words(words, pieces))
+    words = pa.array([["甲乙", "丙"]] * 1200)
+    assert segment_quality.found_in_parts(words, words).to_pylist() == [[True, True]] * 1200
+    assert sum(sizes) == 1200 and max(sizes) <= 500
+
+
 def test_found_words_have_the_same_start_and_end():
     words = pa.array([["甲乙", "丙"], [], ["丁", "戊己"]])
     pieces = pa.array([["甲", "乙", "丙"], [], ["丁", "戊己"]])
