@@ -79,13 +79,14 @@ def _shares(weights, moving: list[int], messages: int, size: int) -> Callable[[B
             for start in range(0, batch.num_rows, messages):
                 part = batch.slice(start, messages)
                 packed, values = (b"".join(part.column(c).to_pylist()) for c in ("columns", "values"))
-                columns, values = np.frombuffer(packed, np.int32), np.frombuffer(values)
+                columns, values = np.frombuffer(packed, np.int32).astype(np.intp), np.frombuffer(values)
                 rows = np.repeat(np.arange(part.num_rows), [len(v.as_buffer()) // 8 for v in part.column("values")])
                 label, fold = (part.column(c).to_numpy(zero_copy_only=False) for c in ("label", "fold"))
                 for k in moving:
                     margin = np.bincount(rows, weights.value[k][columns] * values, part.num_rows)
                     residual = np.where(fold == k, 0.0, _sigmoid(margin) - label)
-                    np.add.at(total[k], columns, residual[rows] * values)
+                    # Many times faster than np.add.at.
+                    total[k] += np.bincount(columns, residual[rows] * values, total.shape[1])
         for k in moving:
             for first in range(0, total.shape[1], size):
                 share = total[k, first:first + size]
