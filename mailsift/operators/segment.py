@@ -206,12 +206,13 @@ class Segmenter:
         packed = pack_lexicon(known["term"].tolist(), known["freq"].to_numpy())
         self.packed = lexicon.sparkSession.sparkContext.broadcast((packed, pack_cut_marks(marks) if marks else None))
 
-    def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id") -> DataFrame:
+    def apply(self, df: DataFrame, text: str = "han_text", out: str = "tokens", key: str = "mail_id", dealt: bool = False) -> DataFrame:
         """Add ``out``, the best cut of column ``text`` (null or '' gives an empty list).
 
         A few input files can hold much text, so the rows are first dealt out
         by a hash of ``key`` into partitions that adaptive execution sizes by
-        their bytes.
+        their bytes.  Rows ``dealt`` out already, as by dropping copies of a
+        key, stay where they are: their text isn't shuffled again.
         """
         packed = self.packed
 
@@ -219,10 +220,10 @@ class Segmenter:
         def cut(texts: pa.Array) -> pa.Array:
             return cut_texts(texts, *packed.value)
 
-        return dealt_out(df, key).withColumn(out, cut(F.col(text)))
+        return (df if dealt else dealt_out(df, key)).withColumn(out, cut(F.col(text)))
 
 
 def segment(df: DataFrame, lexicon: DataFrame, text: str = "han_text", out: str = "tokens",
-            key: str = "mail_id", marks: DataFrame | None = None) -> DataFrame:
+            key: str = "mail_id", marks: DataFrame | None = None, dealt: bool = False) -> DataFrame:
     """Add ``out``, the best cut of column ``text`` against ``lexicon`` (``term, freq``), with ``marks`` for other words."""
-    return Segmenter(lexicon, marks).apply(df, text, out, key)
+    return Segmenter(lexicon, marks).apply(df, text, out, key, dealt)

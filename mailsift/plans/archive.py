@@ -59,16 +59,19 @@ def read_split(spark: SparkSession, out_dir: str, columns=("mail_id", "split", "
     return spark.read.schema(schema).parquet(f"{out_dir}/mail").select(*columns)
 
 
-def tokenize(df: DataFrame, lexicon: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
+def tokenize(df: DataFrame, lexicon: DataFrame, text: str = "text", out: str = "tokens", dealt: bool = False) -> DataFrame:
     """Add ``out``: the Han-only text (U+4E00..U+9FA5, neighbours joined) cut against the lexicon."""
-    return segment(df.withColumn("_han", han_only(text)), lexicon, text="_han", out=out).drop("_han")
+    return segment(df.withColumn("_han", han_only(text)), lexicon, text="_han", out=out, dealt=dealt).drop("_han")
 
 
-def segment_corpus_job(split: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
-    """Write the tokenized corpus ``mail_id, label, tokens`` partitioned by ``split``; return it read back."""
+def segment_corpus_job(split: DataFrame, lexicon: DataFrame, out_dir: str, dealt: bool = True) -> DataFrame:
+    """Write the tokenized corpus ``mail_id, label, tokens`` partitioned by ``split``; return it read back.
+
+    The scan of the archive leaves messages ``dealt`` out by id; those straight from files are not.
+    """
     spark = split.sparkSession
     path = f"{out_dir}/corpus"
-    (tokenize(split.select("mail_id", "split", "label", "text"), lexicon)
+    (tokenize(split.select("mail_id", "split", "label", "text"), lexicon, dealt=dealt)
      .select("mail_id", "label", "tokens", "split")
      .write.mode("errorifexists").partitionBy("split").parquet(path))
     return spark.read.parquet(path).select("mail_id", "split", "label", "tokens")
@@ -78,7 +81,7 @@ def segment_inbox_job(inbox: DataFrame, lexicon: DataFrame, out_dir: str) -> Dat
     """Write the distinct inbox messages with ``position`` and tokens; return them read back."""
     spark = inbox.sparkSession
     path = f"{out_dir}/inbox"
-    (tokenize(inbox_scan(inbox), lexicon).select("mail_id", "position", "sent_at", "arrived_at", "tokens")
+    (tokenize(inbox_scan(inbox), lexicon, dealt=True).select("mail_id", "position", "sent_at", "arrived_at", "tokens")
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 

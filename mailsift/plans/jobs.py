@@ -86,7 +86,7 @@ def csv_files_job(spark: SparkSession, train: str, dev: str, test: str, stop_lis
     for i, (name, part) in enumerate(zip((*LABELED, "test"), parts)):
         part = part.select((F.col("line") * len(parts) + i).alias("mail_id"), F.lit(name).alias("split"), "label", "text")
         mail = part if mail is None else mail.unionByName(part)
-    corpus = segment_corpus_job(mail, lexicon, out_dir)
+    corpus = segment_corpus_job(mail, lexicon, out_dir, dealt=False)
     stops = stop_list_load(spark.read.option("lineSep", "\n").text(stop_list), "value")
     models.log_odds(corpus, stops)[1].write.mode("errorifexists").parquet(f"{out_dir}/scores")
     scored = (spark.read.parquet(f"{out_dir}/scores").withColumn("line", F.floor(F.col("mail_id") / len(parts)))

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from mailsift.operators import segment
 from mailsift.operators.segment import Segmenter, cut_texts, pack_lexicon
+from mailsift.plans import archive
 
 
 def brute_force(text, logp, unknown):
@@ -79,3 +81,18 @@ def test_laws_on_archive_text(spark, sf0001):
     for r in rows:
         assert "".join(r["tokens"]) == r["han_text"]
         assert all(t in terms or len(t) == 1 for t in r["tokens"])
+
+
+def test_text_is_not_shuffled_again_after_copies_are_dropped(spark, monkeypatch, tmp_path):
+    calls = []
+    monkeypatch.setattr(segment, "dealt_out", lambda df, key: calls.append(key) or df)
+    lexicon = spark.createDataFrame([("甲乙", 3)], "term string, freq long")
+    # Made-up mail; message 1 comes twice.
+    mail = spark.sql("select id, timestamp'2024-01-01' at, text from values (1L, '甲乙丙'), (1L, '甲乙丙'), (2L, 'a乙') t(id, text)")
+    raw = mail.selectExpr("id mail_id", "at received_at", "'x' sender", "text", "'1' label")
+    inbox = mail.selectExpr("id mail_id", "at sent_at", "at arrived_at", "text")
+    corpus, box = archive.scoring_corpus(raw, inbox, lexicon, str(tmp_path))
+    want = [(1, ["甲乙", "丙"]), (2, ["乙"])]
+    assert sorted((r.mail_id, r.tokens) for r in corpus.where("split <> 'test'").collect()) == want
+    assert sorted((r.mail_id, r.tokens) for r in box.collect()) == want
+    assert calls == []
