@@ -23,6 +23,8 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
 
     ``features`` holds ``key, idx, value`` rows of the training messages;
     ``labels`` one ``key, label`` row per training message, empty ones too.
+    Features that carry their message's ``label`` are added up where they lie;
+    others are first joined with ``labels``, which can shuffle them all.
     """
     docs = labels.agg(F.count("label").alias("n"),
                       F.count_if(F.col("label") == 0).alias("n0"),
@@ -30,8 +32,8 @@ def fit_naive_bayes(features: DataFrame, labels: DataFrame, vocab: DataFrame,
     n, n0, n1 = int(docs["n"]), int(docs["n0"]), int(docs["n1"])
     if n0 == 0 or n1 == 0:
         raise ValueError(f"training data lacks a class: {n1} spam, {n0} ham messages")
-    sums = (features.join(labels.select(key, "label"), key)
-            .groupBy("label", "idx").agg(F.sum("value").alias("s")))
+    known = features if "label" in features.columns else features.join(labels.select(key, "label"), key)
+    sums = known.groupBy("label", "idx").agg(F.sum("value").alias("s"))
     return model_of_sums(sums, vocab, n0, n1, n, smoothing)
 
 

@@ -30,7 +30,7 @@ def cross_fitted_verdicts(corpus: DataFrame, folds: int, out_dir: str, min_count
     # The group without a fold comes last; its models leave nothing out.
     grouped = corpus.withColumn("split", F.coalesce("fold", F.lit(folds)))
     train = grouped.where(F.col("split") < folds)
-    f = models.build_tfidf(grouped, fit=train, min_count=min_count, out_dir=out_dir, keep=("split", "label"))
+    f = models.build_tfidf(grouped, fit=train, min_count=min_count, out_dir=out_dir)
     size = f.vocab.count()
     sums = stored(f.rows.where(F.col("split") < folds).groupBy("idx", "split", "label")
                   .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("df")), f"{out_dir}/sums")

@@ -45,8 +45,9 @@ class TfidfFeatures:
     """Vocabulary with IDF, and the sparse rows of every message."""
 
     vocab: DataFrame      # term, idx, n, df, idf
-    rows: DataFrame       # mail_id, split, idx, n (count), tfidf
+    rows: DataFrame       # mail_id, split, label, idx, n (count), tfidf
     fit_ids: DataFrame    # mail_id, label of the messages that the vocabulary and the IDF were fitted on
+    of_train: bool        # whether these are all train messages
 
     @property
     def idf(self) -> DataFrame:
@@ -62,11 +63,9 @@ class TfidfFeatures:
 
 
 def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int = 3,
-                out_dir: str | None = None, keep: tuple[str, ...] = ("split",)) -> TfidfFeatures:
+                out_dir: str | None = None) -> TfidfFeatures:
     """Counts and TF-IDF of every message, vocabulary and IDF fitted on ``fit`` (default: train; a part of it).
 
-    ``keep`` names the corpus's columns that the rows carry, ``split`` among them.
-
     With ``out_dir`` both tables are written there, the rows by split, and
     read back: models that read them several times don't count words again.
     """
@@ -78,16 +77,18 @@ def build_tfidf(corpus: DataFrame, fit: DataFrame | None = None, min_count: int
     vocab = feat.idf(feat.vocabulary(term_statistics(with_words(fit_msgs)), min_count), n_fit)
     if out_dir:
         vocab = stored(vocab, f"{out_dir}/vocabulary")
-    counts = with_words(corpus).select("mail_id", *keep, F.inline(word_counts(F.col("words"))))
-    rows = feat.vectors(counts, vocab, keep=keep)
+    counts = with_words(corpus).select("mail_id", *KEEP, F.inline(word_counts(F.col("words"))))
+    rows = feat.vectors(counts, vocab, keep=KEEP)
     if out_dir:
         rows = stored(rows, f"{out_dir}/features", "split")
-    return TfidfFeatures(vocab, rows, fit_ids)
+    return TfidfFeatures(vocab, rows, fit_ids, fit is None)
 
 
 def naive_bayes_model(f: TfidfFeatures, fit: DataFrame | None = None) -> DataFrame:
     ids = f.fit_ids if fit is None else fit.select("mail_id", "label")
-    return naive_bayes.fit_naive_bayes(train_rows(f.tfidf), ids, f.vocab)
+    # Only a part of train has to be looked up by id.
+    label = ["label"] if fit is None and f.of_train else []
+    return naive_bayes.fit_naive_bayes(train_rows(f.rows).select("mail_id", "idx", F.col("tfidf").alias("value"), *label), ids, f.vocab)
 
 
 def naive_bayes_predictions(corpus: DataFrame, f: TfidfFeatures, model: DataFrame) -> DataFrame:

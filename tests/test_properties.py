@@ -185,3 +185,15 @@ def test_models_ignore_dev_and_test_rows(spark, sf001):
     fa, fb = models.build_tfidf(seg), models.build_tfidf(other)
     same_rows(sorted(tuple(r) for r in models.naive_bayes_model(fa).collect()),
               sorted(tuple(r) for r in models.naive_bayes_model(fb).collect()))
+
+
+def test_features_that_carry_labels_are_not_joined_for_naive_bayes(spark):
+    from mailsift.operators.naive_bayes import fit_naive_bayes
+
+    features = spark.createDataFrame([(1, 1, 0, 2.0), (1, 1, 1, 0.5), (2, 0, 1, 3.0), (4, None, 0, 9.0)], "mail_id long, label int, idx int, value double")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, None)], "mail_id long, label int")
+    vocab = spark.createDataFrame([(0, "甲"), (1, "乙")], "idx int, term string")
+    got, want = (sorted(tuple(r) for r in fit_naive_bayes(f, labels, vocab).collect()) for f in (features, features.drop("label")))
+    assert len(got) == 4
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r[3:] for r in got] == [pytest.approx(r[3:]) for r in want]
